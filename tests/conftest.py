@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.awkward_data import write_awkward_data
+from wardlens.plans.scoring.service import serving_models
 from wardlens.session import build_session
 
 settings.register_profile(
@@ -53,3 +55,16 @@ def medium_data() -> str:
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def baseline_workspace(spark, small_data, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("baseline")
+    serving_models(spark, small_data, str(folder))
+    return folder
+
+
+@pytest.fixture
+def workspace_with_models(baseline_workspace, tmp_path) -> Path:
+    """A test's own copy of the model table and baseline models of the small data."""
+    return shutil.copytree(baseline_workspace, tmp_path / "workspace")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import csv
+import io
 import json
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from functools import cache
@@ -17,10 +18,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlens.models.fitting import Forest
 from wardlens.sources.schemas import COLUMN_TYPES
 from wardlens.statements import statements
 
+# For tests of the jobs around the forests. The standard forest has tests of its own.
+QUICK_FORESTS = (Forest(2, 1, 5), Forest(20, 6, 3), Forest(6, 3, 5))
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -156,6 +162,19 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a frame's rows in its fullest partition, with small ones left unmerged."""
+    with configured(frame.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 _statements = cache(statements)
 
 

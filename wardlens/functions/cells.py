@@ -27,9 +27,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def strip(text: Column | str) -> Column:
-    """Text without outer white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(text: Column) -> Column:
+    """Text without outer white space of any kind. Trimming is slow, so it is tried only if due."""
+    blanks = F.lit(WHITE_SPACE)
+    is_padded = blanks.contains(text.substr(1, 1)) | blanks.contains(text.substr(-1, 1))
+    return F.when(is_padded, F.btrim(text, blanks)).otherwise(text)
 
 
 def non_empty(text: Column) -> Column:

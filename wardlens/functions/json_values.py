@@ -1,12 +1,9 @@
-"""Strict reading of JSON text with Spark's parser.
-
-Members are parsed as VARIANT values, which keep their JSON type. That tells the number ``7`` from
-the text ``"7"``, where a string or numeric schema would convert one into the other.
-"""
+"""Strict reading of JSON text with Spark's parser."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,14 +11,13 @@ from pyspark.sql import functions as F
 from wardlens.functions.cells import CALENDAR_DAY, PLAIN_NUMBER, finite_double, matches
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+WHOLE_NUMBER = "decimal(38,0)"
 
 # An ISO 8601 time of day, and the zone that may follow it.
 _TIME = r"[T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"
 _ZONE = r"(Z|[+-]([01][0-9]|2[0-3])(:?[0-5][0-9])?)"
 _DAY_WITH_OPTIONAL_TIME = f"{CALENDAR_DAY}({_TIME}{_ZONE}?)?"
 
-WHOLE_NUMBER = "decimal(38,0)"
-
 
 def is_one_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object.
@@ -30,56 +26,71 @@ def is_one_object(text: Column) -> Column:
     the first item of a list whose second item carries the text's own hash: the parser arrives at
     that seal only if nothing but one object stood before it.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     items = F.from_json(sealed, "array<struct<_seal: string>>", STRICT)
-    expected = F.array(
-        F.struct(F.lit(None).cast("string").alias("_seal")),
-        F.struct(seal.cast("string").alias("_seal")),
-    )
-    return items.eqNullSafe(expected)
 
+    def is_as_expected(item: Column, place: Column) -> Column:
+        return F.when(place == 0, item.isNotNull()).otherwise(item["_seal"] == seal)
 
-def members(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named members as variants, null unless the text is one JSON object.
+    return F.transform(items, is_as_expected).eqNullSafe(F.lit([True, True]))
 
-    Of a key written twice the last counts. Other members are skipped.
-    """
-    schema = ", ".join(f"{name} variant" for name in names)
-    return F.when(is_one_object(text), F.from_json(text, schema, STRICT))
 
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """The named members, for :class:`Member` to read; null unless the text is one JSON object.
+
+    They are read as strings for their content and as variants for their JSON type, which tells
+    ``7`` from ``"7"``. Of a key written twice the last counts. Other members are skipped.
+    """
+    readings = [
+        F.from_json(text, ", ".join(f"{name} {kind}" for name in names), STRICT).alias(kind)
+        for kind in ("string", "variant")
+    ]
+    return F.when(is_one_object(text), F.struct(*readings))
 
-def is_absent(value: Column) -> Column:
-    """Whether a member is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
 
+@dataclass(frozen=True)
+class Member:
+    """One member of a parsed object. Each reader gives null if it is absent or of another type."""
 
-def _is_text(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+    parsed_column: str
+    name: str
 
+    @property
+    def content(self) -> Column:
+        return F.col(f"{self.parsed_column}.string.{self.name}")
 
-def text_value(value: Column) -> Column:
-    """A JSON string's text; null for any other type."""
-    return F.when(_is_text(value), value.cast("string"))
+    @property
+    def variant(self) -> Column:
+        return F.col(f"{self.parsed_column}.variant.{self.name}")
 
+    def is_absent(self) -> Column:
+        """Whether it is missing or JSON null."""
+        return self.content.isNull()
 
-def number_value(value: Column) -> Column:
-    """A JSON number as a double; null for any other type."""
-    return F.when(~_is_text(value), finite_double(value.cast("string")))
+    def text(self) -> Column:
+        return F.when(self._is_quoted(), self.content)
 
+    def number(self) -> Column:
+        """A JSON number or a quoted plain decimal, as a double."""
+        is_number = ~self._is_quoted() | matches(self.content, PLAIN_NUMBER)
+        return F.when(is_number, finite_double(self.content))
 
-def lenient_number(value: Column) -> Column:
-    """A JSON number, or a quoted plain decimal, as a double."""
-    text = value.cast("string")
-    return F.when(matches(text, PLAIN_NUMBER) | ~_is_text(value), finite_double(text))
+    def whole_number(self) -> Column:
+        """Like :meth:`number`, but exact, and null unless it is whole: 7, "7.0" or 7e2."""
+        is_whole = matches(self.content, r"[+-]?[0-9]+(\.0+)?") | (
+            ~self._is_quoted() & (self.content.try_cast("double") % 1 == 0)
+        )
+        return F.when(is_whole, self.content.try_cast(WHOLE_NUMBER))
 
+    def number_under(self, key: Column) -> Column:
+        """The JSON number that this member, if it is an object, holds under a key."""
+        value = F.try_element_at(F.try_variant_get(self.variant, "$", "map<string, variant>"), key)
+        is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+        return F.when(is_number, value.try_cast("double"))
 
-def lenient_whole_number(value: Column) -> Column:
-    """Like :func:`lenient_number`, but exact, and null unless it is whole: 7, 7.0 or 7e2."""
-    text = value.cast("string")
-    has_exponent_form = ~matches(text, PLAIN_NUMBER) & (number_value(value) % 1 == 0)
-    is_whole = matches(text, r"[+-]?[0-9]+(\.0+)?") | has_exponent_form
-    return F.when(is_whole, text.try_cast(WHOLE_NUMBER))
+    def _is_quoted(self) -> Column:
+        return F.schema_of_variant(self.variant) == "STRING"
 
 
 def day_as_written(text: Column) -> Column:
@@ -89,8 +100,11 @@ def day_as_written(text: Column) -> Column:
 
 def instant(text: Column) -> Column:
     """The instant that ISO 8601 text names. Without a zone it is UTC, whatever the session's."""
-    day_and_time = F.regexp_extract(text, rf"\A{CALENDAR_DAY}({_TIME})?", 0)
-    zone = F.substr(text, F.length(day_and_time) + 1)
-    omitted_time = F.substr(F.lit("0000-00-00T00:00:00"), F.length(day_and_time) + 1)
-    complete = F.concat(day_and_time, omitted_time, F.when(zone == "", "Z").otherwise(zone))
-    return F.when(matches(text, _DAY_WITH_OPTIONAL_TIME), complete.try_cast("timestamp"))
+    zoned = (
+        F.when(matches(text, f"{CALENDAR_DAY}{_TIME}{_ZONE}"), text)
+        .when(matches(text, f"{CALENDAR_DAY}{_TIME}"), F.concat(text, F.lit("Z")))
+        .when(matches(text, CALENDAR_DAY), F.concat(text, F.lit("T00:00Z")))
+    )
+    # Spark reads a zone only after seconds.
+    with_seconds = F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00")
+    return with_seconds.try_cast("timestamp")

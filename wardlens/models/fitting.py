@@ -59,8 +59,9 @@ class TrainingSet:
 def training_set(rows: DataFrame, task: Task) -> Iterator[TrainingSet]:
     """Encode rows of a training frame and weight them so that every label weighs the same.
 
-    Rows are placed and ordered by id. A forest draws its bootstrap samples by position, so this
-    makes it repeatable, and lets a lost partition be recomputed with the same draws.
+    Each row gets a fixed place. A forest draws its bootstrap samples by position, so this makes it
+    repeatable, and lets a lost partition be recomputed with the same draws. Similar rows are put
+    side by side, because they walk the same branches and then find them in the processor's cache.
     """
     labelled = rows.where(F.col("label").isin(*task.labels))
     sizes = labelled.agg(*[F.count_if(F.col("label") == label) for label in task.labels]).first()
@@ -74,8 +75,10 @@ def training_set(rows: DataFrame, task: Task) -> Iterator[TrainingSet]:
     # Declaring the labels gives each a probability, even one that these rows lack.
     declared = {"ml_attr": {"type": "nominal", "vals": list(task.labels)}}
     placed = labelled.repartition(_partitions(rows, row_count), *task.ids)
-    encoded = encoder.pipeline.transform(placed.sortWithinPartitions(*task.ids)).select(
-        FEATURES,
+    ordered = placed.sortWithinPartitions(*task.categorical, *task.ids)
+    encoded = encoder.pipeline.transform(ordered).select(
+        # Without metadata trees split an indicator as a number: the same split, in half the time.
+        F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(encoder.names)}}),
         index.cast("double").alias(_COLUMNS["labelCol"], metadata=declared),
         F.get(F.lit(weights), index).alias(_COLUMNS["weightCol"]),
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.sizing import fits_broadcast
 from wardlens.session import shuffle_partitions
 
 # Keys are weighed on one row in PROBE_STRIDE; this only steers partitioning, never the result.
@@ -18,12 +19,6 @@ MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 8
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of a frame is within the session's broadcast threshold."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

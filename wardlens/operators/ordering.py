@@ -12,11 +12,14 @@ at most two groups per block have totals to exchange, whatever the size of the d
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, IntegerType
 
 from wardlens.functions.arithmetic import flag
 from wardlens.operators.reshape import named
@@ -29,6 +32,8 @@ MIN_BLOCK_ROWS = 64
 # Keys drawn for each cut. Keeping every eighth of them evens out the block sizes.
 DRAWS_PER_CUT = 8
 
+_CARRY_KEYS = ["_block", "_cut_group"]
+
 
 def running_totals(
     frame: DataFrame,
@@ -43,8 +48,16 @@ def running_totals(
     whole group. The order is ascending with nulls first and must tell a group's rows apart.
     The frame is scanned several times, so a costly one should be materialized first.
     """
-    blocked = _with_carried_totals(frame, order_by, partition_by, sums)
-    return _accumulate(blocked, frame.columns, order_by, partition_by, sums)
+    blocked = _with_blocks(frame, order_by, partition_by)
+    # The broadcast side has at most three rows per block.
+    carried = blocked.join(F.broadcast(_totals_across_blocks(blocked, sums)), _CARRY_KEYS, "left")
+    earlier, every = _frames(Window.partitionBy(*partition_by, "_block").orderBy(*order_by))
+    totals = {}
+    for name, value in sums.items():
+        before_block = _or_zero(F.col(f"_before_{name}"))
+        totals[f"prior_{name}"] = before_block + _or_zero(F.sum(value).over(earlier))
+        totals[f"total_{name}"] = F.coalesce(f"_overall_{name}", F.sum(value).over(every))
+    return carried.select(*frame.columns, *named(totals))
 
 
 def with_rank(
@@ -65,33 +78,6 @@ def tile(rank: Column, total_rows: Column, tiles: int) -> Column:
     return F.ceil(place).cast("int")
 
 
-def rows_at(
-    frame: DataFrame,
-    wanted: Callable[[Column, Column, Column], Column],
-    *,
-    order_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-    weight: str | None = None,
-) -> DataFrame:
-    """The rows at chosen positions of each group's order, such as its median.
-
-    ``wanted(start, end, n)`` says whether the zero-based positions from ``start`` up to, but not
-    including, ``end`` hold a chosen one in a group of ``n``. A row takes ``weight`` positions, or
-    one. Only the blocks with a chosen position are shuffled and sorted. Rows come back with
-    ``prior_rows``, their first position, and ``total_rows``.
-    """
-    size = F.col(weight) if weight else F.lit(1)
-    sums = {"rows": size}
-    start = F.col("_before_rows")
-    blocks = _with_carried_totals(frame, order_by, partition_by, sums).where(
-        start.isNull() | wanted(start, start + F.col("_within_rows"), F.col("_overall_rows"))
-    )
-    prior = F.col("prior_rows")
-    return _accumulate(blocks, frame.columns, order_by, partition_by, sums).where(
-        wanted(prior, prior + size, F.col("total_rows"))
-    )
-
-
 def _draw_cuts(keys: DataFrame) -> list[str]:
     """Evenly spaced values of ``_key`` in order, as JSON; about ``MAX_BLOCKS`` at most."""
     blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * shuffle_partitions(keys.sparkSession))
@@ -105,67 +91,49 @@ def _draw_cuts(keys: DataFrame) -> list[str]:
 def _with_blocks(
     frame: DataFrame, order_by: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
-    """Add ``_block``, and ``_span``, which names the row's group if a cut lies in that group."""
-    group = F.struct(F.lit(0).alias("_all"), *partition_by)
-    keyed = frame.withColumns(
-        {"_key": F.struct(group.alias("_group"), *order_by), "_block": F.lit(0)}
-    )
+    """Add ``_block``, and ``_cut_group``: a number for the row's group if a cut lies in it, or 0."""
+    keyed = frame.withColumns({"_key": F.struct(*partition_by, *order_by), "_block": F.lit(0)})
     cuts = _draw_cuts(keyed.select("_key"))
     key, block = F.col("_key"), F.col("_block")
-    array_type = ArrayType(keyed.schema["_key"].dataType)
-
-    def constant(some_cuts: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), array_type)
+    key_type = keyed.schema["_key"].dataType
 
     # A binary search, one halving per projection, which keeps it inside generated code.
     for level in reversed(range(len(cuts).bit_length())):
-        midpoints = constant(cuts[2**level - 1 :: 2 ** (level + 1)])
+        midpoints = _constant_array(cuts[2**level - 1 :: 2 ** (level + 1)], key_type)
         keyed = keyed.withColumn("_block", block * 2 + flag(F.get(midpoints, block) <= key))
 
-    cut_groups = constant(cuts)["_group"]
-    touches_cut = (F.get(cut_groups, block - 1) == group) | (F.get(cut_groups, block) == group)
-    span = F.struct(F.when(touches_cut, group).alias("group"))
-    return keyed.select(*frame.columns, block, span.alias("_span"))
+    # A group that spans blocks has a cut at one end of each of them.
+    groups = [json.dumps({name: json.loads(cut).get(name) for name in partition_by}) for cut in cuts]
+    number_of = {group: str(number) for number, group in enumerate(groups, start=1)}
+    numbers = _constant_array([number_of[group] for group in groups], IntegerType())
+    all_cuts = _constant_array(cuts, key_type)
 
+    def number_if_in_group(cut: Column) -> Column:
+        same = [F.get(all_cuts[name], cut).eqNullSafe(F.col(name)) for name in partition_by]
+        return F.when(reduce(and_, same, F.lit(True)), F.get(numbers, cut))
 
-def _with_carried_totals(
-    frame: DataFrame,
-    order_by: Sequence[str],
-    partition_by: Sequence[str],
-    sums: Mapping[str, Column],
-) -> DataFrame:
-    """Add the totals of the row's group within its block, before that block, and overall.
+    cut_group = F.coalesce(number_if_in_group(block - 1), number_if_in_group(block), F.lit(0))
+    return keyed.select(*frame.columns, block, cut_group.alias("_cut_group"))
 
-    They are null for the many groups that no cut touches, whose block holds them whole.
+
+def _constant_array(json_items: list[str], item_type: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type))
+
+
+def _totals_across_blocks(blocked: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    """A cut group's totals before each of its blocks, and overall.
+
+    They are null for the many groups without a cut, which one block holds whole.
     """
-    blocked = _with_blocks(frame, order_by, partition_by)
-    is_cut = F.col("_span.group").isNotNull()
-    earlier, every = _frames(Window.partitionBy("_span").orderBy("_block"))
+    is_cut = F.col("_cut_group") > 0
+    earlier, every = _frames(Window.partitionBy("_cut_group").orderBy("_block"))
     within, across = {}, {}
     for name, value in sums.items():
-        within[f"_within_{name}"] = F.sum(F.when(is_cut, value))
-        block_totals = F.sum(f"_within_{name}")
-        across[f"_before_{name}"] = F.when(is_cut, _or_zero(block_totals.over(earlier)))
-        across[f"_overall_{name}"] = block_totals.over(every)
-    carried = blocked.groupBy("_block", "_span").agg(*named(within)).withColumns(across)
-    # At most three rows per block: the group at each end, and one for all the groups between.
-    return blocked.join(F.broadcast(carried), ["_block", "_span"], "left")
-
-
-def _accumulate(
-    blocked: DataFrame,
-    columns: Sequence[str],
-    order_by: Sequence[str],
-    partition_by: Sequence[str],
-    sums: Mapping[str, Column],
-) -> DataFrame:
-    earlier, every = _frames(Window.partitionBy(*partition_by, "_block").orderBy(*order_by))
-    totals = {}
-    for name, value in sums.items():
-        before_block = _or_zero(F.col(f"_before_{name}"))
-        totals[f"prior_{name}"] = before_block + _or_zero(F.sum(value).over(earlier))
-        totals[f"total_{name}"] = F.coalesce(f"_overall_{name}", F.sum(value).over(every))
-    return blocked.select(*columns, *named(totals))
+        within[f"_within_{name}"] = F.sum(value)
+        blocks = F.sum(f"_within_{name}")
+        across[f"_before_{name}"] = F.when(is_cut, blocks.over(earlier))
+        across[f"_overall_{name}"] = F.when(is_cut, blocks.over(every))
+    return blocked.groupBy(_CARRY_KEYS).agg(*named(within)).select(*_CARRY_KEYS, *named(across))
 
 
 def _frames(window: WindowSpec) -> tuple[WindowSpec, WindowSpec]:

@@ -1,7 +1,7 @@
 """Exact percentiles of many columns at once.
 
-Spark's ``percentile`` merges every distinct value of a column in one task. Here values are counted
-first, and the two that surround each percentile are picked out by position.
+Spark's ``percentile`` merges every distinct value of a column in one task. Here only the two
+values that surround each percentile are picked out, by position.
 """
 
 from __future__ import annotations
@@ -10,12 +10,10 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.ordering import rows_at
-from wardlens.operators.reshape import melt
-from wardlens.sources.scratch import cached
+from wardlens.operators.selection import Run, runs_at
 
 Percentiles = dict[int, Fraction | None]
 
@@ -27,35 +25,31 @@ def exact_percentiles(
 
     The p-th is interpolated linearly at zero-based position ``p/100 * (n - 1)``. Results are exact
     fractions of the values' decimal forms, so thresholds built from them carry no float error.
-    The frame is read once, and at most two rows per field and percentile are collected.
     """
 
-    def surrounds_percentile(start: Column, end: Column, n: Column) -> Column:
-        return F.exists(
-            F.lit(list(percents)),
-            lambda p: ((start - 1) * 100 < p * (n - 1)) & (p * (n - 1) < end * 100),
-        )
+    def neighbours(n: Column) -> Column:
+        places = F.transform(F.lit(list(percents)), lambda p: p * (n - 1) / 100)
+        return F.flatten(F.transform(places, lambda place: F.array(F.floor(place), F.ceil(place))))
 
-    values = melt(frame, fields, "double").dropna(subset="value")
-    with cached(values.groupBy("field", "value").count()) as counts:
-        picked = rows_at(
-            counts, surrounds_percentile, order_by=["value"], partition_by=["field"], weight="count"
-        ).collect()
-    neighbours = {field: [row for row in picked if row.field == field] for field in fields}
-    return {field: {p: _interpolate(neighbours[field], p) for p in percents} for field in fields}
+    columns = [F.col(field).cast("double") for field in fields]
+    runs = runs_at(frame, columns, neighbours, skip_nulls=True)
+    return {
+        field: {p: _interpolate([run for run in runs if run.column == place], p) for p in percents}
+        for place, field in enumerate(fields)
+    }
 
 
 def as_float(value: Fraction | None) -> float | None:
     return None if value is None else float(value)
 
 
-def _interpolate(neighbours: list[Row], percent: int) -> Fraction | None:
-    if not neighbours:
+def _interpolate(runs: list[Run], percent: int) -> Fraction | None:
+    if not runs:
         return None
 
     def value_at(position: int) -> Fraction:
-        return Fraction(repr(max(row.value for row in neighbours if row.prior_rows <= position)))
+        return Fraction(repr(next(run.low for run in runs if position in run.positions)))
 
-    position = Fraction(percent * (neighbours[0].total_rows - 1), 100)
+    position = Fraction(percent * (runs[0].total_rows - 1), 100)
     lower, upper = value_at(math.floor(position)), value_at(math.ceil(position))
     return lower + (upper - lower) * (position % 1)

@@ -1,22 +1,24 @@
-"""Splitting rows by time: the earliest four fifths to learn from, the latest fifth to judge by.
+"""Splitting rows by their order, such as the earliest four fifths from the latest fifth.
 
-A split is found by selecting the one row at the boundary and comparing the others with it, so the
-table itself is neither sorted nor shuffled.
+A split is found by selecting the one row at the boundary and comparing the others with it. The
+table itself is neither sorted nor shuffled, and the comparison reaches the Parquet scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType
 
-from wardlens.operators.joins import lookup
-from wardlens.operators.ordering import rows_at
-from wardlens.sources.scratch import materialize
+from wardlens.operators.selection import runs_at
 
 EARLY_SHARE = 0.8
 
+# Once the boundary is known to be among this few rows, they are simply sorted.
+FEW_ROWS = 20_000
+
 
 def early_count(rows: Column) -> Column:
     """How many of so many rows are early."""
@@ -31,36 +33,44 @@ def is_early(frame: DataFrame, order_by: Sequence[str]) -> Column:
 def is_among_first(
     frame: DataFrame, order_by: Sequence[str], count: Callable[[Column], Column]
 ) -> Column:
-    """A condition that holds on the first ``count(n)`` of a frame's n rows, in a unique order.
+    """A condition, never null, that holds on the first ``count(n)`` of a frame's n rows.
 
-    It compares the order columns with constants, so it applies to any frame with the same rows.
+    The order is by dates, amounts or ids, ascending with nulls last, and must tell rows apart. The
+    condition compares them with constants, so it applies to any frame with the same rows.
     """
-    keys = frame.select(*order_by)
-    boundary = _first_rows_after(keys, count, order_by).collect()
-    if not boundary:
+    boundary = _row_at(frame.select(*order_by), count)
+    if boundary is None:
         return F.lit(True)
-    constants = [F.lit(boundary[0][name]).cast(kind).alias(name) for name, kind in keys.dtypes]
-    return F.struct(*order_by) < F.struct(*constants)
-
-
-def with_early_flag(
-    frame: DataFrame, name: str, *, order_by: Sequence[str], partition_by: Sequence[str]
-) -> DataFrame:
-    """Add a column that is true on the first ``floor(0.8 n)`` rows of each non-null group."""
-    keys = frame.select(*partition_by, *order_by)
-    first_late = _first_rows_after(keys, early_count, order_by, partition_by)
-    boundaries = materialize(first_late.select(*partition_by, F.struct(*order_by).alias("_late")))
-    bounded = lookup(frame, boundaries, partition_by, spread_by=order_by[-1])
-    return bounded.select(*frame.columns, (F.struct(*order_by) < F.col("_late")).alias(name))
-
-
-def _first_rows_after(
-    keys: DataFrame,
-    count: Callable[[Column], Column],
-    order_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    def holds_boundary(start: Column, end: Column, rows: Column) -> Column:
-        return (start <= count(rows)) & (count(rows) < end)
-
-    return rows_at(keys, holds_boundary, order_by=order_by, partition_by=partition_by)
+    condition = F.lit(False)
+    for name in reversed(order_by):
+        column, value = F.col(name), boundary[name]
+        precedes = column.isNotNull() if value is None else column.isNotNull() & (column < value)
+        condition = precedes | (column.eqNullSafe(value) & condition)
+    return condition
+
+
+def _row_at(keys: DataFrame, position: Callable[[Column], Column], column: int = 0) -> Row | None:
+    """Narrow the candidates by one order column, and by the next while too many of them tie."""
+    field = keys.schema[column]
+    number = _as_number(F.col(field.name), field.dataType)
+    runs = runs_at(
+        keys, [number], lambda n: F.array(position(n)), skip_nulls=False, few_rows=FEW_ROWS
+    )
+    if not runs:
+        return None
+    (run,) = runs
+    offset = run.positions[0] - run.start
+    is_in_run = number.isNull() if run.low is None else number.between(run.low, run.high)
+    candidates = keys.where(is_in_run)
+    if run.rows > FEW_ROWS:
+        return _row_at(candidates, lambda _: F.lit(offset), column + 1)
+    return candidates.orderBy(*map(F.asc_nulls_last, keys.columns)).offset(offset).first()
+
+
+def _as_number(column: Column, data_type: DataType) -> Column:
+    """A whole number in the same order as a date, an amount or an id."""
+    if isinstance(data_type, DateType):
+        return F.unix_date(column)
+    if isinstance(data_type, DecimalType):
+        return (column * 10**data_type.scale).cast("bigint")
+    return column

@@ -8,14 +8,13 @@ from wardlens.functions.dates import billing_calendar, visit_calendar
 from wardlens.functions.outcomes import financial_columns
 from wardlens.functions.outliers import OUTLIER_FIELDS, outlier_columns
 from wardlens.operators import features
-from wardlens.plans.inputs import read_encounters, read_patient_visits, stored_encounters
-from wardlens.sources.scratch import materialize
+from wardlens.plans.inputs import read_encounters, stored_encounters, stored_patient_visits
 
 
 def patient_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's patient history: visit counts and mean stays, overall and earlier-only."""
     columns = ["visit_id", "patient_id", "visit_date", "length_of_stay_hours"]
-    visits = materialize(read_patient_visits(spark, data_dir).select(columns))
+    visits = stored_patient_visits(spark, data_dir, columns)
     history = features.with_patient_history(visits, features.median_stay(visits))
     return history.select("visit_id", "patient_id", *features.PATIENT_HISTORY)
 

@@ -12,9 +12,8 @@ from wardlens.operators.features import encounter_features, visit_features
 from wardlens.operators.ordering import with_rank
 from wardlens.operators.reshape import as_rows, stack
 from wardlens.operators.splits import early_count
-from wardlens.plans.inputs import read_patient_visits, stored_encounters
+from wardlens.plans.inputs import stored_encounters, stored_patient_visits
 from wardlens.session import run_together
-from wardlens.sources.scratch import materialize
 from wardlens.tasks import CLAIM, RISK, TASKS, Task
 
 _ORDER_COLUMNS = (*RISK.order_by, *CLAIM.order_by)
@@ -22,7 +21,7 @@ _ORDER_COLUMNS = (*RISK.order_by, *CLAIM.order_by)
 
 def risk_training_frame(spark: SparkSession, data_dir: str, task: Task = RISK) -> DataFrame:
     """Every encounter's risk label, time split and 20 inputs, none of which involves a bill."""
-    return training_frame(visit_features(materialize(read_patient_visits(spark, data_dir))), task)
+    return training_frame(visit_features(stored_patient_visits(spark, data_dir)), task)
 
 
 def claim_training_frame(spark: SparkSession, data_dir: str, task: Task = CLAIM) -> DataFrame:

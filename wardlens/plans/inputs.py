@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.encounters import join_claims, join_encounters, join_patients
+from wardlens.operators.sizing import spread
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import read_store, read_table
 
@@ -15,10 +16,6 @@ def read_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_encounters(*read_store(spark, data_dir))
 
 
-def read_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_claims(*read_store(spark, data_dir))
-
-
 def read_patient_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters without their bills, for queries that don't need the billing table."""
     patients = read_table(spark, data_dir, "patients")
@@ -29,4 +26,19 @@ def stored_encounters(
     spark: SparkSession, data_dir: str, columns: Iterable[str] = ("*",)
 ) -> DataFrame:
     """Encounters joined once and stored, for queries that pass over them several times."""
-    return materialize(read_encounters(spark, data_dir).select(*columns))
+    patients, visits, billing = read_store(spark, data_dir)
+    return materialize(join_encounters(patients, spread(visits), billing).select(*columns))
+
+
+def stored_patient_visits(
+    spark: SparkSession, data_dir: str, columns: Iterable[str] = ("*",)
+) -> DataFrame:
+    """The same without the bills."""
+    patients, visits = (read_table(spark, data_dir, name) for name in ("patients", "visits"))
+    return materialize(join_patients(patients, spread(visits)).select(*columns))
+
+
+def stored_claims(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
+    """The same for billed encounters only."""
+    patients, visits, billing = read_store(spark, data_dir)
+    return materialize(join_claims(patients, spread(visits), billing).select(*columns))

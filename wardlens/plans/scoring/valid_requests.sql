@@ -2,7 +2,9 @@
 -- uses: request_members, request_validation
 SELECT call_id, endpoint AS model_name,
     map_from_entries(list((field, content) ORDER BY field)) AS texts,
-    map_from_entries(list((field, amount) ORDER BY field) FILTER (field <> 'bill_id')) AS numbers
+    map_from_entries(
+        list((field, amount) ORDER BY field) FILTER (field NOT IN ('request_id', 'bill_id'))
+    ) AS numbers
 FROM request_validation JOIN request_members USING (call_id)
 WHERE is_valid
 GROUP BY ALL

@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -48,9 +48,18 @@ def read_store(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, table.name) for table in STORE_TABLES]
 
 
+def replacing_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole output and marks it complete, whatever the session's setup."""
+    settings = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    return frame.write.mode("overwrite").options(**settings)
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write one of a job's output tables, replacing its earlier version, and read it back."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing_writer(frame).partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 

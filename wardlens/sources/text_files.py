@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.errors import MissingInputError, SchemaError
 from wardlens.sources import files
 from wardlens.sources.schemas import StoreTable, schema_of
+from wardlens.sources.tables import replacing_writer
 
 # RFC 4180: a header, quotes doubled inside quoted cells, and white space left alone.
 CSV_DIALECT = {
@@ -26,7 +27,7 @@ CSV_DIALECT = {
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of CSV parts, each with the header. Part numbers follow the row order."""
-    frame.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    replacing_writer(frame).options(**CSV_DIALECT).csv(path)
 
 
 def write_csv_document(
@@ -61,7 +62,7 @@ def read_delivered_csv(spark: SparkSession, delivery_dir: str, table: StoreTable
 
 def write_log_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line_text`` column as a folder of JSON Lines files."""
-    lines.select("line_text").write.mode("overwrite").text(path)
+    replacing_writer(lines.select("line_text")).text(path)
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from wardlens.functions.arithmetic import ratio
 from wardlens.models.serving import score_requests
 from wardlens.operators.audit import to_log_lines
 from wardlens.operators.requests import check_single_calls, is_accepted, refused_single_calls
+from wardlens.operators.sizing import spread
 from wardlens.plans.scoring.requests import read_categories
 from wardlens.plans.scoring.service import serving_models
 from wardlens.sources import files
@@ -28,6 +29,7 @@ def request_scoring_stream(
     before they are logged and never scored again, so a generated request id never changes.
     """
     classifiers = serving_models(spark, data_dir, output_dir)
+    categories = read_categories(spark, data_dir)
     workspace = Workspace.for_run(spark, output_dir, "scoring-stream")
     folder = f"{workspace.streams}/request_scoring"
     answers = AppendedTable(
@@ -41,17 +43,17 @@ def request_scoring_stream(
         "call_id bigint, received_at timestamp_ntz, model_name string, bad_fields string",
     )
 
-    def write_batch(checked: DataFrame, batch_id: int) -> None:
-        valid = checked.where(is_accepted())
-        with cached(checked):
+    def write_batch(calls: DataFrame, batch_id: int) -> None:
+        with cached(check_single_calls(spread(calls), categories)) as checked:
             refusals.append(refused_single_calls(checked), batch_id)
+            valid = checked.where(is_accepted())
             scored = score_requests(valid, classifiers, ["call_id", "model_name"])
             stored = answers.append(scored, batch_id)
         log_part = f"{workspace.prediction_log}/stream-batch-{batch_id}"
         if not files.is_committed(spark, log_part):
             write_log_lines(to_log_lines(stored), log_part)
 
-    run_stream(_checked_calls(spark, data_dir), write_batch, folder, every)
+    run_stream(arriving_rows(spark, data_dir, "scoring_requests"), write_batch, folder, every)
     return answers.read(spark).drop("model_version", "api_version")
 
 
@@ -70,8 +72,9 @@ def daily_request_validation_stream(
         keys=["received_date", "endpoint"],
     )
     invalid = F.count_if(~is_accepted())
+    calls = arriving_rows(spark, data_dir, "scoring_requests")
     daily = (
-        _checked_calls(spark, data_dir)
+        check_single_calls(calls, read_categories(spark, data_dir))
         .withColumns({"received_date": F.to_date("received_at"), "endpoint": F.col("model_name")})
         .groupBy(table.keys)
         .agg(
@@ -88,8 +91,3 @@ def daily_request_validation_stream(
 
     run_stream(daily, write_batch, folder, every)
     return table.read(spark)
-
-
-def _checked_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    calls = arriving_rows(spark, data_dir, "scoring_requests")
-    return check_single_calls(calls, read_categories(spark, data_dir))
