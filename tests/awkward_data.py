@@ -22,7 +22,8 @@ DEPARTMENTS = ["Heart", "Heart ", "Lung", "", "Eye\nand ear", "a=b.c`d"]
 BROKEN_CELLS = [
     None, "", "  ", " 7 ", "007", "+7", "7.9", "-0", "-0.5", "-3h", "1e3", "NaN", "7\n", "\t7",
     "7.", "\N{FULLWIDTH DIGIT SEVEN}", "2147483648", "9223372036854775808", "9" * 400, "0.005",
-    "2025-02-30", "2025-1-5", "0000-01-01", "2025-03-03 ", "2025-03-03T00:00", "high", "a,\"b\"\r\nc",
+    "2025-02-30", "2025-1-5", "0000-01-01", "2025-03-03 ", "2025-03-03T00:00", "high",
+    "a,\"b\"\r\nc",
 ]
 BROKEN_MEMBERS = [
     None, True, [], {}, "", " ", "7", "7.0", " 7", "1e1", -1, 0.5, 7.0, 121, "x" * 81, "northby",
@@ -195,7 +196,7 @@ def _calls(draw: random.Random, billing: list[dict]) -> list[dict]:
         sent = {"request_id": _hot(draw, "r1", f" r{number // 2}"), "age": draw.randrange(121)}
         claim = claim_request(bill_id=billing[number // 3]["bill_id"], **sent)
         bodies += [("risk", risk_request(**sent)), ("claim", claim)]
-    return [call(n, endpoint, body, draw.randint(1, 9)) for n, (endpoint, body) in enumerate(bodies)]
+    return [call(number, *sent, day=draw.randint(1, 9)) for number, sent in enumerate(bodies)]
 
 
 def _log(draw: random.Random) -> list[dict]:

@@ -70,11 +70,12 @@ def test_psi_of_known_distributions(spark):
     counts = literal_table(
         spark,
         (
-            {"feature": name, "reference_rows": earlier, "current_rows": later}
-            for name, (reference, current) in windows.items()
-            for earlier, later in zip(reference, current)
+            {"feature": name, "bucket": bucket, "is_reference": is_reference, "rows": rows}
+            for name, both in windows.items()
+            for is_reference, sizes in zip((True, False), both)
+            for bucket, rows in enumerate(sizes)
         ),
-        "feature string, reference_rows bigint, current_rows bigint",
+        "feature string, bucket string, is_reference boolean, rows bigint",
     )
     found = {r.feature: (r.psi, r.severity) for r in drift.stability(counts, ["feature"]).collect()}
     assert found == {

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from tests.support import by_key, records, stated
+from wardlens.models import fitting
 from wardlens.models.encoding import FEATURES, fit_encoder
 from wardlens.models.fitting import BASELINE, Forest, fit, recipe_of
 from wardlens.models.registry import ModelRegistry
@@ -50,7 +51,8 @@ def optimum(small_data) -> tuple[pd.DataFrame, pd.DataFrame]:
         p = probabilities(x)
         gradient = ((p - y).T * weight @ x).ravel() + penalty * beta.ravel()
         curvature = [
-            [x.T * (weight * p[:, a] * ((a == b) - p[:, b])) @ x for b in range(3)] for a in range(3)
+            [x.T * (weight * p[:, a] * ((a == b) - p[:, b])) @ x for b in range(3)]
+            for a in range(3)
         ]
         beta -= np.linalg.solve(np.block(curvature) + np.diag(penalty), gradient).reshape(3, -1)
     coefficients = pd.DataFrame(beta, RISK.labels, design.columns).drop(columns="intercept")
@@ -103,8 +105,8 @@ def test_review_queue_is_ordered_and_rich_in_rejections(spark, small_data):
     rows = records(holdout.claim_review_queue(spark, small_data))
     assert sorted(row["bill_id"] for row in rows) == sorted(rejected)
 
-    def urgency(row: dict) -> tuple:
-        return row["needs_review"], row["high_billed_amount_flag"], row["p_rejected"], -row["bill_id"]
+    def urgency(r: dict) -> tuple:
+        return r["needs_review"], r["high_billed_amount_flag"], r["p_rejected"], -r["bill_id"]
 
     positions = defaultdict(list)
     for row in sorted(rows, key=urgency, reverse=True):
@@ -125,6 +127,20 @@ def test_encoding_fills_scales_and_ignores_new_categories(spark):
     assert np.allclose(vectors, [[-0.5, 1, 0, 0], [2, 0, 1, 0]])
 
 
+def test_rotation_does_not_change_the_logistic_model(spark, monkeypatch):
+    rows = [
+        {"id": n, "label": RISK.labels[n * n % 7 % 3], "ward": "abc"[n % 3], "hours": n % 7}
+        for n in range(90)
+    ]
+    frame = literal_table(spark, rows, TOY_SCHEMA)
+    rotated = fit(frame, TOY, BASELINE)
+    monkeypatch.setattr(fitting, "MAX_ROTATED_INPUTS", 0)
+    plain = fit(frame, TOY, BASELINE)
+    assert len(plain.pipeline.stages) < len(rotated.pipeline.stages)
+    for label, coefficients in plain.coefficients().items():
+        assert rotated.coefficients()[label] == pytest.approx(coefficients, abs=1e-4)
+
+
 @pytest.mark.parametrize("recipe", [BASELINE, Forest(5, 3, 1)])
 def test_saved_model_predicts_as_before_even_if_a_label_was_never_seen(spark, tmp_path, recipe):
     rows = [

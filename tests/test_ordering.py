@@ -41,7 +41,7 @@ def test_running_totals_equal_a_loop(spark, draw, size, small_groups):
 
 @pytest.mark.parametrize("partitions", [8, 400])
 def test_one_group_on_one_day_is_ranked_by_many_tasks(spark, partitions):
-    rows = spark.range(60_000).select("id", F.lit("walk-in").alias("patient"), F.lit(1).alias("day"))
+    rows = spark.range(60_000).withColumns({"patient": F.lit("walk-in"), "day": F.lit(1)})
     with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         ranked = with_rank(rows, partition_by=["patient"], order_by=["day", "id"])
         right = ranked.where("rank = id + 1 AND total_rows = 60000")

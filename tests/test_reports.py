@@ -87,9 +87,8 @@ def test_export_fails_before_writing(spark, tmp_path):
 
 
 def test_halves_go_up_and_unbilled_departments_have_no_ratio(spark, tmp_path):
-    visits = [
-        visit(n, 1, length_of_stay_hours=1.005, risk_score="Low" if n else "High") for n in range(32)
-    ]
+    visits = [visit(number, 1, length_of_stay_hours=1.005) for number in range(32)]
+    visits[0]["risk_score"] = "High"
     data_dir = add_rows(tmp_path, patients=[patient(1)], visits=visits, billing=[])
     (row,) = department_kpis(spark, data_dir).collect()
     assert tuple(row) == ("Heart", 32, 1.01, 1, 3.13, None, 0, None)

@@ -13,6 +13,7 @@ from wardlens.errors import WardlensError
 from wardlens.models.registry import ModelRegistry
 from wardlens.plans.rebuild import STAGES
 from wardlens.session import build_session
+from wardlens.sources import files
 from wardlens.sources.workspace import Workspace
 from wardlens.tasks import TASK_NAMES
 
@@ -47,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("name")
     run.add_argument("data_dir", help="the folder with the input tables")
-    run.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
+    run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     run.add_argument("--rows", type=int, default=100, help="how many rows to print otherwise")
     for name, settings in _JOB_OPTIONS.items():
         run.add_argument(_flag(name), **settings)
@@ -77,7 +78,10 @@ def _run(options: argparse.Namespace) -> None:
     given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
     if surplus := [name for name in given if name not in inspect.signature(query).parameters]:
         raise WardlensError(f"{options.name} takes no {', '.join(map(_flag, surplus))}")
-    result = query(build_session(f"wardlens {options.name}"), options.data_dir, **given)
+    spark = build_session(f"wardlens {options.name}")
+    if options.save and files.exists(spark, options.save):
+        raise WardlensError(f"{options.save} exists already")
+    result = query(spark, options.data_dir, **given)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -54,10 +54,11 @@ class Classifier:
 
     def coefficients(self) -> dict[str, dict[str, float]]:
         """A logistic model's coefficient for each label and encoded input."""
-        rotation, model = self.pipeline.stages[-2:]
+        *encoding, model = self.pipeline.stages
         weights = model.coefficientMatrix.toArray()
-        if isinstance(rotation, PCAModel):
-            weights = weights @ rotation.pc.toArray().T
+        for stage in encoding:
+            if isinstance(stage, PCAModel):
+                weights = weights @ stage.pc.toArray()[:, : model.numFeatures].T
         rows = zip(self.task.labels, weights.tolist())
         return {label: dict(zip(self.encoded_names, row)) for label, row in rows}
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import PCA, PCAModel
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ MAX_PARTITION_ROWS = 500_000
 MAX_ROTATED_INPUTS = 2_048
 NO_VARIANCE = 1e-14
 
+# The JVM's built-in LAPACK keeps static state, and fails if two decompositions run at once.
+_DECOMPOSITION_LOCK = threading.Lock()
+
 _ROTATED = "_rotated"
 _COLUMNS = {
     "labelCol": "_label",
@@ -108,11 +113,11 @@ class Logistic:
             tol=1e-10,
             **_COLUMNS,
         )
-        if len(data.encoder.names) > min(MAX_ROTATED_INPUTS, data.row_count):
-            return data.classifier(LOGISTIC, estimator.fit(data.rows))
         rotation = _principal_axes(data)
+        if rotation is None:
+            return data.classifier(LOGISTIC, estimator.fit(data.rows))
         model = estimator.setFeaturesCol(_ROTATED).fit(rotation.transform(data.rows))
-        return data.classifier(LOGISTIC, rotation, model)
+        return data.classifier(LOGISTIC, *rotation.stages, model)
 
 
 @dataclass(frozen=True)
@@ -164,8 +169,21 @@ def _partitions(rows: DataFrame, row_count: int) -> int:
     return max(worthwhile, math.ceil(row_count / MAX_PARTITION_ROWS))
 
 
-def _principal_axes(data: TrainingSet) -> PCAModel:
-    """The rotation onto every axis along which the rows vary; the optimum is 0 along the rest."""
-    pca = PCA(k=len(data.encoder.names), inputCol=FEATURES, outputCol=_ROTATED)
-    variances = pca.fit(data.rows).explainedVariance.toArray()
-    return pca.setK(max(1, int((variances > NO_VARIANCE).sum()))).fit(data.rows)
+def _principal_axes(data: TrainingSet) -> PipelineModel | None:
+    """The rotation onto every axis along which the rows vary; the optimum is 0 along the rest.
+
+    It only saves time, so there is none where it would be too large or can't be computed.
+    """
+    inputs = len(data.encoder.names)
+    if inputs > min(MAX_ROTATED_INPUTS, data.row_count):
+        return None
+    try:
+        with _DECOMPOSITION_LOCK:
+            axes = PCA(k=inputs, inputCol=FEATURES, outputCol="_axes").fit(data.rows)
+    except Py4JJavaError as error:
+        if "NotConvergedException" not in str(error):
+            raise
+        return None
+    varying = max(1, int((axes.explainedVariance.toArray() > NO_VARIANCE).sum()))
+    leading = VectorSlicer(inputCol="_axes", outputCol=_ROTATED, indices=list(range(varying)))
+    return PipelineModel([axes, leading])

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from wardlens.functions.outliers import OUTLIER_FIELDS, Fences, outlier_columns
 from wardlens.operators.joins import lookup
 from wardlens.operators.ordering import running_totals
 from wardlens.operators.quantiles import as_float, exact_percentiles
+from wardlens.session import run_together
 from wardlens.sources.scratch import materialize
 
 HIGH_BILL_PERCENTILE = 95
@@ -112,10 +114,10 @@ def rejection_rate(encounters: DataFrame) -> float | None:
     return encounters.agg(F.avg(flag(is_rejected()))).first()[0]
 
 
-def with_patient_history(visits: DataFrame, first_visit_stay: float | None) -> DataFrame:
+def with_patient_history(visits: DataFrame) -> DataFrame:
     """Add each patient's visit count and mean stay: overall, and over earlier visits only.
 
-    A first visit has no earlier stay to average; it is flagged and given ``first_visit_stay``.
+    A first visit has no earlier stay to average; it is flagged, and its mean is null.
     """
     totals = running_totals(
         visits,
@@ -123,22 +125,21 @@ def with_patient_history(visits: DataFrame, first_visit_stay: float | None) -> D
         order_by=["visit_date", "visit_id"],
         sums={"visits": F.lit(1), "hours": F.col("length_of_stay_hours")},
     )
-    prior_stay = F.coalesce(ratio("prior_hours", "prior_visits"), F.lit(first_visit_stay))
     return totals.select(
         *visits.columns,
         F.col("total_visits").alias("patient_total_visits"),
         ratio("total_hours", "total_visits").alias("patient_avg_los_hours"),
         F.col("prior_visits").alias("patient_prior_visit_count"),
-        prior_stay.alias("patient_prior_avg_los_hours"),
+        ratio("prior_hours", "prior_visits").alias("patient_prior_avg_los_hours"),
         flag(F.col("prior_visits") == 0).alias("patient_prior_avg_los_missing_flag"),
     )
 
 
-def with_insurer_history(encounters: DataFrame, first_claim_rate: float | None) -> DataFrame:
+def with_insurer_history(encounters: DataFrame) -> DataFrame:
     """Add each insurer's claim count and rejection rate: overall, and over earlier claims only.
 
     Claims are in billing order. Unbilled encounters follow them and count as not rejected. An
-    insurer's first row is flagged and given ``first_claim_rate``.
+    insurer's first row is flagged, and its rate is null.
     """
     unbilled = F.col("bill_id").isNull()
     totals = running_totals(
@@ -147,7 +148,6 @@ def with_insurer_history(encounters: DataFrame, first_claim_rate: float | None)
         order_by=["_unbilled", *CLAIM_ORDER],
         sums={"claims": F.lit(1), "rejected": flag(is_rejected())},
     )
-    prior_rate = F.coalesce(ratio("prior_rejected", "prior_claims"), F.lit(first_claim_rate))
     return totals.select(
         *encounters.columns,
         F.col("total_claims").alias("provider_total_claims"),
@@ -155,7 +155,7 @@ def with_insurer_history(encounters: DataFrame, first_claim_rate: float | None)
         ratio("total_rejected", "total_claims").alias("provider_rejection_rate"),
         F.col("prior_claims").alias("provider_prior_claim_count"),
         F.col("prior_rejected").alias("provider_prior_rejected_count"),
-        prior_rate.alias("provider_prior_rejection_rate"),
+        ratio("prior_rejected", "prior_claims").alias("provider_prior_rejection_rate"),
         flag(F.col("prior_claims") == 0).alias("provider_prior_rejection_missing_flag"),
     )
 
@@ -175,22 +175,39 @@ def with_department_figures(encounters: DataFrame, figures: DataFrame) -> DataFr
     return lookup(encounters, materialize(figures), "department", spread_by="visit_id", how="left")
 
 
-def visit_features(visits: DataFrame) -> DataFrame:
-    """Visits with their patients, plus the features that need no bill."""
-    return with_patient_history(visits, median_stay(visits)).withColumns(visit_calendar())
+def patient_features(visits: DataFrame) -> DataFrame:
+    """Visits with their patient's history. A first visit's earlier stay is the median stay."""
+    stay, history = run_together(
+        visits.sparkSession, [partial(median_stay, visits), partial(with_patient_history, visits)]
+    )
+    return _filled(history, patient_prior_avg_los_hours=stay)
+
+
+def insurer_features(encounters: DataFrame) -> DataFrame:
+    """Encounters with their insurer's history. A first claim's earlier rate is the overall rate."""
+    rate = rejection_rate(encounters)
+    return _filled(with_insurer_history(encounters), provider_prior_rejection_rate=rate)
 
 
 def encounter_features(encounters: DataFrame, basis: DataFrame | None = None) -> DataFrame:
-    """Encounters plus every feature but the department figures, which no model may use.
+    """Encounters plus every feature but the department figures, which no model uses.
 
     Fill values and thresholds are taken from ``basis``, by default all the encounters.
     """
     basis = encounters if basis is None else basis
-    thresholds = Thresholds.fit(basis)
-    histories = with_insurer_history(
-        with_patient_history(encounters, thresholds.median_stay), rejection_rate(basis)
+    thresholds, rate, histories = run_together(
+        encounters.sparkSession,
+        [
+            partial(Thresholds.fit, basis),
+            partial(rejection_rate, basis),
+            lambda: with_insurer_history(with_patient_history(encounters)),
+        ],
     )
-    return histories.withColumns(
+    return _filled(
+        histories,
+        patient_prior_avg_los_hours=thresholds.median_stay,
+        provider_prior_rejection_rate=rate,
+    ).withColumns(
         visit_calendar()
         | billing_calendar()
         | financial_columns(thresholds.high_bill)
@@ -207,3 +224,7 @@ def build_model_table(encounters: DataFrame, basis: DataFrame | None = None) ->
     basis = encounters if basis is None else basis
     features = encounter_features(encounters, basis)
     return with_department_figures(features, department_figures(basis)).select(*MODEL_TABLE_COLUMNS)
+
+
+def _filled(frame: DataFrame, **fills: float | None) -> DataFrame:
+    return frame.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})

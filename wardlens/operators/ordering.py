@@ -91,7 +91,7 @@ def _draw_cuts(keys: DataFrame) -> list[str]:
 def _with_blocks(
     frame: DataFrame, order_by: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
-    """Add ``_block``, and ``_cut_group``: a number for the row's group if a cut lies in it, or 0."""
+    """Add ``_block``, and ``_cut_group``: the row's group's number if a cut lies in it, or 0."""
     keyed = frame.withColumns({"_key": F.struct(*partition_by, *order_by), "_block": F.lit(0)})
     cuts = _draw_cuts(keyed.select("_key"))
     key, block = F.col("_key"), F.col("_block")
@@ -103,7 +103,7 @@ def _with_blocks(
         keyed = keyed.withColumn("_block", block * 2 + flag(F.get(midpoints, block) <= key))
 
     # A group that spans blocks has a cut at one end of each of them.
-    groups = [json.dumps({name: json.loads(cut).get(name) for name in partition_by}) for cut in cuts]
+    groups = [tuple(map(json.loads(cut).get, partition_by)) for cut in cuts]
     number_of = {group: str(number) for number, group in enumerate(groups, start=1)}
     numbers = _constant_array([number_of[group] for group in groups], IntegerType())
     all_cuts = _constant_array(cuts, key_type)

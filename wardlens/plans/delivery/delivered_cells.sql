@@ -23,7 +23,8 @@ WITH cells AS (
             WHEN field_name IN ('age', 'chronic_flag', 'payment_days')
                 THEN try_cast(split_part(digits, '.', 1) AS INTEGER)::VARCHAR
             WHEN field_name LIKE '%amount' THEN try_cast(digits AS DECIMAL(18, 2))::VARCHAR
-            WHEN field_name LIKE '%hours' THEN if(isfinite(try_cast(digits AS DOUBLE)), digits, NULL)
+            WHEN field_name LIKE '%hours'
+                THEN if(isfinite(try_cast(digits AS DOUBLE)), digits, NULL)
             WHEN field_name NOT LIKE '%date' THEN content
             WHEN regexp_full_match(content, '\d{4}-\d\d-\d\d') AND content >= '0001'
                 THEN try_cast(content AS DATE)::VARCHAR

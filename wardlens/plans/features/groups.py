@@ -15,15 +15,14 @@ def patient_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's patient history: visit counts and mean stays, overall and earlier-only."""
     columns = ["visit_id", "patient_id", "visit_date", "length_of_stay_hours"]
     visits = stored_patient_visits(spark, data_dir, columns)
-    history = features.with_patient_history(visits, features.median_stay(visits))
+    history = features.patient_features(visits)
     return history.select("visit_id", "patient_id", *features.PATIENT_HISTORY)
 
 
 def insurer_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's insurer history: claims and rejection rates, overall and earlier-only."""
     columns = ["insurance_provider", "claim_status", *features.CLAIM_ORDER]
-    rows = stored_encounters(spark, data_dir, columns)
-    history = features.with_insurer_history(rows, features.rejection_rate(rows))
+    history = features.insurer_features(stored_encounters(spark, data_dir, columns))
     return history.select("visit_id", "insurance_provider", *features.INSURER_HISTORY)
 
 

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.dates import visit_calendar
 from wardlens.models.frames import label_distribution, labelled_rows, training_frame
-from wardlens.operators.features import encounter_features, visit_features
+from wardlens.operators.features import encounter_features, patient_features
 from wardlens.operators.ordering import with_rank
 from wardlens.operators.reshape import as_rows, stack
 from wardlens.operators.splits import early_count
@@ -21,7 +22,8 @@ _ORDER_COLUMNS = (*RISK.order_by, *CLAIM.order_by)
 
 def risk_training_frame(spark: SparkSession, data_dir: str, task: Task = RISK) -> DataFrame:
     """Every encounter's risk label, time split and 20 inputs, none of which involves a bill."""
-    return training_frame(visit_features(stored_patient_visits(spark, data_dir)), task)
+    history = patient_features(stored_patient_visits(spark, data_dir))
+    return training_frame(history.withColumns(visit_calendar()), task)
 
 
 def claim_training_frame(spark: SparkSession, data_dir: str, task: Task = CLAIM) -> DataFrame:

@@ -31,22 +31,25 @@ def monitoring_run(
 ) -> DataFrame:
     """Compare the latest fifth of the model table with the rest, and summarize the log.
 
-    The model table and models are made first if there are none. The log is the JSON Lines files
-    in ``log_dir``, or else the data folder's log table; a missing one is reported, not an error.
+    The model table and models are made first if there are none. A missing log is reported as
+    unavailable; :func:`find_log` says where it is looked for.
 
     Writes the four reports and ``summary.json``, and returns their headline figures as one row.
     """
     classifiers = serving_models(spark, data_dir, output_dir)
     table = ensure_model_table(spark, data_dir, serving_workspace(spark, data_dir, output_dir))
     workspace = Workspace.for_run(spark, output_dir, "monitoring")
-    return monitor(table, classifiers, find_log(spark, data_dir, log_dir), workspace)
+    return monitor(table, classifiers, find_log(spark, data_dir, workspace, log_dir), workspace)
 
 
-def find_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame | None:
-    """The lines of the prediction log, or ``None`` if there is no log."""
-    if not files.exists(spark, log_dir or table_path(data_dir, "audit_log")):
-        return None
-    return read_log_lines(spark, log_dir) if log_dir else read_table(spark, data_dir, "audit_log")
+def find_log(
+    spark: SparkSession, data_dir: str, workspace: Workspace, log_dir: str | None = None
+) -> DataFrame | None:
+    """The log lines in ``log_dir``, else in the data folder's table, else in the workspace."""
+    if not log_dir and files.exists(spark, table_path(data_dir, "audit_log")):
+        return read_table(spark, data_dir, "audit_log")
+    folder = log_dir or workspace.prediction_log
+    return read_log_lines(spark, folder) if files.exists(spark, folder) else None
 
 
 def monitor(

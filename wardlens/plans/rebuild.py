@@ -122,7 +122,7 @@ class Rebuild:
         headline = monitor(
             read_model_table(self.spark, self.workspace),
             [registry.load(name) for name in TASK_NAMES],
-            find_log(self.spark, self.data_dir),
+            find_log(self.spark, self.data_dir, self.workspace),
             self.workspace,
         )
         return _sum(headline, "current_rows"), self.workspace.monitoring

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from wardlens.errors import WardlensError
 from wardlens.plans.reports import financial, operational, quality
 from wardlens.session import run_together
 from wardlens.sources.schemas import STORE_TABLES
+from wardlens.sources.scratch import cached
 from wardlens.sources.tables import literal_table, require_tables
 from wardlens.sources.text_files import write_csv, write_csv_document
 from wardlens.sources.workspace import Workspace
@@ -49,18 +49,39 @@ def report_export(
 ) -> DataFrame:
     """Write the named reports, by default all 17, as CSV, replacing their earlier exports.
 
-    Rows are counted as they are written. Returns the manifest, which is also written, last.
+    Reports that rest on the same totals share them, rows are counted as they are written, and the
+    quality summary takes those counts. Returns the manifest, which is also written, last.
     """
     if unknown := [name for name in names if name not in REPORTS]:
         raise WardlensError(f"no such report: {', '.join(unknown)}")
     require_tables(spark, data_dir, [n for t in STORE_TABLES for n in (t.name, t.raw_name)])
     folder = Workspace.for_run(spark, output_dir, "reports").reports
+    paths = {name: f"{folder}/{name}.csv" for name in names}
 
-    def export(name: str) -> dict[str, Any]:
-        written, path = Observation(), f"{folder}/{name}.csv"
-        write_csv(REPORTS[name](spark, data_dir).observe(written, F.count("*").alias("rows")), path)
-        return {"query_name": name, "row_count": written.get["rows"], "output_path": path}
+    def export(name: str) -> int:
+        return _write_counted(REPORTS[name](spark, data_dir), paths[name])
 
-    manifest = run_together(spark, (partial(export, name) for name in dict.fromkeys(names)))
+    summary, checks = quality.quality_summary.__name__, quality.QUALITY_CHECKS
+    sums_up_exports = all(name in paths for name in (summary, *(c.__name__ for c in checks)))
+    queried = [name for name in paths if name != summary or not sums_up_exports]
+    with (
+        cached(financial.insurer_activity(spark, data_dir)),
+        cached(operational.department_workload(spark, data_dir)),
+    ):
+        counts = dict(zip(queried, run_together(spark, (partial(export, n) for n in queried))))
+    if sums_up_exports:
+        findings = quality.summarize_findings(spark, {c: counts[c.__name__] for c in checks})
+        counts[summary] = _write_counted(findings, paths[summary])
+
+    manifest = [
+        {"query_name": name, "row_count": counts[name], "output_path": path}
+        for name, path in paths.items()
+    ]
     write_csv_document(spark, f"{folder}/manifest.csv", manifest)
     return literal_table(spark, manifest, "query_name string, row_count bigint, output_path string")
+
+
+def _write_counted(report: DataFrame, path: str) -> int:
+    written = Observation()
+    write_csv(report.observe(written, F.count("*").alias("rows")), path)
+    return written.get["rows"]

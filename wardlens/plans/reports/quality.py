@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import total
@@ -118,14 +120,17 @@ QUALITY_CHECKS = {
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of findings of each quality check, most serious check first."""
-    counts = {
-        name: {
-            "issue_count": check(spark, data_dir).agg(F.count("*")).scalar(),
-            "severity": F.lit(severity),
-        }
+    counts = {check: check(spark, data_dir).agg(F.count("*")).scalar() for check in QUALITY_CHECKS}
+    return summarize_findings(spark, counts)
+
+
+def summarize_findings(spark: SparkSession, counts: Mapping[Callable, Column | int]) -> DataFrame:
+    """The quality summary, given each check's number of findings."""
+    rows = {
+        name: {"issue_count": F.lit(counts[check]).cast("bigint"), "severity": F.lit(severity)}
         for check, (name, severity) in QUALITY_CHECKS.items()
     }
-    return spark.range(0, 1, 1, 1).select(as_rows("quality_check", counts))
+    return spark.range(0, 1, 1, 1).select(as_rows("quality_check", rows))
 
 
 def integrity_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: valid_requests, audit_log_records
 WITH pairs AS (
-    SELECT DISTINCT texts['request_id'] AS request_id, try_cast(texts['bill_id'] AS BIGINT) AS bill_id
+    SELECT DISTINCT texts['request_id'] AS request_id,
+        try_cast(texts['bill_id'] AS BIGINT) AS bill_id
     FROM valid_requests
     WHERE model_name = 'claim' AND request_id <> '' AND bill_id NOTNULL
 ), last_lines AS (

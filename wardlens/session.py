@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # The JVM leaves longer methods uncompiled, so such stages are better generated in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

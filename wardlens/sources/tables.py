@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -63,12 +63,16 @@ def write_table(frame: DataFrame, path: str, partition_by: Iterable[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
+def literal(value: Any, data_type: ArrayType | str) -> Column:
+    """A nested constant, sent to Spark in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
+
+
 def literal_table(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
 ) -> DataFrame:
     """A few records, such as a rule list or a manifest, as a frame that needs no Python worker."""
-    text = F.lit(json.dumps(list(records), default=str))
-    rows = F.from_json(text, ArrayType(StructType.fromDDL(schema)), {"mode": "FAILFAST"})
+    rows = literal(list(records), ArrayType(StructType.fromDDL(schema)))
     return spark.range(0, 1, 1, 1).select(F.inline(rows))
 
 
