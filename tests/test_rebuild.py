@@ -8,6 +8,7 @@ from wardlens.plans.delivery.load import export_delivery
 from wardlens.plans.features import table
 from wardlens.plans.rebuild import STAGES, full_rebuild_run
 from wardlens.plans.reports.export import REPORTS
+from wardlens.sources.workspace import Workspace
 
 
 def test_a_stage_names_the_one_to_run_first(spark, small_data, tmp_path):
@@ -18,8 +19,8 @@ def test_a_stage_names_the_one_to_run_first(spark, small_data, tmp_path):
 def test_restart_skips_finished_stages_and_redoes_a_broken_one(
     spark, small_data, tmp_path, monkeypatch
 ):
-    delivery, output = str(tmp_path / "delivery"), tmp_path / "out"
-    export_delivery(spark, small_data, delivery)
+    delivery = export_delivery(spark, small_data, Workspace.claim(spark, tmp_path / "sender"))
+    output = tmp_path / "out"
 
     def crash(*_):
         raise RuntimeError("power cut")

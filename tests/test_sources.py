@@ -1,5 +1,6 @@
 """Tables, CSV deliveries, documents and the shared folder."""
 
+import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +14,7 @@ from wardlens.sources.schemas import PATIENTS
 from wardlens.sources.scratch import materialize, shared_folder
 from wardlens.sources.tables import read_table
 from wardlens.sources.text_files import read_delivered_csv, write_csv
+from wardlens.sources.workspace import Workspace
 
 HEADER = ",".join(PATIENTS.columns)
 
@@ -91,3 +93,17 @@ def test_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:/work/"})) == "hdfs:/work/wardlens"
     with pytest.raises(WardlensError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_a_folder_with_foreign_outputs_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "reports").mkdir()
+    with pytest.raises(WardlensError, match="no workspace but has reports"):
+        Workspace.for_run(spark, tmp_path, "reports")
+
+
+def test_default_models_are_shared_until_the_store_changes(spark, tmp_path):
+    data_dir = add_rows(tmp_path, patients=[], visits=[], billing=[])
+    first = Workspace.for_models(spark, None, data_dir, "serving")
+    assert Workspace.for_models(spark, None, f"{data_dir}/", "serving") == first
+    os.utime(tmp_path / "visits.parquet", (0, 0))
+    assert Workspace.for_models(spark, None, data_dir, "serving") != first

@@ -27,7 +27,8 @@ SEED = 42
 
 # Every pass of a fit sends statistics from each partition, so partitions shouldn't be tiny.
 MIN_PARTITION_ROWS = 4_000
-MAX_PARTITION_ROWS = 500_000
+MAX_PARTITION_ROWS = 200_000
+ROWS_TO_FILL_A_CORE = 50_000
 
 # Rotating needs the covariance matrix, whose size is the square of the number of encoded inputs.
 MAX_ROTATED_INPUTS = 2_048
@@ -55,6 +56,12 @@ class TrainingSet:
     rows: DataFrame
     row_count: int
 
+    @property
+    def fits_at_once(self) -> int:
+        """Small fits leave cores idle and should overlap; large ones would compete for memory."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, cores * ROWS_TO_FILL_A_CORE // self.row_count)
+
     def classifier(self, algorithm: str, *stages: Transformer) -> Classifier:
         pipeline = PipelineModel([*self.encoder.pipeline.stages, *stages])
         return Classifier(self.task, algorithm, pipeline, self.encoder.names)

@@ -38,11 +38,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks don't idle the cluster.
 
     Results come back in the order given. Each action keeps the caller's job group and tags.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -41,9 +41,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame cached for the actions inside the block. Lost parts are recomputed."""
+    """Compute a frame and keep it for the actions inside the block. Lost parts are recomputed.
+
+    It is filled at once, so that plans made inside the block see its true size.
+    """
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()

@@ -8,34 +8,55 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from wardlens.errors import WardlensError
 from wardlens.sources import files
 from wardlens.sources.schemas import STORE_TABLES
 from wardlens.sources.scratch import shared_folder
 from wardlens.sources.tables import require_tables, table_path
 
 
+# The parts of a workspace in which a job replaces what an earlier run wrote.
+_REPLACED = (
+    "inbox", "store", "quarantine", "screening", "changes", "reports", "features", "training",
+    "evaluation", "monitoring", "streams",
+)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """An output folder and its layout. Jobs write only below the names listed here."""
 
     root: str
 
+    @classmethod
+    def claim(cls, spark: SparkSession, folder: str) -> Workspace:
+        """Mark a folder as a workspace, unless jobs would then overwrite someone else's files."""
+        workspace = cls(str(folder))
+        mark = workspace.path("workspace.json")
+        if not files.exists(spark, mark):
+            if taken := [name for name in _REPLACED if files.exists(spark, workspace.path(name))]:
+                raise WardlensError(f"{folder} is no workspace but has {', '.join(taken)} in it")
+            files.write_json(spark, mark, {"created_at_utc": files.utc_now()})
+        return workspace
+
     @classmethod
     def for_run(cls, spark: SparkSession, output_dir: str | None, job: str) -> Workspace:
         """The given folder, or else a new one in the cluster's shared folder."""
-        return cls(str(output_dir or f"{shared_folder(spark)}/runs/{job}-{uuid.uuid4().hex}"))
+        if output_dir:
+            return cls.claim(spark, output_dir)
+        return cls.claim(spark, f"{shared_folder(spark)}/runs/{job}-{uuid.uuid4().hex}")
 
     @classmethod
     def for_models(
-        cls, spark: SparkSession, model_dir: str | None, data_dir: str, purpose: str
+        cls, spark: SparkSession, output_dir: str | None, data_dir: str, purpose: str
     ) -> Workspace:
         """The given folder, or else the one where this application keeps its models of a store.
 
         Jobs with the same purpose then score with the same saved models, until a table of the
         store is replaced.
         """
-        if model_dir:
-            return cls(str(model_dir))
+        if output_dir:
+            return cls.claim(spark, output_dir)
         names = [table.name for table in STORE_TABLES]
         require_tables(spark, data_dir, names)
         identity = [
@@ -44,7 +65,7 @@ class Workspace:
             *(files.modified_at(spark, table_path(data_dir, name)) for name in names),
         ]
         digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:32]
-        return cls(f"{shared_folder(spark)}/runs/{purpose}-{digest}")
+        return cls.claim(spark, f"{shared_folder(spark)}/runs/{purpose}-{digest}")
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.operators.sizing import fits_broadcast
 from wardlens.sources import files
 from wardlens.sources.tables import literal_table, write_table
 
@@ -34,14 +35,16 @@ class AppendedTable:
         return write_table(rows.select(StructType.fromDDL(self.schema).names), folder)
 
     def unseen(self, rows: DataFrame, batch_id: int, day: str) -> DataFrame:
-        """One copy of each null-free row that no earlier batch stored. ``rows`` is read twice.
+        """One copy of each null-free row that no earlier batch stored. Pass cached rows.
 
-        A copy has the same ``day`` as its original, and a batch spans few days, so Parquet's
-        statistics spare reading the history outside this batch's span.
+        A copy has the same ``day`` as its original, and the result is sorted by day. Once it is
+        appended, Parquet's statistics let later batches skip the days that they don't touch.
         """
-        first, last = rows.agg(F.min(day), F.max(day)).first()
+        days = rows.agg(F.collect_set(day)).first()[0]
         history = self.read(rows.sparkSession, before=batch_id).select(rows.columns)
-        seen = history.where(F.col(day).between(F.lit(first), F.lit(last)))
+        seen = history.where(F.col(day).isin(days))
+        if fits_broadcast(rows):
+            seen = seen.join(F.broadcast(rows), rows.columns, "left_semi")
         # Grouping, unlike an anti join, merges the copies of a row before they are shuffled.
         return (
             rows.withColumn("is_new", F.lit(True))
@@ -50,6 +53,7 @@ class AppendedTable:
             .agg(F.every("is_new").alias("is_new"))
             .where("is_new")
             .drop("is_new")
+            .sortWithinPartitions(day)
         )
 
 
