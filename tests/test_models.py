@@ -6,12 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from tests.support import by_key, records, stated
+from tests.support import by_key, physical_plan, records, stated
 from wardlens.models import fitting
 from wardlens.models.encoding import FEATURES, fit_encoder
 from wardlens.models.fitting import BASELINE, Forest, fit, recipe_of
 from wardlens.models.registry import ModelRegistry
+from wardlens.operators.metrics import confusion_counts
 from wardlens.plans.modeling import holdout
 from wardlens.sources.tables import literal_table
 from wardlens.tasks import CLAIM, RISK, Task
@@ -157,3 +159,7 @@ def test_saved_model_predicts_as_before_even_if_a_label_was_never_seen(spark, tm
     assert all(r["prediction"] == r["label"] and len(r["probabilities"]) == 3 for r in predictions)
     assert (loaded.task, recipe_of(loaded)) == (TOY, recipe)
     assert registry.selected_version(TOY.name) is None
+
+    cases = loaded.predict(frame).withColumn("model_name", F.lit(TOY.name))
+    counting = physical_plan(confusion_counts(cases, ["model_name"]))
+    assert counting.count("UDF(") == physical_plan(cases).count("UDF(")

@@ -7,19 +7,20 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA, VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.errors import MissingInputError
-from wardlens.models.classifier import PROBABILITY, Classifier
+from wardlens.models.classifier import Classifier
 from wardlens.models.encoding import FEATURES, Encoder, fit_encoder
 from wardlens.operators.metrics import FOREST, LOGISTIC
-from wardlens.session import shuffle_partitions
+from wardlens.session import cores, run_together, shuffle_partitions
 from wardlens.sources.scratch import cached
 from wardlens.tasks import Task
 
@@ -29,6 +30,7 @@ SEED = 42
 MIN_PARTITION_ROWS = 4_000
 MAX_PARTITION_ROWS = 200_000
 ROWS_TO_FILL_A_CORE = 50_000
+MAX_GROVES = 4
 
 # Rotating needs the covariance matrix, whose size is the square of the number of encoded inputs.
 MAX_ROTATED_INPUTS = 2_048
@@ -41,7 +43,6 @@ _ROTATED = "_rotated"
 _COLUMNS = {
     "labelCol": "_label",
     "weightCol": "_weight",
-    "probabilityCol": PROBABILITY,
     "rawPredictionCol": "",
     "predictionCol": "",
 }
@@ -59,8 +60,7 @@ class TrainingSet:
     @property
     def fits_at_once(self) -> int:
         """Small fits leave cores idle and should overlap; large ones would compete for memory."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(1, cores * ROWS_TO_FILL_A_CORE // self.row_count)
+        return max(1, cores(self.rows.sparkSession) * ROWS_TO_FILL_A_CORE // self.row_count)
 
     def classifier(self, algorithm: str, *stages: Transformer) -> Classifier:
         pipeline = PipelineModel([*self.encoder.pipeline.stages, *stages])
@@ -86,7 +86,7 @@ def training_set(rows: DataFrame, task: Task) -> Iterator[TrainingSet]:
     index = (F.array_position(F.lit(list(task.labels)), F.col("label")) - 1).cast("int")
     # Declaring the labels gives each a probability, even one that these rows lack.
     declared = {"ml_attr": {"type": "nominal", "vals": list(task.labels)}}
-    placed = labelled.repartition(_partitions(rows, row_count), *task.ids)
+    placed = labelled.repartition(_partitions(rows.sparkSession, row_count), *task.ids)
     ordered = placed.sortWithinPartitions(*task.categorical, *task.ids)
     encoded = encoder.pipeline.transform(ordered).select(
         # Without metadata trees split an indicator as a number: the same split, in half the time.
@@ -113,6 +113,7 @@ class Logistic:
     def fit(self, data: TrainingSet) -> Classifier:
         estimator = LogisticRegression(
             featuresCol=FEATURES,
+            probabilityCol="_probability",
             family="multinomial",
             regParam=1 / data.row_count,
             standardization=False,
@@ -129,23 +130,38 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest by its number of trees, greatest depth and fewest rows in a leaf."""
+    """A random forest by its number of trees, greatest depth and fewest rows in a leaf.
+
+    Every partition sends statistics for every node, which is most of the work in a deep forest on
+    few rows. Where the rows alone can't occupy the cores, the trees are therefore divided into
+    groves that grow side by side, each on all the rows but in fewer partitions. Trees are
+    independent of each other, so the groves together are one forest.
+    """
 
     trees: int
     depth: int
     leaf_rows: int
 
     def fit(self, data: TrainingSet) -> Classifier:
-        estimator = RandomForestClassifier(
-            featuresCol=FEATURES,
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.leaf_rows,
-            seed=SEED,
-            cacheNodeIds=True,
-            **_COLUMNS,
-        )
-        return data.classifier(FOREST, estimator.fit(data.rows))
+        spark = data.rows.sparkSession
+        fewest = max(2, math.ceil(data.row_count / MAX_PARTITION_ROWS))
+        groves = max(1, min(MAX_GROVES, self.trees, cores(spark) // fewest))
+        partitions = max(fewest, _partitions(spark, data.row_count) // groves)
+
+        def grow(grove: int) -> Transformer:
+            return RandomForestClassifier(
+                featuresCol=FEATURES,
+                probabilityCol=f"_probability_{grove}",
+                numTrees=len(range(grove, self.trees, groves)),
+                maxDepth=self.depth,
+                minInstancesPerNode=self.leaf_rows,
+                seed=SEED + grove * partitions,
+                cacheNodeIds=True,
+                **_COLUMNS,
+            ).fit(data.rows.coalesce(partitions))
+
+        models = run_together(spark, (partial(grow, grove) for grove in range(groves)))
+        return data.classifier(FOREST, *models)
 
 
 Recipe = Logistic | Forest
@@ -165,14 +181,15 @@ def fit(rows: DataFrame, task: Task, recipe: Recipe) -> Classifier:
 
 def recipe_of(classifier: Classifier) -> Recipe:
     """How a classifier was fitted, so that its successor can be fitted alike."""
-    model = classifier.pipeline.stages[-1]
+    model = classifier.models[0]
     if classifier.algorithm == LOGISTIC:
         return Logistic(model.getMaxIter())
-    return Forest(model.getNumTrees, model.getMaxDepth(), model.getMinInstancesPerNode())
+    trees = sum(grove.getNumTrees for grove in classifier.models)
+    return Forest(trees, model.getMaxDepth(), model.getMinInstancesPerNode())
 
 
-def _partitions(rows: DataFrame, row_count: int) -> int:
-    worthwhile = min(shuffle_partitions(rows.sparkSession), row_count // MIN_PARTITION_ROWS)
+def _partitions(spark: SparkSession, row_count: int) -> int:
+    worthwhile = min(shuffle_partitions(spark), row_count // MIN_PARTITION_ROWS)
     return max(worthwhile, math.ceil(row_count / MAX_PARTITION_ROWS))
 
 

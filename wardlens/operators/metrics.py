@@ -41,12 +41,14 @@ def confusion_counts(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     labels = by_task(lambda task: F.lit(list(task.labels)))
     actual = F.array_position(labels, F.col("label")) - 1
     predicted = F.array_position(labels, F.col("prediction")) - 1
-    cell = F.col("cell")
+    cell = F.when((actual >= 0) & (predicted >= 0), actual * len(_LABELS) + predicted)
+    counts = {name: F.count_if(F.col("cell") == i) for i, name in enumerate(_CELLS.values())}
+    # Filtering before the count would be pushed below a model, and make it score every row again.
     return (
-        cases.where((actual >= 0) & (predicted >= 0))
-        .select(*keys, (actual * len(_LABELS) + predicted).alias("cell"))
+        cases.select(*keys, cell.alias("cell"))
         .groupBy(*keys)
-        .agg(*[F.count_if(cell == place).alias(name) for place, name in enumerate(_CELLS.values())])
+        .agg(*named(counts))
+        .where(F.greatest(*counts) > 0)
     )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardlens.session import cores
+
 # Compressed bytes that are worth a task of their own, and that fill one.
 MIN_TASK_BYTES = 2**17
 FULL_TASK_BYTES = 2**22
@@ -24,6 +26,6 @@ def spread(frame: DataFrame) -> DataFrame:
     Spark gives a small file to one task, however many cores are idle. An input that is large
     enough to keep them all busy is returned as it is.
     """
-    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * FULL_TASK_BYTES else frame
+    size, slots = estimated_bytes(frame), cores(frame.sparkSession)
+    tasks = min(slots, size // MIN_TASK_BYTES)
+    return frame.repartition(tasks) if tasks > 1 and size < slots * FULL_TASK_BYTES else frame
