@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import physical_plan
 from wardlens.catalog import QUERIES
+from wardlens.operators.features import encounter_features
 from wardlens.operators.splits import is_early
+from wardlens.plans.inputs import stored_encounters
 from wardlens.sources.tables import read_table
 from wardlens.tasks import RISK
 
@@ -37,3 +39,8 @@ def test_filtering_valid_requests_does_not_repeat_their_parsing(spark, small_dat
 def test_ranks_need_no_single_partition_no_pairing_and_no_python(spark, small_data, name):
     plan = physical_plan(QUERIES[name](spark, small_data))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
+
+
+def test_reading_plain_columns_of_a_feature_frame_skips_its_windows(spark, small_data):
+    features = encounter_features(stored_encounters(spark, small_data))
+    assert not re.search("Window|Join|Exchange", physical_plan(features.select(*RISK.order_by)))

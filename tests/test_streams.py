@@ -1,11 +1,13 @@
 """Streams end with the batch result, however their input is cut and wherever they are stopped."""
 
+import json
+import os
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward_data import awkward_tables
+from tests.awkward_data import awkward_tables, log_entry
 from tests.support import add_rows, assert_same_rows, log_records, records, stated
 from wardlens.catalog import QUERIES
 from wardlens.plans.scoring.service import request_scoring
@@ -71,3 +73,13 @@ def test_streamed_answers_equal_batch_answers_and_are_logged_once(
     comparable = streamed.drop("request_id")
     batch = request_scoring(spark, str(data_dir), workspace).select(comparable.columns)
     assert_same_rows(records(comparable), records(batch))
+
+
+def test_a_file_that_turns_up_years_late_is_still_read(spark, tmp_path):
+    log_dir = tmp_path / "log"
+    log_dir.mkdir()
+    for name, written_at in (("recent", 1_750_000_000), ("restored", 1_600_000_000)):
+        (log_dir / name).write_text(json.dumps(log_entry()))
+        os.utime(log_dir / name, (written_at, written_at))
+        (day,) = records(audit_activity_stream(spark, "", tmp_path, str(log_dir)))
+    assert (day["record_count"], day["duplicate_request_id_count"]) == (2, 1)

@@ -25,14 +25,17 @@ from wardlens.functions.arithmetic import flag
 from wardlens.operators.reshape import named
 from wardlens.session import shuffle_partitions
 
+# Several blocks per task even out the tasks. But the cuts are constants in the plan, so there are
+# no more of them than the rows call for.
 BLOCKS_PER_PARTITION = 16
-MAX_BLOCKS = 32_768
-MIN_BLOCK_ROWS = 64
+WORTHWHILE_BLOCK_ROWS = 50_000
+MIN_BLOCKS, MAX_BLOCKS = 100, 32_768
 
 # Keys drawn for each cut. Keeping every eighth of them evens out the block sizes.
 DRAWS_PER_CUT = 8
 
 _CARRY_KEYS = ["_block", "_cut_group"]
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def running_totals(
@@ -80,12 +83,13 @@ def tile(rank: Column, total_rows: Column, tiles: int) -> Column:
 
 def _draw_cuts(keys: DataFrame) -> list[str]:
     """Evenly spaced values of ``_key`` in order, as JSON; about ``MAX_BLOCKS`` at most."""
-    blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * shuffle_partitions(keys.sparkSession))
-    stride = max(MIN_BLOCK_ROWS, keys.count() // blocks) // DRAWS_PER_CUT
+    rows, tasks = keys.count(), shuffle_partitions(keys.sparkSession)
+    useful = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * tasks, rows // WORTHWHILE_BLOCK_ROWS)
+    stride = 1 + rows // (max(MIN_BLOCKS, useful) * DRAWS_PER_CUT)
     drawn = keys.where(F.shiftrightunsigned(F.xxhash64("_key"), 1) < (2**63 - 1) // stride)
     in_order = F.sort_array(F.collect_set("_key"))
     cuts = F.filter(in_order, lambda _, place: (place + 1) % DRAWS_PER_CUT == 0)
-    return drawn.agg(F.transform(cuts, lambda cut: F.to_json(cut))).first()[0]
+    return drawn.agg(F.transform(cuts, lambda cut: F.to_json(cut, _FULL_PRECISION))).first()[0]
 
 
 def _with_blocks(
@@ -117,7 +121,7 @@ def _with_blocks(
 
 
 def _constant_array(json_items: list[str], item_type: DataType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type))
+    return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type), _FULL_PRECISION)
 
 
 def _totals_across_blocks(blocked: DataFrame, sums: Mapping[str, Column]) -> DataFrame:

@@ -65,8 +65,8 @@ def report_export(
     sums_up_exports = all(name in paths for name in (summary, *(c.__name__ for c in checks)))
     queried = [name for name in paths if name != summary or not sums_up_exports]
     with (
-        cached(financial.insurer_activity(spark, data_dir)),
-        cached(operational.department_workload(spark, data_dir)),
+        cached(financial.insurer_activity(spark, data_dir), eager=False),
+        cached(operational.department_workload(spark, data_dir), eager=False),
     ):
         counts = dict(zip(queried, run_together(spark, (partial(export, n) for n in queried))))
     if sums_up_exports:

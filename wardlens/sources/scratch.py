@@ -40,14 +40,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute a frame and keep it for the actions inside the block. Lost parts are recomputed.
+def cached(frame: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Keep a frame for the actions inside the block. Lost parts are recomputed.
 
-    It is filled at once, so that plans made inside the block see its true size.
+    An ``eager`` cache is filled at once, so that plans made inside the block see its true size.
     """
     frame.persist()
     try:
-        frame.count()
+        if eager:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()

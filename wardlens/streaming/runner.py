@@ -9,21 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.sources.schemas import schema_of
 from wardlens.sources.tables import require_tables
 
-# A backlog is worked off in micro-batches of this many bytes, so a restart never loses much work.
-MAX_BATCH_BYTES = 64 * 2**30
+_FILE_SOURCE = {
+    # A backlog is worked off in micro-batches of this size, so a restart never loses much work.
+    "maxBytesPerTrigger": 64 * 2**30,
+    # Spark would otherwise pass over a file that is dated a week before the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 def arriving_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files of a table as a stream, with the table's declared schema."""
     require_tables(spark, data_dir, [name])
-    reader = spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(schema_of(name)).options(**_FILE_SOURCE)
     # As a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def arriving_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     """The lines of the JSON Lines files below a folder as a stream."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.options(**_FILE_SOURCE)
     return reader.text(log_dir, recursiveFileLookup=True).toDF("line_text")
 
 
