@@ -2,7 +2,17 @@
 
 import pytest
 
-from tests.support import add_rows, by_key, csv_rows, patient, records, stated, visit
+from tests.support import (
+    add_rows,
+    by_key,
+    configured,
+    csv_rows,
+    largest_task_share,
+    patient,
+    records,
+    stated,
+    visit,
+)
 from wardlens.catalog import QUERIES
 from wardlens.errors import MissingInputError, WardlensError
 from wardlens.plans.reports.export import REPORTS, report_export
@@ -86,6 +96,13 @@ def test_export_fails_before_writing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_many_findings_without_an_id_are_sorted_by_several_tasks(spark, tmp_path):
+    for _ in range(8):
+        data_dir = add_rows(tmp_path, raw_visits=[{"visit_id": None}] * 500, raw_billing=[])
+    with configured(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        assert largest_task_share(REPORTS["invalid_operational_values"](spark, data_dir)) < 0.5
+
+
 def test_halves_go_up_and_unbilled_departments_have_no_ratio(spark, tmp_path):
     visits = [visit(number, 1, length_of_stay_hours=1.005) for number in range(32)]
     visits[0]["risk_score"] = "High"

@@ -9,9 +9,10 @@ import pytest
 
 from tests.support import add_rows, assert_same_rows, patient, records
 from wardlens.errors import MissingInputError, SchemaError, WardlensError
+from wardlens.session import run_together
 from wardlens.sources import files
 from wardlens.sources.schemas import PATIENTS
-from wardlens.sources.scratch import materialize, shared_folder
+from wardlens.sources.scratch import materialize, releases_scratch, shared_folder
 from wardlens.sources.tables import read_table
 from wardlens.sources.text_files import read_delivered_csv, write_csv
 from wardlens.sources.workspace import Workspace
@@ -85,6 +86,18 @@ def test_materialized_frames_lie_in_the_shared_folder(spark):
     assert all(Path(f.removeprefix("file:")).is_relative_to(shared) for f in stored.inputFiles())
 
 
+def test_a_job_releases_its_own_scratch_and_no_other(spark):
+    def stored_file() -> Path:
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    @releases_scratch
+    def job(session) -> list[Path]:
+        return [stored_file(), *run_together(session, [stored_file])]
+
+    before, inside, after = stored_file(), job(spark), stored_file()
+    assert before.exists() and after.exists() and not any(path.exists() for path in inside)
+
+
 def test_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import flag
 
+# The fields that are checked for outliers, and the categories that count as one.
 OUTLIER_FIELDS = ("billed_amount", "payment_days", "length_of_stay_hours")
 OUTLIER_CATEGORIES = ("mild_low", "mild_high", "extreme_low", "extreme_high")
 

@@ -22,6 +22,7 @@ from wardlens.operators.quantiles import as_float, exact_percentiles
 from wardlens.session import run_together
 from wardlens.sources.scratch import materialize
 
+# A bill at or above this percentile of all amounts is a high bill.
 HIGH_BILL_PERCENTILE = 95
 
 # The order of an insurer's history. The last three only decide between unbilled encounters.

@@ -18,7 +18,9 @@ from wardlens.tasks import UNKNOWN_CATEGORY, Task, by_task
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 
+# The patient attributes across which models are compared for fairness.
 FAIRNESS_SEGMENTS = ("gender", "city", "insurance_provider")
+
 OVERALL_SCORES = (
     "accuracy", "balanced_accuracy", "macro_precision", "macro_recall", "macro_f1", "weighted_f1",
 )

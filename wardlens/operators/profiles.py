@@ -20,6 +20,7 @@ from wardlens.tasks import CLAIM, RISK
 # The fields that reporting depends on most.
 CRITICAL_FIELDS = ("approved_amount", "payment_days", "length_of_stay_hours")
 
+# The columns and percentiles of the numeric summary.
 DESCRIBED_FIELDS = (
     "age", "length_of_stay_hours", "billed_amount", "approved_amount", "payment_days",
     "days_since_registration", "billing_lag_days", "patient_total_visits",
@@ -27,9 +28,11 @@ DESCRIBED_FIELDS = (
 )
 DESCRIBED_PERCENTILES = {"p25": 25, "median": 50, "p75": 75, "p95": 95, "p99": 99}
 
+# The columns that encounters are profiled by.
 SEGMENT_COLUMNS = ("department", "visit_type", "insurance_provider", "city")
 SEGMENT = ("segment_column", "segment_value")
 
+# The flags, without their suffix, that the quality profile counts.
 SUSPICIOUS_PATTERNS = (
     "visit_before_registration", "billing_before_visit", "same_day_billing",
     "high_billed_zero_or_missing_approved",

@@ -12,7 +12,7 @@ from wardlens.errors import WardlensError
 from wardlens.plans.reports import financial, operational, quality
 from wardlens.session import run_together
 from wardlens.sources.schemas import STORE_TABLES
-from wardlens.sources.scratch import cached
+from wardlens.sources.scratch import cached, releases_scratch
 from wardlens.sources.tables import literal_table, require_tables
 from wardlens.sources.text_files import write_csv, write_csv_document
 from wardlens.sources.workspace import Workspace
@@ -41,6 +41,7 @@ REPORTS = {
 }
 
 
+@releases_scratch
 def report_export(
     spark: SparkSession,
     data_dir: str,

@@ -66,7 +66,9 @@ def invalid_operational_values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     found = stack([findings(VISITS, "length_of_stay_hours"), findings(BILLING, "payment_days")])
-    return found.orderBy("source_table", "record_id")
+    # Rows with one id, or with none, can be many. A last sort key lets several tasks share them.
+    parted = found.withColumn("input_part", F.spark_partition_id())
+    return parted.orderBy("source_table", "record_id", "input_part").drop("input_part")
 
 
 def missing_insurance_visits(spark: SparkSession, data_dir: str) -> DataFrame:

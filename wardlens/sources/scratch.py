@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import WardlensError
 from wardlens.sources import files
 
+# A local property, because the threads that a job starts inherit those.
+_JOB_SCRATCH = "wardlens.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder inside ``spark.checkpoint.dir``, which every executor can reach."""
@@ -31,14 +35,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a Parquet table in the shared folder, and read it back.
 
     Unlike a cache, the table outlives any executor. Later steps scan only the columns they
-    need, and the planner knows its true size. It is removed when the application ends.
+    need, and the planner knows its true size. It is removed when the application ends, or
+    earlier by :func:`releases_scratch`.
     """
     spark = frame.sparkSession
-    path = files.make_temporary_folder(spark, f"{shared_folder(spark)}/scratch")
+    path = files.make_temporary_folder(spark, _scratch_folder(spark))
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def releases_scratch(job: Callable) -> Callable:
+    """Remove what a job materialized as soon as it returns. Its result must not depend on that."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        context = spark.sparkContext
+        enclosing = context.getLocalProperty(_JOB_SCRATCH)
+        with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+            context.setLocalProperty(_JOB_SCRATCH, folder)
+            try:
+                return job(spark, *args, **kwargs)
+            finally:
+                context.setLocalProperty(_JOB_SCRATCH, enclosing)
+
+    return run
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_JOB_SCRATCH) or f"{shared_folder(spark)}/scratch"
+
+
 @contextmanager
 def cached(frame: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Keep a frame for the actions inside the block. Lost parts are recomputed.

@@ -11,7 +11,7 @@ from wardlens.operators.constraints import is_valid, raw_record, type_rows
 from wardlens.operators.joins import lookup
 from wardlens.plans.inputs import read_patient_visits
 from wardlens.sources.schemas import VISITS, schema_of
-from wardlens.sources.scratch import cached, materialize
+from wardlens.sources.scratch import cached, materialize, releases_scratch
 from wardlens.sources.tables import read_table
 from wardlens.sources.workspace import Workspace
 from wardlens.streaming.runner import arriving_rows, run_stream
@@ -47,6 +47,7 @@ def visit_intake_stream(
     return accepted.read(spark)
 
 
+@releases_scratch
 def insurer_history_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
