@@ -104,7 +104,8 @@ def _with_blocks(
     # A binary search, one halving per projection, which keeps it inside generated code.
     for level in reversed(range(len(cuts).bit_length())):
         midpoints = _constant_array(cuts[2**level - 1 :: 2 ** (level + 1)], key_type)
-        keyed = keyed.withColumn("_block", block * 2 + flag(F.get(midpoints, block) <= key))
+        in_upper_half = flag(F.get(midpoints, block) <= key)
+        keyed = keyed.withColumn("_block", F.shiftleft(block, 1).bitwiseOR(in_upper_half))
 
     # A group that spans blocks has a cut at one end of each of them.
     groups = [tuple(map(json.loads(cut).get, partition_by)) for cut in cuts]
