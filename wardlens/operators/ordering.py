@@ -51,7 +51,7 @@ def running_totals(
     whole group. The order is ascending with nulls first and must tell a group's rows apart.
     The frame is scanned several times, so a costly one should be materialized first.
     """
-    blocked = _with_blocks(frame, order_by, partition_by)
+    blocked = with_blocks(frame, order_by, partition_by)
     # The broadcast side has at most three rows per block.
     carried = blocked.join(F.broadcast(_totals_across_blocks(blocked, sums)), _CARRY_KEYS, "left")
     earlier, every = _frames(Window.partitionBy(*partition_by, "_block").orderBy(*order_by))
@@ -92,7 +92,7 @@ def _draw_cuts(keys: DataFrame) -> list[str]:
     return drawn.agg(F.transform(cuts, lambda cut: F.to_json(cut, _FULL_PRECISION))).first()[0]
 
 
-def _with_blocks(
+def with_blocks(
     frame: DataFrame, order_by: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
     """Add ``_block``, and ``_cut_group``: the row's group's number if a cut lies in it, or 0."""

@@ -39,9 +39,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     earlier by :func:`releases_scratch`.
     """
     spark = frame.sparkSession
-    path = files.make_temporary_folder(spark, _scratch_folder(spark))
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write(frame, scratch_table_path(spark))
+
+
+def scratch_table_path(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as a materialized table."""
+    return files.make_temporary_folder(spark, _scratch_folder(spark))
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and remove what it materialized on the way."""
+    path = scratch_table_path(spark)
+    with scratch_scope(spark):
+        return _write(build(), path)
 
 
 def releases_scratch(job: Callable) -> Callable:
@@ -49,18 +59,30 @@ def releases_scratch(job: Callable) -> Callable:
 
     @wraps(job)
     def run(spark: SparkSession, *args, **kwargs):
-        context = spark.sparkContext
-        enclosing = context.getLocalProperty(_JOB_SCRATCH)
-        with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
-            context.setLocalProperty(_JOB_SCRATCH, folder)
-            try:
-                return job(spark, *args, **kwargs)
-            finally:
-                context.setLocalProperty(_JOB_SCRATCH, enclosing)
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
 
     return run
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends."""
+    context = spark.sparkContext
+    enclosing = context.getLocalProperty(_JOB_SCRATCH)
+    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        context.setLocalProperty(_JOB_SCRATCH, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_JOB_SCRATCH, enclosing)
+
+
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.mode("append").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty(_JOB_SCRATCH) or f"{shared_folder(spark)}/scratch"
 
