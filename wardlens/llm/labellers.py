@@ -51,6 +51,12 @@ class WordTraits:
     def has(self, kinds: int) -> np.ndarray:
         return self.shapes & kinds != 0
 
+    def flags(self) -> list[np.ndarray]:
+        """Each trait, as whether each word has it."""
+        kinds = LOWER | NON_ASCII, UPPER, DIGIT, SYMBOL, STOP, EXCLAMATION
+        in_context = self.is_function_word, self.repeats_previous, self.starts_stale_phrase
+        return [*map(self.has, kinds), *in_context]
+
 
 def word_traits(texts: Sequence[bytes]) -> WordTraits:
     words = split_words(texts)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.label_model import LabelModel, fit_label_model
-from wardlens.llm.labellers import LABELLERS, NON_ASCII, Labeller, WordTraits, word_traits
+from wardlens.llm.labellers import LABELLERS, Labeller, WordTraits, word_traits
 from wardlens.llm.logistic import SparseRows, fit_weights, sigmoid
 from wardlens.llm.rows import text_bytes
 from wardlens.llm.words import chunks, scramble
@@ -50,8 +50,8 @@ class QualityModel:
         def quality_score(texts: pa.Array) -> pa.Array:
             scores = [np.empty(0)]
             for traits in map(word_traits, chunks(texts)):
-                counts = traits.words.counts
-                totals = traits.words.totals(weights[_features(traits)].sum(axis=0))
+                counts, (owners, features) = traits.words.counts, _features(traits)
+                totals = np.bincount(owners, weights[features], len(counts))
                 margins = intercept + totals / (counts + _SMOOTHING_WORDS)
                 scores.append(sigmoid(margins) * (counts > 0))
             return pa.array(np.concatenate(scores))
@@ -116,17 +116,21 @@ def drop_low_quality(
     return docs.where((model or train_quality_model(docs)).score() >= threshold)
 
 
-def _features(traits: WordTraits) -> np.ndarray:
-    """Two hashed features for each word: the word itself, and its shape and part in the text.
+def _features(traits: WordTraits) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of a hashed feature: the text that it is in, and the feature's number.
 
-    A feature's value in a text is the smoothed share of the words that have it.
+    A word's features are the word itself, each of its traits, and all its traits together. The
+    single traits carry over to kinds of junk that training never saw. A feature's value in a text is
+    the smoothed share of the words that have it.
     """
-    flags = traits.is_function_word, traits.repeats_previous, traits.starts_stale_phrase
-    roles = (traits.shapes & (NON_ASCII - 1)).astype(np.uint64)
-    for flag in flags:
-        roles = roles + roles + flag
-    hashes = np.stack([traits.words.hashes, scramble(roles)])
-    return (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    flags, of_word = traits.flags(), traits.words.owners
+    together = sum(flag.astype(np.uint16) << bit for bit, flag in enumerate(flags))
+    named = scramble(np.arange(2 ** len(flags) + len(flags), dtype=np.uint64))
+    having = [of_word[flag] for flag in flags]
+    alone = np.repeat(named[-len(flags) :], [len(owners) for owners in having])
+    hashes = np.concatenate([traits.words.hashes, named[together], alone])
+    numbers = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    return np.concatenate([of_word, of_word, *having]), numbers
 
 
 def _votes(labellers: Sequence[Labeller], traits: WordTraits) -> np.ndarray:
@@ -149,9 +153,8 @@ def _examples(
     for batch in batches:
         done = 0
         for traits in map(word_traits, chunks(batch["text"])):
-            counts = traits.words.counts
-            cells = (traits.words.owners << FEATURE_BITS) + _features(traits)
-            cells, occurrences = np.unique(cells, return_counts=True)
+            counts, (owners, features) = traits.words.counts, _features(traits)
+            cells, occurrences = np.unique((owners << FEATURE_BITS) + features, return_counts=True)
             owners, features = np.divmod(cells, 2**FEATURE_BITS)
             offsets = np.searchsorted(owners, np.arange(len(counts) + 1)).astype(np.int32)
             shares = (occurrences / (counts[owners] + _SMOOTHING_WORDS)).astype(np.float32)
