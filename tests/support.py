@@ -7,12 +7,14 @@ import io
 import json
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
@@ -29,6 +31,7 @@ QUICK_FORESTS = (Forest(2, 1, 5), Forest(20, 6, 3), Forest(6, 3, 5))
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -76,6 +79,38 @@ def bill(bill_id: int, visit_id: int, **changes) -> dict:
     } | changes
 
 
+def prediction(prediction_id: int, visit_id: int, label: str, scored_at: datetime) -> dict:
+    return {
+        "prediction_id": prediction_id,
+        "visit_id": visit_id,
+        "model_name": "risk",
+        "algorithm": "random_forest",
+        "prediction": label,
+        "scored_at": scored_at,
+    }
+
+
+def release(release_id: int, model_name: str, **changes) -> dict:
+    return {
+        "release_id": release_id,
+        "model_version": f"{model_name}-{release_id}",
+        "model_name": model_name,
+        "algorithm": "random_forest",
+        "selected_at": datetime(2025, 1, 1),
+        "baseline_recall": 0.5,
+    } | changes
+
+
+def signoff(signoff_id: int, release_id: int, subject: str, **changes) -> dict:
+    return {
+        "signoff_id": signoff_id,
+        "release_id": release_id,
+        "subject": subject,
+        "approved": True,
+        "signed_at": datetime(2025, 6, 1),
+    } | changes
+
+
 def as_text(row: dict, **cells) -> dict:
     """A typed row as it would be delivered, with some cells replaced."""
     return {name: None if value is None else str(value) for name, value in row.items()} | cells
@@ -126,6 +161,13 @@ def by_key(frame: DataFrame, *keys: str) -> dict:
     return indexed
 
 
+def balanced_accuracy(rows: list[dict]) -> float:
+    hits = defaultdict(list)
+    for row in rows:
+        hits[row["label"]].append(row["prediction"] == row["label"])
+    return fmean(map(fmean, hits.values()))
+
+
 def stated(name: str, data_dir: str | Path) -> list[dict]:
     """The result of a plain-SQL statement over a data folder, computed by DuckDB."""
     with duckdb.connect() as database:

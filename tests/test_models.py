@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import by_key, physical_plan, records, stated
+from tests.support import balanced_accuracy, by_key, configured, physical_plan, records, stated
 from wardlens.models import fitting
 from wardlens.models.encoding import FEATURES, fit_encoder
 from wardlens.models.fitting import BASELINE, Forest, fit, recipe_of
@@ -22,13 +22,6 @@ TOY = Task("risk", "", "label", RISK.labels, ("id",), ("id",), ("ward",), ("hour
 TOY_SCHEMA = "id bigint, label string, ward string, hours double, fixed double"
 
 
-def balanced_accuracy(rows: list[dict]) -> float:
-    hits = defaultdict(list)
-    for row in rows:
-        hits[row["label"]].append(row["prediction"] == row["label"])
-    return float(np.mean([np.mean(of_label) for of_label in hits.values()]))
-
-
 @pytest.fixture(scope="module")
 def optimum(small_data) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The exact risk coefficients and test probabilities, by Newton's method."""
@@ -138,7 +131,8 @@ def test_rotation_does_not_change_the_logistic_model(spark, monkeypatch):
     rotated = fit(frame, TOY, BASELINE)
     monkeypatch.setattr(fitting, "MAX_ROTATED_INPUTS", 0)
     plain = fit(frame, TOY, BASELINE)
-    assert len(plain.pipeline.stages) < len(rotated.pipeline.stages)
+    assert len(plain.pipeline.stages) == len(rotated.pipeline.stages)
+    assert plain.coefficients() != rotated.coefficients()
     for label, coefficients in plain.coefficients().items():
         assert rotated.coefficients()[label] == pytest.approx(coefficients, abs=1e-4)
 
@@ -163,3 +157,44 @@ def test_saved_model_predicts_as_before_even_if_a_label_was_never_seen(spark, tm
     cases = loaded.predict(frame).withColumn("model_name", F.lit(TOY.name))
     counting = physical_plan(confusion_counts(cases, ["model_name"]))
     assert counting.count("UDF(") == physical_plan(cases).count("UDF(")
+
+
+def toy_rows(spark, count: int, label: str, ward: str = "'common'"):
+    rows = spark.range(count).selectExpr("id", label, ward, "double(hash(id) % 50)", "1D")
+    return rows.toDF("id", "label", "ward", "hours", "fixed")
+
+
+def test_the_standard_forests_and_their_seed(spark):
+    assert fitting.FOREST_CANDIDATES == (Forest(120, 10, 5), Forest(160, 14, 3), Forest(200, 20, 5))
+    classifier = fit(toy_rows(spark, 20, "'Low'"), TOY, fitting.STANDARD_FOREST)
+    assert (recipe_of(classifier), classifier.model.getSeed()) == (Forest(160, 14, 3), 42)
+
+
+def test_a_forest_is_the_same_in_any_session(spark, monkeypatch):
+    frame = toy_rows(spark, 13_000, "if(hash(id, 1) % 3 = 0, 'High', 'Low')", "string(id % 9)")
+
+    def probabilities(cores: int, partitions: int) -> list[dict]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            classifier = fit(frame.repartition(partitions), TOY, Forest(8, 5, 3))
+        return records(classifier.predict(frame.where("id < 300")))
+
+    assert probabilities(cores=2, partitions=1) == probabilities(cores=16, partitions=11)
+
+
+def test_rare_categories_are_split_on_however_many_rows_there_are(spark):
+    label, ward = "if(id < 60, 'High', 'Low')", "if(id < 60, string(id % 10), '')"
+    frame = toy_rows(spark, 150_000, label, ward)
+    classifier = fit(frame.withColumn("hours", F.lit(1.0)), TOY, Forest(10, 12, 3))
+    used = {r["encoded_name"] for r in records(classifier.importances(spark)) if r["importance"]}
+    assert len(used & {f"ward={n}" for n in range(10)}) >= 9
+
+
+def test_the_row_bound_keeps_a_rare_label_whole_and_weights_anew(spark):
+    frame = toy_rows(spark, 9_000, "if(id < 100, 'High', if(id < 3000, 'Medium', 'Low'))")
+    with fitting.training_set(frame, TOY) as data, data.at_most(2_100) as bounded:
+        low, medium, high = bounded.label_sizes
+        weights = [row[1] for row in bounded.rows.groupBy("_label").sum("_weight").collect()]
+        assert (low, medium) == pytest.approx((1_000, 1_000), rel=0.1) and high == 100
+        assert weights == pytest.approx([bounded.row_count / 3] * 3)
+        assert Forest(2, 2, 1, max_rows=2_100).fit(data).predict(frame).count() == 9_000

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.ml.feature import PCAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +26,9 @@ class Classifier:
     version: str | None = None
 
     @property
-    def models(self) -> list[ProbabilisticClassificationModel]:
-        """The stages that predict: one logistic model, or the groves of a forest."""
-        stages = self.pipeline.stages
-        return [stage for stage in stages if isinstance(stage, ProbabilisticClassificationModel)]
+    def model(self) -> ProbabilisticClassificationModel:
+        """The stage that predicts."""
+        return self.pipeline.stages[-1]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, in the order of the task's labels, and the likeliest label.
@@ -40,19 +37,15 @@ class Classifier:
         """
         require_columns(rows, self.task.inputs, "the rows to score")
         scored = self.pipeline.transform(rows.withColumns(self.task.input_columns()))
-        votes = [model.getProbabilityCol() for model in self.models]
-        labels = list(self.task.labels)
-        shares = [self._mean([F.get(vote, i) for vote in votes]) for i in range(len(labels))]
+        shares = vector_to_array(F.col(self.model.getProbabilityCol()))
         likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
-        return (
-            scored.withColumns({vote: vector_to_array(F.col(vote)) for vote in votes})
-            .select(*rows.columns, F.array(*shares).alias("probabilities"))
-            .withColumn("prediction", F.element_at(F.lit(labels), likeliest))
+        return scored.select(*rows.columns, shares.alias("probabilities")).withColumn(
+            "prediction", F.element_at(F.lit(list(self.task.labels)), likeliest)
         )
 
     def importances(self, spark: SparkSession, size: int = 40) -> DataFrame:
         """A forest's ``size`` encoded inputs with the largest share of its impurity decrease."""
-        shares = self._mean([grove.featureImportances.toArray() for grove in self.models]).tolist()
+        shares = self.model.featureImportances.toArray().tolist()
         ranked = sorted(zip(self.encoded_names, shares), key=lambda entry: -entry[1])[:size]
         return literal_table(
             spark,
@@ -65,12 +58,7 @@ class Classifier:
 
     def coefficients(self) -> dict[str, dict[str, float]]:
         """A logistic model's coefficient for each label and encoded input."""
-        *encoding, model = self.pipeline.stages
-        weights = model.coefficientMatrix.toArray()
-        for stage in encoding:
-            if isinstance(stage, PCAModel):
-                weights = weights @ stage.pc.toArray()[:, : model.numFeatures].T
-        rows = zip(self.task.labels, weights.tolist())
+        rows = zip(self.task.labels, self.model.coefficientMatrix.toArray().tolist())
         return {label: dict(zip(self.encoded_names, row)) for label, row in rows}
 
     def strongest_coefficients(
@@ -107,8 +95,3 @@ class Classifier:
         if self.algorithm == FOREST:
             return self.importances(spark, size=20)
         return self.strongest_coefficients(spark)
-
-    def _mean(self, values: list[Any]) -> Any:
-        """The mean of one value per model, in which every tree of a forest counts the same."""
-        sizes = [grove.getNumTrees for grove in self.models] if self.algorithm == FOREST else [1]
-        return sum(value * size for value, size in zip(values, sizes)) / sum(sizes)

@@ -4,33 +4,47 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import PCA, VectorSlicer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import DenseMatrix
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.errors import MissingInputError
 from wardlens.models.classifier import Classifier
 from wardlens.models.encoding import FEATURES, Encoder, fit_encoder
 from wardlens.operators.metrics import FOREST, LOGISTIC
-from wardlens.session import cores, run_together, shuffle_partitions
+from wardlens.session import cores
 from wardlens.sources.scratch import cached
 from wardlens.tasks import Task
 
 SEED = 42
 
-# Every pass of a fit sends statistics from each partition, so partitions shouldn't be tiny.
+# Every pass of a fit sends statistics from each partition, so partitions shouldn't be tiny. Their
+# number follows from the rows alone, because a forest's bootstrap draws depend on it.
 MIN_PARTITION_ROWS = 4_000
 MAX_PARTITION_ROWS = 200_000
+SMALL_FIT_PARTITIONS = 8
 ROWS_TO_FILL_A_CORE = 50_000
-MAX_GROVES = 4
+
+# A forest's nodes grow with its rows, and one JVM must hold them all.
+MAX_FOREST_ROWS = 1_000_000
+FOREST_TASK_MEGABYTES = 64
+
+# Weights are multiples of this, so their sums are exact in whatever order tasks finish.
+WEIGHT_STEP = 2**-24
+_DRAWS = 2**40
 
 # Rotating needs the covariance matrix, whose size is the square of the number of encoded inputs.
 MAX_ROTATED_INPUTS = 2_048
@@ -43,6 +57,7 @@ _ROTATED = "_rotated"
 _COLUMNS = {
     "labelCol": "_label",
     "weightCol": "_weight",
+    "probabilityCol": "_probability",
     "rawPredictionCol": "",
     "predictionCol": "",
 }
@@ -54,48 +69,49 @@ class TrainingSet:
 
     task: Task
     encoder: Encoder
+    labelled: DataFrame
+    label_sizes: Sequence[int]
     rows: DataFrame
-    row_count: int
+
+    @property
+    def row_count(self) -> int:
+        return sum(self.label_sizes)
 
     @property
     def fits_at_once(self) -> int:
         """Small fits leave cores idle and should overlap; large ones would compete for memory."""
         return max(1, cores(self.rows.sparkSession) * ROWS_TO_FILL_A_CORE // self.row_count)
 
-    def classifier(self, algorithm: str, *stages: Transformer) -> Classifier:
-        pipeline = PipelineModel([*self.encoder.pipeline.stages, *stages])
+    def classifier(self, algorithm: str, model: Transformer) -> Classifier:
+        pipeline = PipelineModel([*self.encoder.pipeline.stages, model])
         return Classifier(self.task, algorithm, pipeline, self.encoder.names)
 
+    @contextmanager
+    def at_most(self, max_rows: int) -> Iterator[TrainingSet]:
+        """These rows if they are few enough, or else a hash sample of about ``max_rows``.
+
+        The labels share the bound equally, so a rare one is kept whole, and are weighted anew.
+        """
+        if self.row_count <= max_rows:
+            yield self
+            return
+        quota = _quota(self.label_sizes, max_rows)
+        limits = [_DRAWS * quota / max(size, 1) for size in self.label_sizes]
+        draw = F.pmod(F.xxhash64(F.lit(SEED), *self.task.ids), F.lit(_DRAWS))
+        sample = self.labelled.where(draw < F.get(F.lit(limits), _label_index(self.task)))
+        sizes = _label_sizes(sample, self.task)
+        with cached(_encode(sample, self.task, self.encoder, sizes)) as rows:
+            yield replace(self, labelled=sample, label_sizes=sizes, rows=rows)
+
 
 @contextmanager
 def training_set(rows: DataFrame, task: Task) -> Iterator[TrainingSet]:
-    """Encode rows of a training frame and weight them so that every label weighs the same.
-
-    Each row gets a fixed place. A forest draws its bootstrap samples by position, so this makes it
-    repeatable, and lets a lost partition be recomputed with the same draws. Similar rows are put
-    side by side, because they walk the same branches and then find them in the processor's cache.
-    """
+    """Encode rows of a training frame and weight them so that every label weighs the same."""
     labelled = rows.where(F.col("label").isin(*task.labels))
-    sizes = labelled.agg(*[F.count_if(F.col("label") == label) for label in task.labels]).first()
-    row_count, labels_present = sum(sizes), sum(map(bool, sizes))
-    if not row_count:
-        raise MissingInputError(f"there are no labelled rows to fit the {task.name} model to")
-    weights = [row_count / (labels_present * size) if size else 0.0 for size in sizes]
-
+    sizes = _label_sizes(labelled, task)
     encoder = fit_encoder(labelled, task)
-    index = (F.array_position(F.lit(list(task.labels)), F.col("label")) - 1).cast("int")
-    # Declaring the labels gives each a probability, even one that these rows lack.
-    declared = {"ml_attr": {"type": "nominal", "vals": list(task.labels)}}
-    placed = labelled.repartition(_partitions(rows.sparkSession, row_count), *task.ids)
-    ordered = placed.sortWithinPartitions(*task.categorical, *task.ids)
-    encoded = encoder.pipeline.transform(ordered).select(
-        # Without metadata trees split an indicator as a number: the same split, in half the time.
-        F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(encoder.names)}}),
-        index.cast("double").alias(_COLUMNS["labelCol"], metadata=declared),
-        F.get(F.lit(weights), index).alias(_COLUMNS["weightCol"]),
-    )
-    with cached(encoded):
-        yield TrainingSet(task, encoder, encoded, row_count)
+    with cached(_encode(labelled, task, encoder, sizes), eager=False) as encoded:
+        yield TrainingSet(task, encoder, labelled, sizes, encoded)
 
 
 @dataclass(frozen=True)
@@ -105,7 +121,7 @@ class Logistic:
     Indicators and calendar parts are strongly correlated, and L-BFGS needs hundreds of passes to
     settle along such directions. The inputs are therefore rotated onto their principal axes first.
     A rotation changes neither the loss nor the penalty, so the optimum is the same one, and it is
-    reached in about thirty passes.
+    reached in about thirty passes. It is then rotated back, so scoring needs no rotation.
     """
 
     max_iterations: int = 2000
@@ -113,7 +129,6 @@ class Logistic:
     def fit(self, data: TrainingSet) -> Classifier:
         estimator = LogisticRegression(
             featuresCol=FEATURES,
-            probabilityCol="_probability",
             family="multinomial",
             regParam=1 / data.row_count,
             standardization=False,
@@ -125,43 +140,36 @@ class Logistic:
         if rotation is None:
             return data.classifier(LOGISTIC, estimator.fit(data.rows))
         model = estimator.setFeaturesCol(_ROTATED).fit(rotation.transform(data.rows))
-        return data.classifier(LOGISTIC, *rotation.stages, model)
+        axes = rotation.stages[0].pc.toArray()[:, : model.numFeatures]
+        return data.classifier(LOGISTIC, _rotated_back(model, axes))
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest by its number of trees, greatest depth and fewest rows in a leaf.
 
-    Every partition sends statistics for every node, which is most of the work in a deep forest on
-    few rows. Where the rows alone can't occupy the cores, the trees are therefore divided into
-    groves that grow side by side, each on all the rows but in fewer partitions. Trees are
-    independent of each other, so the groves together are one forest.
+    It is grown on at most about ``max_rows`` rows; see :meth:`TrainingSet.at_most`. The encoding is
+    still learnt from all of them. The same rows give the same forest in any session.
     """
 
     trees: int
     depth: int
     leaf_rows: int
+    max_rows: int = MAX_FOREST_ROWS
 
     def fit(self, data: TrainingSet) -> Classifier:
-        spark = data.rows.sparkSession
-        fewest = max(2, math.ceil(data.row_count / MAX_PARTITION_ROWS))
-        groves = max(1, min(MAX_GROVES, self.trees, cores(spark) // fewest))
-        partitions = max(fewest, _partitions(spark, data.row_count) // groves)
-
-        def grow(grove: int) -> Transformer:
-            return RandomForestClassifier(
-                featuresCol=FEATURES,
-                probabilityCol=f"_probability_{grove}",
-                numTrees=len(range(grove, self.trees, groves)),
-                maxDepth=self.depth,
-                minInstancesPerNode=self.leaf_rows,
-                seed=SEED + grove * partitions,
-                cacheNodeIds=True,
-                **_COLUMNS,
-            ).fit(data.rows.coalesce(partitions))
-
-        models = run_together(spark, (partial(grow, grove) for grove in range(groves)))
-        return data.classifier(FOREST, *models)
+        estimator = RandomForestClassifier(
+            featuresCol=FEATURES,
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.leaf_rows,
+            seed=SEED,
+            cacheNodeIds=True,
+            maxMemoryInMB=FOREST_TASK_MEGABYTES,
+            **_COLUMNS,
+        )
+        with data.at_most(self.max_rows) as bounded:
+            return data.classifier(FOREST, estimator.fit(bounded.rows))
 
 
 Recipe = Logistic | Forest
@@ -181,16 +189,60 @@ def fit(rows: DataFrame, task: Task, recipe: Recipe) -> Classifier:
 
 def recipe_of(classifier: Classifier) -> Recipe:
     """How a classifier was fitted, so that its successor can be fitted alike."""
-    model = classifier.models[0]
+    model = classifier.model
     if classifier.algorithm == LOGISTIC:
         return Logistic(model.getMaxIter())
-    trees = sum(grove.getNumTrees for grove in classifier.models)
-    return Forest(trees, model.getMaxDepth(), model.getMinInstancesPerNode())
+    return Forest(model.getNumTrees, model.getMaxDepth(), model.getMinInstancesPerNode())
+
+
+def _label_index(task: Task) -> Column:
+    return (F.array_position(F.lit(list(task.labels)), F.col("label")) - 1).cast("int")
+
+
+def _label_sizes(labelled: DataFrame, task: Task) -> tuple[int, ...]:
+    sizes = labelled.agg(*[F.count_if(F.col("label") == label) for label in task.labels]).first()
+    if not sum(sizes):
+        raise MissingInputError(f"there are no labelled rows to fit the {task.name} model to")
+    return tuple(sizes)
+
+
+def _quota(sizes: Sequence[int], total: int) -> float:
+    """The cap on each size at which the sizes add up to ``total``."""
+    ordered = sorted(sizes)
+    return max((total - sum(ordered[:whole])) / (len(sizes) - whole) for whole in range(len(sizes)))
+
+
+def _encode(labelled: DataFrame, task: Task, encoder: Encoder, sizes: Sequence[int]) -> DataFrame:
+    """Features, label and weight of each row, in a fixed place.
+
+    A forest draws its bootstrap samples by position, so this makes it repeatable, and lets a lost
+    partition be recomputed with the same draws. Similar rows are put side by side, because they
+    walk the same branches and then find them in the processor's cache.
+    """
+    row_count, labels_present = sum(sizes), sum(map(bool, sizes))
+    weights = [row_count / (labels_present * size) if size else 0.0 for size in sizes]
+    weights = [round(weight / WEIGHT_STEP) * WEIGHT_STEP for weight in weights]
+    worthwhile = min(SMALL_FIT_PARTITIONS, row_count // MIN_PARTITION_ROWS)
+    partitions = max(worthwhile, math.ceil(row_count / MAX_PARTITION_ROWS))
+
+    # Declaring the labels gives each a probability, even one that these rows lack.
+    declared = {"ml_attr": {"type": "nominal", "vals": list(task.labels)}}
+    placed = labelled.repartition(partitions, *task.ids)
+    ordered = placed.sortWithinPartitions(*task.categorical, *task.ids)
+    return encoder.pipeline.transform(ordered).select(
+        FEATURES,
+        _label_index(task).cast("double").alias(_COLUMNS["labelCol"], metadata=declared),
+        F.get(F.lit(weights), _label_index(task)).alias(_COLUMNS["weightCol"]),
+    )
 
 
-def _partitions(spark: SparkSession, row_count: int) -> int:
-    worthwhile = min(shuffle_partitions(spark), row_count // MIN_PARTITION_ROWS)
-    return max(worthwhile, math.ceil(row_count / MAX_PARTITION_ROWS))
+def _rotated_back(model: LogisticRegressionModel, axes: np.ndarray) -> LogisticRegressionModel:
+    """The same model in terms of the encoded inputs. Only its JVM class takes coefficients."""
+    weights = model.coefficientMatrix.toArray() @ axes.T
+    matrix = DenseMatrix(*weights.shape, weights.ravel(), isTransposed=True)
+    name = "org.apache.spark.ml.classification.LogisticRegressionModel"
+    built = model._new_java_obj(name, model.uid, matrix, model.interceptVector, len(weights), True)
+    return model._copyValues(LogisticRegressionModel(built)).setFeaturesCol(FEATURES)
 
 
 def _principal_axes(data: TrainingSet) -> PipelineModel | None:
