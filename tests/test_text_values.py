@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, records
 from wardlens.functions.cells import read_cell, starts_negative, strip
-from wardlens.functions.json_values import Member, instant, is_one_object, parse_object
+from wardlens.functions.json_values import (
+    Member,
+    day_as_written,
+    instant,
+    is_one_object,
+    parse_object,
+)
 from wardlens.sources.tables import literal_table
 
 READINGS = {
@@ -107,6 +113,7 @@ def test_instants_ignore_the_session_time_zone(spark):
     noon = datetime(2025, 7, 1, 12, tzinfo=timezone.utc)
     expected = {
         "2025-07-01T12:00:00.000001+00:00": noon.replace(microsecond=1),
+        "2025-07-01T12:00:00,5Z": noon.replace(microsecond=500_000),
         "2025-07-01T07:00-05:00": noon,
         "2025-07-01T17:30:00+0530": noon,
         "2025-07-01T12:00:00": noon,
@@ -117,3 +124,28 @@ def test_instants_ignore_the_session_time_zone(spark):
     }
     with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert applied(spark, instant, expected) == expected
+
+
+def test_a_day_may_be_followed_by_any_form_of_iso_time(spark):
+    sound = ["", "T10", "T10Z", "T10:30:00,5Z", "T10:30.25", "T1030", "T103000+0530", " 23:59-05"]
+    broken = ["T", "T1", "T25", "T10:3", "T10:3000", "T10:30:00,", "T10:30Q", " 10"]
+    expected = {f"2025-03-03{time}": date(2025, 3, 3) for time in sound}
+    expected |= {f"2025-03-03{time}": None for time in broken}
+    assert applied(spark, day_as_written, expected) == expected
+
+
+def test_a_number_is_found_under_its_key_whatever_else_repeats(spark):
+    expected = {
+        '{"a": 0.5, "b": 1, "b": 2}': 0.5,
+        '{"a": 0.5, "a": 1}': 1.0,
+        '{"b": {"k": 1, "k": 2}, "a": 2e-1}': 0.2,
+        '{"a": 0.5, "a": null}': None,
+        '{"a": "0.5"}': None,
+        '{"A": 0.5}': None,
+        '"{\\"a\\": 0.5}"': None,
+        '[{"a": 0.5}]': None,
+    }
+    frame = literal_table(spark, [{"sent": text} for text in expected], "sent string")
+    parsed = frame.withColumn("parsed", parse_object(F.format_string('{"x": %s}', "sent"), ["x"]))
+    found = parsed.select("sent", Member("parsed", "x").number_under(F.lit("a")))
+    assert dict(found.collect()) == expected

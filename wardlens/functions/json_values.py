@@ -13,10 +13,16 @@ from wardlens.functions.cells import CALENDAR_DAY, PLAIN_NUMBER, finite_double,
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 WHOLE_NUMBER = "decimal(38,0)"
 
-# An ISO 8601 time of day, and the zone that may follow it.
-_TIME = r"[T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"
-_ZONE = r"(Z|[+-]([01][0-9]|2[0-3])(:?[0-5][0-9])?)"
-_DAY_WITH_OPTIONAL_TIME = f"{CALENDAR_DAY}({_TIME}{_ZONE}?)?"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# The parts of an ISO 8601 time of day, and the zone that may follow it.
+_HOUR, _SIXTIETH, _FRACTION = r"([01][0-9]|2[0-3])", r"[0-5][0-9]", r"[.,][0-9]+"
+_ZONE = f"(Z|[+-]{_HOUR}(:?{_SIXTIETH})?)"
+
+# An instant needs the minute. A time that is only checked may stop at any unit, or omit the colons.
+_TIME = f"[T ]{_HOUR}:{_SIXTIETH}(:{_SIXTIETH}({_FRACTION})?)?"
+_ANY_TIME = f"T{_HOUR}((:{_SIXTIETH}){{1,2}}|({_SIXTIETH}){{0,2}})({_FRACTION})?"
+_DAY_WITH_OPTIONAL_TIME = f"{CALENDAR_DAY}(({_TIME}|{_ANY_TIME}){_ZONE}?)?"
 
 
 def is_one_object(text: Column) -> Column:
@@ -84,10 +90,13 @@ class Member:
         return F.when(is_whole, self.content.try_cast(WHOLE_NUMBER))
 
     def number_under(self, key: Column) -> Column:
-        """The JSON number that this member, if it is an object, holds under a key."""
-        value = F.try_element_at(F.try_variant_get(self.variant, "$", "map<string, variant>"), key)
-        is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-        return F.when(is_number, value.try_cast("double"))
+        """The JSON number that this member, if it is an object, holds last under a key."""
+        text = F.when(~self._is_quoted().eqNullSafe(True), self.content)
+        # Every string gets a mark, so that a quoted number can't pass for a real one.
+        marked = F.regexp_replace(text, _JSON_STRING, '"#$1"')
+        entries = F.map_entries(F.from_json(marked, "map<string, string>", STRICT))
+        under_key = F.filter(entries, lambda entry: entry["key"] == F.concat(F.lit("#"), key))
+        return F.try_element_at(under_key, F.lit(-1))["value"].try_cast("double")
 
     def _is_quoted(self) -> Column:
         return F.schema_of_variant(self.variant) == "STRING"
@@ -105,6 +114,6 @@ def instant(text: Column) -> Column:
         .when(matches(text, f"{CALENDAR_DAY}{_TIME}"), F.concat(text, F.lit("Z")))
         .when(matches(text, CALENDAR_DAY), F.concat(text, F.lit("T00:00Z")))
     )
-    # Spark reads a zone only after seconds.
+    # Spark reads a zone only after seconds, and a fraction only after a point.
     with_seconds = F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00")
-    return with_seconds.try_cast("timestamp")
+    return F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp")
