@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import QUICK_FORESTS, by_key, document, stated
+from tests.support import QUICK_FORESTS, add_rows, as_text, by_key, document, patient, stated
 from wardlens.errors import MissingInputError
 from wardlens.plans.delivery.load import export_delivery
 from wardlens.plans.features import table
@@ -49,3 +49,11 @@ def test_restart_skips_finished_stages_and_redoes_a_broken_one(
     schema = document(output / "feature_schema.json")
     assert set(schema) == {"model_table", "training", "evaluation"}
     assert not document(output / "monitoring/audit_log_summary.json")["available"]
+
+
+def test_stages_that_finished_for_another_delivery_do_not_count(spark, tmp_path):
+    delivery = add_rows(tmp_path, raw_patients=[as_text(patient(1))], raw_visits=[], raw_billing=[])
+    assert full_rebuild_run(spark, delivery, tmp_path, stage="load").first().output_count == 1
+    add_rows(tmp_path, raw_patients=[as_text(patient(2))])
+    with pytest.raises(MissingInputError, match="run stage 'load' before 'reports'"):
+        full_rebuild_run(spark, delivery, tmp_path, stage="reports")

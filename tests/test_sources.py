@@ -1,15 +1,22 @@
 """Tables, CSV deliveries, documents and the shared folder."""
 
-import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import add_rows, assert_same_rows, patient, records
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    configured,
+    largest_task_share,
+    patient,
+    records,
+)
 from wardlens.errors import MissingInputError, SchemaError, WardlensError
 from wardlens.session import run_together
+from wardlens.operators.constraints import is_valid, type_rows
 from wardlens.sources import files
 from wardlens.sources.schemas import PATIENTS
 from wardlens.sources.scratch import materialize, releases_scratch, shared_folder
@@ -32,14 +39,24 @@ def test_csv_keeps_every_cell(spark, tmp_path):
     rows += [{column: column for column in PATIENTS.columns}]
     raw = read_table(spark, add_rows(tmp_path, raw_patients=rows), "raw_patients")
     write_csv(raw.repartition(3), str(tmp_path / "patients.csv"))
-    assert_same_rows(records(read_delivered_csv(spark, str(tmp_path), PATIENTS)), rows)
+    read = records(read_delivered_csv(spark, str(tmp_path), PATIENTS))
+    assert_same_rows(read, [row | {"malformed_row": None} for row in rows])
 
 
 def test_spreadsheet_export_with_byte_order_mark_is_read(spark, tmp_path):
     text = f'{HEADER}\r\n1,40,F,"North, by",,0,2020-01-01\r\n'
     (tmp_path / "patients.csv").write_bytes(text.encode("utf-8-sig"))
     (row,) = read_delivered_csv(spark, str(tmp_path), PATIENTS).collect()
-    assert tuple(row) == ("1", "40", "F", "North, by", None, "0", "2020-01-01")
+    assert tuple(row) == ("1", "40", "F", "North, by", None, "0", "2020-01-01", None)
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_one_large_file_is_typed_by_several_tasks(spark, tmp_path, single_line):
+    lines = (f"{n},40,F,{'Northby' * 50},,0,2020-01-01" for n in range(100_000))
+    (tmp_path / "patients.csv").write_text("\n".join([HEADER, *lines]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        rows = read_delivered_csv(spark, str(tmp_path), PATIENTS, single_line)
+        assert largest_task_share(type_rows(rows, PATIENTS).where(is_valid())) < 0.3
 
 
 @pytest.mark.parametrize("text", ["", "1,40,F,Northby,,0,2020-01-01\n", HEADER.upper() + "\n"])
@@ -118,5 +135,5 @@ def test_default_models_are_shared_until_the_store_changes(spark, tmp_path):
     data_dir = add_rows(tmp_path, patients=[], visits=[], billing=[])
     first = Workspace.for_models(spark, None, data_dir, "serving")
     assert Workspace.for_models(spark, None, f"{data_dir}/", "serving") == first
-    os.utime(tmp_path / "visits.parquet", (0, 0))
+    add_rows(tmp_path, patients=[patient(1)])
     assert Workspace.for_models(spark, None, data_dir, "serving") != first

@@ -23,6 +23,7 @@ _JOB_OPTIONS = {
     "delivery_dir": {"help": "a folder with the CSV files to merge"},
     "log_dir": {"help": "a folder with the prediction log as JSON Lines"},
     "strict": {"action": "store_true", "help": "load nothing if any row is refused"},
+    "single_line": {"action": "store_true", "help": "no CSV cell holds a line break"},
     "names": {"nargs": "+", "metavar": "REPORT", "help": "the reports to export"},
     "stage": {"choices": STAGES, "help": "run only this stage of the rebuild"},
     "every": {"metavar": "INTERVAL", "help": "keep a stream running, as in '1 minute'"},

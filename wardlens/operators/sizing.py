@@ -29,3 +29,11 @@ def spread(frame: DataFrame) -> DataFrame:
     size, slots = estimated_bytes(frame), cores(frame.sparkSession)
     tasks = min(slots, size // MIN_TASK_BYTES)
     return frame.repartition(tasks) if tasks > 1 and size < slots * FULL_TASK_BYTES else frame
+
+
+def deal_out(frame: DataFrame) -> DataFrame:
+    """Repartition rows from unsplittable files if the files are too few for their bytes."""
+    spark, size = frame.sparkSession, estimated_bytes(frame)
+    to_fill_cores = min(cores(spark), size // MIN_TASK_BYTES)
+    tasks = max(to_fill_cores, size // spark._jconf.filesMaxPartitionBytes())
+    return frame.repartition(tasks) if len(frame.inputFiles()) < tasks else frame

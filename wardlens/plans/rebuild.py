@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,12 @@ from wardlens.models.fitting import FOREST_CANDIDATES, Forest
 from wardlens.models.frames import TEST, TRAIN, rows_of
 from wardlens.models.registry import ModelRegistry
 from wardlens.operators.reshape import stack
-from wardlens.plans.delivery.load import delivery_load, load_csv_delivery
+from wardlens.plans.delivery.load import (
+    delivery_fingerprint,
+    delivery_load,
+    is_csv_delivery,
+    load_csv_delivery,
+)
 from wardlens.plans.features.table import feature_table_build, read_model_table
 from wardlens.plans.modeling.evaluation import model_evaluation_run
 from wardlens.plans.modeling.training import train_task
@@ -26,8 +31,7 @@ from wardlens.plans.monitoring.run import find_log, monitor
 from wardlens.plans.reports.export import report_export
 from wardlens.session import run_together
 from wardlens.sources import files
-from wardlens.sources.schemas import PATIENTS
-from wardlens.sources.tables import literal_table
+from wardlens.sources.tables import is_complete, literal_table
 from wardlens.sources.workspace import Workspace
 from wardlens.tasks import TASK_NAMES, TASKS
 
@@ -43,7 +47,9 @@ def full_rebuild_run(
 ) -> DataFrame:
     """Run every stage that ``output_dir`` hasn't finished, or run just one ``stage`` again.
 
-    ``data_dir`` holds the delivery, as three CSV files or as raw tables, and any log table.
+    ``data_dir`` holds the delivery, as three CSV files or as raw tables, and any log table. Stages
+    that finished for another delivery don't count.
+
     Returns the finished stages with how many rows each produced and where.
     """
     rebuild = Rebuild(spark, data_dir, Workspace.for_run(spark, output_dir, "rebuild"), forests)
@@ -65,11 +71,16 @@ class Rebuild:
     workspace: Workspace
     forests: Sequence[Forest]
 
+    @cached_property
+    def delivery(self) -> str:
+        return delivery_fingerprint(self.spark, self.data_dir)
+
     def finished(self) -> dict[str, dict]:
-        """The records of the leading stages that ran to their end and still have their outputs."""
+        """The leading stages that finished for this delivery and still have their outputs."""
         recorded, finished = files.read_json(self.spark, self.workspace.progress), {}
-        for name in STAGES:
-            if name not in recorded or not files.exists(self.spark, recorded[name]["output_path"]):
+        for name in STAGES if is_complete(self.spark, self.workspace.store) else ():
+            is_current = recorded.get(name, {}).get("delivery") == self.delivery
+            if not is_current or not files.exists(self.spark, recorded[name]["output_path"]):
                 break
             finished[name] = recorded[name]
         return finished
@@ -89,13 +100,13 @@ class Rebuild:
             "stage_no": len(earlier) + 1,
             "output_count": count,
             "output_path": path,
+            "delivery": self.delivery,
             "finished_at_utc": files.utc_now(),
         }
         files.write_json(self.spark, self.workspace.progress, progress)
 
     def load(self) -> tuple[int, str]:
-        is_csv = files.exists(self.spark, f"{self.data_dir}/{PATIENTS.source_file}")
-        job = load_csv_delivery if is_csv else delivery_load
+        job = load_csv_delivery if is_csv_delivery(self.spark, self.data_dir) else delivery_load
         outcomes = job(self.spark, self.data_dir, self.workspace.root)
         return _sum(outcomes, "loaded_rows"), self.workspace.store
 

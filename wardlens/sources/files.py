@@ -9,12 +9,13 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _EDIT_LOCK = threading.RLock()
 
@@ -48,10 +49,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder was last replaced, in milliseconds since the epoch."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes whenever a data file at or below the paths does.
+
+    It covers the files' names, sizes and times. Spark lists them, and reads none.
+    """
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    of_file = F.xxhash64("path", "length", "modificationTime")
+    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(of_file))).first()
+    return f"{count}-{digest}"
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a document or a saved model to a path that doesn't exist yet."""
+    utilities, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    utilities.copy(*_locate(spark, source), *_locate(spark, target), False, False, settings)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -103,6 +103,9 @@ BILLING = StoreTable(
 # Parents come before their children, which is the order of loading.
 STORE_TABLES = (PATIENTS, VISITS, BILLING)
 
+# The column in which a delivered row keeps its text if it has the wrong number of cells.
+MALFORMED_ROW = "malformed_row"
+
 COLUMN_TYPES: dict[str, dict[str, str]] = {
     **{table.name: {f.name: f.data_type for f in table.fields} for table in STORE_TABLES},
     **{table.raw_name: dict.fromkeys(table.columns, "string") for table in STORE_TABLES},
@@ -122,6 +125,22 @@ COLUMN_TYPES: dict[str, dict[str, str]] = {
         "prediction": "string",
         "scored_at": "timestamp_ntz",
     },
+    "model_releases": {
+        "release_id": "bigint",
+        "model_version": "string",
+        "model_name": "string",
+        "algorithm": "string",
+        "selected_at": "timestamp_ntz",
+        "baseline_recall": "double",
+    },
+    "prediction_releases": {"prediction_id": "bigint", "release_id": "bigint"},
+    "promotion_signoffs": {
+        "signoff_id": "bigint",
+        "release_id": "bigint",
+        "subject": "string",
+        "approved": "boolean",
+        "signed_at": "timestamp_ntz",
+    },
 }
 
 

@@ -54,6 +54,16 @@ def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         return _write(build(), path)
 
 
+def distilled(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a query through :func:`distill`, so that a small result holds on to no large table."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        return distill(spark, lambda: query(spark, *args, **kwargs).coalesce(1))
+
+    return run
+
+
 def releases_scratch(job: Callable) -> Callable:
     """Remove what a job materialized as soon as it returns. Its result must not depend on that."""
 

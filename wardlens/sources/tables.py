@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -12,7 +13,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wardlens.errors import MissingInputError, SchemaError
 from wardlens.sources import files
-from wardlens.sources.schemas import COLUMN_TYPES, STORE_TABLES
+from wardlens.sources.schemas import COLUMN_TYPES, STORE_TABLES, schema_of
+
+STORE_TABLE_NAMES = tuple(table.name for table in STORE_TABLES)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,11 +23,34 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def require_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    if not is_complete(spark, data_dir):
+        raise MissingInputError(f"the last load into {data_dir} didn't finish; run it again")
     missing = [name for name in names if not files.exists(spark, table_path(data_dir, name))]
     if missing:
         raise MissingInputError(f"missing input table in {data_dir}: {', '.join(missing)}")
 
 
+def is_complete(spark: SparkSession, data_dir: str) -> bool:
+    """False while a job rewrites the folder's tables, and after one that stopped halfway."""
+    return files.read_json(spark, f"{data_dir}/state.json").get("complete", True)
+
+
+@contextmanager
+def rewriting(spark: SparkSession, data_dir: str) -> Iterator[None]:
+    """Keep readers off a data folder until the block has replaced all of its tables."""
+    files.write_json(spark, f"{data_dir}/state.json", {"complete": False})
+    yield
+    files.write_json(spark, f"{data_dir}/state.json", {"complete": True})
+
+
+def tables_fingerprint(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = STORE_TABLE_NAMES
+) -> str:
+    """What tells this state of some tables from any other, for outputs that are reused."""
+    require_tables(spark, data_dir, names)
+    return files.fingerprint(spark, [table_path(data_dir, name) for name in names])
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], source: str) -> None:
     present = set(frame.columns)
     missing = [name for name in columns if name not in present]
@@ -43,11 +69,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return frame.select([F.col(column).cast(kind) for column, kind in declared.items()])
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but a table that isn't there has no rows."""
+    if files.exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return literal_table(spark, [], schema_of(name))
+
+
 def read_store(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Patients, visits and billing, in that order."""
     return [read_table(spark, data_dir, table.name) for table in STORE_TABLES]
 
 
+def read_folders(spark: SparkSession, folders: Iterable[str], schema: str) -> DataFrame:
+    """The rows of those of some Parquet folders that exist. No other folder is listed."""
+    present = [folder for folder in folders if files.exists(spark, folder)]
+    if not present:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*present)
+
+
 def replacing_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole output and marks it complete, whatever the session's setup."""
     settings = {

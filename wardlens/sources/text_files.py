@@ -11,8 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.errors import MissingInputError, SchemaError
+from wardlens.operators.sizing import deal_out
 from wardlens.sources import files
-from wardlens.sources.schemas import StoreTable, schema_of
+from wardlens.sources.schemas import MALFORMED_ROW, StoreTable, schema_of
 from wardlens.sources.tables import replacing_writer
 
 # RFC 4180: a header, quotes doubled inside quoted cells, and white space left alone.
@@ -41,23 +42,30 @@ def write_csv_document(
     files.write_text(spark, path, text.getvalue())
 
 
-def read_delivered_csv(spark: SparkSession, delivery_dir: str, table: StoreTable) -> DataFrame:
+def read_delivered_csv(
+    spark: SparkSession, delivery_dir: str, table: StoreTable, single_line: bool = False
+) -> DataFrame:
     """A delivered file, or a folder of its parts, with every cell as untouched text.
 
-    A bare empty cell is null and a quoted one is empty text. The first part's header is checked
-    here, and every other part's as it is read. Cells may hold line breaks, which makes one part
-    the unit of parallelism: large deliveries should come as many parts.
+    A bare empty cell is null and a quoted one is empty text. A row with too many or too few cells
+    also has its whole text in ``malformed_row``. The first part's header is checked here, and every
+    other part's as it is read.
+
+    Cells may hold line breaks, so one task has to cut each file into rows, which are then dealt
+    out to others. If the sender promises ``single_line`` rows, tasks share even the reading.
     """
     path = f"{delivery_dir}/{table.source_file}"
     if not files.exists(spark, path):
         raise MissingInputError(f"the delivery in {delivery_dir} has no {table.source_file}")
     # Spark reads cells equal to nullValue as null, so it is given text that no cell holds.
-    options = {**CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
+    options = {**CSV_DIALECT, "multiLine": not single_line, "nullValue": uuid.uuid4().hex}
     header = spark.read.options(**options).csv(path).columns
     if header != table.columns:
         raise SchemaError(f"{path} must start with the header {','.join(table.columns)}")
-    reader = spark.read.schema(schema_of(table.raw_name))
-    return reader.options(**options, enforceSchema=False).csv(path)
+    reader = spark.read.schema(f"{schema_of(table.raw_name)}, {MALFORMED_ROW} string")
+    options |= {"enforceSchema": False, "columnNameOfCorruptRecord": MALFORMED_ROW}
+    rows = reader.options(**options).csv(path)
+    return rows if single_line else deal_out(rows)
 
 
 def write_log_lines(lines: DataFrame, path: str) -> None:

@@ -10,10 +10,8 @@ from pyspark.sql import SparkSession
 
 from wardlens.errors import WardlensError
 from wardlens.sources import files
-from wardlens.sources.schemas import STORE_TABLES
 from wardlens.sources.scratch import shared_folder
-from wardlens.sources.tables import require_tables, table_path
-
+from wardlens.sources.tables import table_path, tables_fingerprint
 
 # The parts of a workspace in which a job replaces what an earlier run wrote.
 _REPLACED = (
@@ -57,13 +55,7 @@ class Workspace:
         """
         if output_dir:
             return cls.claim(spark, output_dir)
-        names = [table.name for table in STORE_TABLES]
-        require_tables(spark, data_dir, names)
-        identity = [
-            spark.sparkContext.applicationId,
-            files.qualified(spark, str(data_dir)),
-            *(files.modified_at(spark, table_path(data_dir, name)) for name in names),
-        ]
+        identity = spark.sparkContext.applicationId, tables_fingerprint(spark, data_dir)
         digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:32]
         return cls.claim(spark, f"{shared_folder(spark)}/runs/{purpose}-{digest}")
 
@@ -135,6 +127,11 @@ class Workspace:
     def monitoring(self) -> str:
         return self.path("monitoring")
 
+    @property
+    def incidents(self) -> str:
+        """One folder of evidence per incident review, and the status that dashboards read."""
+        return self.path("incidents")
+
     @property
     def streams(self) -> str:
         return self.path("streams")
