@@ -63,6 +63,23 @@ def test_train_fitted_table_learns_nothing_from_late_visits(spark, tmp_path):
     assert {n for n, row in table.items() if row["high_billed_amount_flag"]} == {8, 9, 10}
 
 
+@pytest.mark.parametrize(("task", "test_visit"), [(CLAIM, 1), (RISK, 10)])
+def test_a_test_row_moves_nothing_that_is_fitted(spark, tmp_path, task, test_visit):
+    def table_with(name: str, **changes) -> dict:
+        bills = {n: bill(n, n, billed_amount=Decimal(100 * n)) for n in range(1, 11)}
+        bills[1]["billing_date"] = date(2025, 11, 30)
+        bills[test_visit] |= changes
+        others = {"patients": [patient(1)], "visits": [visit(n, 1) for n in bills]}
+        folder = add_rows(tmp_path / name, billing=bills.values(), **others)
+        return by_key(train_fitted_model_table(spark, folder, task), "visit_id")
+
+    before = table_with("before")
+    after = table_with("after", billed_amount=Decimal(10**6), claim_status="Rejected")
+    assert all(before[n] == after[n] for n in range(2, 10))
+    assert after[test_visit]["provider_total_claims"] == 8
+    assert after[test_visit]["provider_rejection_rate"] == 0
+
+
 def test_estimated_percentiles_keep_their_rank_error(spark, medium_data):
     table = stated("feature_table_build", medium_data)
     estimates = by_key(numeric_quantiles_approx(spark, medium_data), "field_name", "percentile")

@@ -5,7 +5,7 @@ The functions here scan their input more than once; pass them a stored or materi
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,13 +17,14 @@ from wardlens.functions.dates import billing_calendar, visit_calendar
 from wardlens.functions.outcomes import financial_columns, is_high_risk, is_rejected
 from wardlens.functions.outliers import OUTLIER_FIELDS, Fences, outlier_columns
 from wardlens.operators.joins import lookup
-from wardlens.operators.ordering import running_totals
-from wardlens.operators.quantiles import as_float, exact_percentiles
+from wardlens.operators.ordering import plan_running_totals
+from wardlens.operators.quantiles import Percentiles, as_float, exact_percentiles
 from wardlens.session import run_together
 from wardlens.sources.scratch import materialize
 
 # A bill at or above this percentile of all amounts is a high bill.
 HIGH_BILL_PERCENTILE = 95
+THRESHOLD_PERCENTILES = (25, 50, 75, HIGH_BILL_PERCENTILE)
 
 # The order of an insurer's history. The last three only decide between unbilled encounters.
 CLAIM_ORDER = ("billing_date", "bill_id", "patient_id", "visit_date", "visit_id")
@@ -79,6 +80,8 @@ COLUMNS_BY_ROLE = {
 }
 MODEL_TABLE_COLUMNS = tuple(name for names in COLUMNS_BY_ROLE.values() for name in names)
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -90,11 +93,14 @@ class Thresholds:
 
     @classmethod
     def fit(cls, encounters: DataFrame) -> Thresholds:
-        found = exact_percentiles(encounters, OUTLIER_FIELDS, (25, 50, 75, HIGH_BILL_PERCENTILE))
+        return cls.of(exact_percentiles(encounters, OUTLIER_FIELDS, THRESHOLD_PERCENTILES))
+
+    @classmethod
+    def of(cls, found: Mapping[str, Percentiles]) -> Thresholds:
         return cls(
             median_stay=as_float(found["length_of_stay_hours"][50]),
             high_bill=as_float(found["billed_amount"][HIGH_BILL_PERCENTILE]),
-            fences={name: Fences.from_quartiles(p[25], p[75]) for name, p in found.items()},
+            fences={f: Fences.from_quartiles(found[f][25], found[f][75]) for f in OUTLIER_FIELDS},
         )
 
 
@@ -115,19 +121,20 @@ def rejection_rate(encounters: DataFrame) -> float | None:
     return encounters.agg(F.avg(flag(is_rejected()))).first()[0]
 
 
-def with_patient_history(visits: DataFrame) -> DataFrame:
-    """Add each patient's visit count and mean stay: overall, and over earlier visits only.
+def plan_patient_history(visits: DataFrame, row_count: int | None = None) -> Step:
+    """A step that adds each patient's visit count and mean stay: overall, and over earlier visits.
 
     A first visit has no earlier stay to average; it is flagged, and its mean is null.
     """
-    totals = running_totals(
+    add_totals = plan_running_totals(
         visits,
         partition_by=["patient_id"],
         order_by=["visit_date", "visit_id"],
         sums={"visits": F.lit(1), "hours": F.col("length_of_stay_hours")},
+        row_count=row_count,
     )
-    return totals.select(
-        *visits.columns,
+    return lambda rows: add_totals(rows).select(
+        *rows.columns,
         F.col("total_visits").alias("patient_total_visits"),
         ratio("total_hours", "total_visits").alias("patient_avg_los_hours"),
         F.col("prior_visits").alias("patient_prior_visit_count"),
@@ -136,21 +143,22 @@ def with_patient_history(visits: DataFrame) -> DataFrame:
     )
 
 
-def with_insurer_history(encounters: DataFrame) -> DataFrame:
-    """Add each insurer's claim count and rejection rate: overall, and over earlier claims only.
+def plan_insurer_history(encounters: DataFrame, row_count: int | None = None) -> Step:
+    """A step that adds each insurer's claim count and rejection rate: overall, and earlier-only.
 
     Claims are in billing order. Unbilled encounters follow them and count as not rejected. An
     insurer's first row is flagged, and its rate is null.
     """
     unbilled = F.col("bill_id").isNull()
-    totals = running_totals(
+    add_totals = plan_running_totals(
         encounters.withColumn("_unbilled", unbilled),
         partition_by=["insurance_provider"],
         order_by=["_unbilled", *CLAIM_ORDER],
         sums={"claims": F.lit(1), "rejected": flag(is_rejected())},
+        row_count=row_count,
     )
-    return totals.select(
-        *encounters.columns,
+    return lambda rows: add_totals(rows.withColumn("_unbilled", unbilled)).select(
+        *rows.columns,
         F.col("total_claims").alias("provider_total_claims"),
         F.col("total_rejected").alias("provider_rejected_claims"),
         ratio("total_rejected", "total_claims").alias("provider_rejection_rate"),
@@ -161,6 +169,28 @@ def with_insurer_history(encounters: DataFrame) -> DataFrame:
     )
 
 
+def with_insurer_totals(rows: DataFrame, basis: DataFrame) -> DataFrame:
+    """Set each insurer's overall claim count and rejection rate to those of the ``basis`` rows.
+
+    An insurer without any has counts of 0 and the rate of all of them.
+    """
+    # In a struct, the null insurer equals itself.
+    insurer = {"_insurer": F.struct("insurance_provider")}
+    totals = materialize(
+        basis.withColumns(insurer)
+        .groupBy(*insurer)
+        .agg(F.count("*").alias("_claims"), F.count_if(is_rejected()).alias("_rejected"))
+    )
+    overall = totals.agg(ratio(F.sum("_rejected"), F.sum("_claims"))).first()[0]
+    figures = {
+        "provider_total_claims": F.coalesce("_claims", F.lit(0)),
+        "provider_rejected_claims": F.coalesce("_rejected", F.lit(0)),
+        "provider_rejection_rate": F.coalesce(ratio("_rejected", "_claims"), F.lit(overall)),
+    }
+    found = lookup(rows.withColumns(insurer), totals, "_insurer", spread_by="visit_id", how="left")
+    return found.withColumns(figures).drop(*totals.columns)
+
+
 def department_figures(encounters: DataFrame) -> DataFrame:
     """Each department's mean stay, high-risk rate and revenue realization."""
     realization = money_ratio(money_total("approved_amount"), money_sum("billed_amount"))
@@ -178,16 +208,16 @@ def with_department_figures(encounters: DataFrame, figures: DataFrame) -> DataFr
 
 def patient_features(visits: DataFrame) -> DataFrame:
     """Visits with their patient's history. A first visit's earlier stay is the median stay."""
-    stay, history = run_together(
-        visits.sparkSession, [partial(median_stay, visits), partial(with_patient_history, visits)]
+    stay, add_history = run_together(
+        visits.sparkSession, [partial(median_stay, visits), partial(plan_patient_history, visits)]
     )
-    return _filled(history, patient_prior_avg_los_hours=stay)
+    return _filled(add_history(visits), patient_prior_avg_los_hours=stay)
 
 
 def insurer_features(encounters: DataFrame) -> DataFrame:
     """Encounters with their insurer's history. A first claim's earlier rate is the overall rate."""
-    rate = rejection_rate(encounters)
-    return _filled(with_insurer_history(encounters), provider_prior_rejection_rate=rate)
+    rate, add_history = rejection_rate(encounters), plan_insurer_history(encounters)
+    return _filled(add_history(encounters), provider_prior_rejection_rate=rate)
 
 
 def encounter_features(encounters: DataFrame, basis: DataFrame | None = None) -> DataFrame:
@@ -195,14 +225,17 @@ def encounter_features(encounters: DataFrame, basis: DataFrame | None = None) ->
 
     Fill values and thresholds are taken from ``basis``, by default all the encounters.
     """
-    basis = encounters if basis is None else basis
-    thresholds, rate, histories = run_together(
-        encounters.sparkSession,
-        [
-            partial(Thresholds.fit, basis),
-            partial(rejection_rate, basis),
-            lambda: with_insurer_history(with_patient_history(encounters)),
-        ],
+    spark, fitted_on = encounters.sparkSession, encounters if basis is None else basis
+
+    def rate_and_histories() -> tuple[float | None, DataFrame]:
+        rows, rate = fitted_on.agg(F.count("*"), F.avg(flag(is_rejected()))).first()
+        plans = plan_patient_history, plan_insurer_history
+        known = rows if basis is None else None
+        of_patient, of_insurer = run_together(spark, (partial(p, encounters, known) for p in plans))
+        return rate, of_insurer(of_patient(encounters))
+
+    thresholds, (rate, histories) = run_together(
+        spark, [partial(Thresholds.fit, fitted_on), rate_and_histories]
     )
     return _filled(
         histories,
@@ -219,12 +252,14 @@ def encounter_features(encounters: DataFrame, basis: DataFrame | None = None) ->
 def build_model_table(encounters: DataFrame, basis: DataFrame | None = None) -> DataFrame:
     """The 69-column model table, one row per encounter.
 
-    Fill values, thresholds and department figures are taken from ``basis``. By default that is
-    all the encounters; pass only the training period to keep later rows out of them.
+    Fill values, thresholds, department figures and insurer totals are taken from ``basis``. By
+    default that is all the encounters; pass only the train rows to keep later ones out of them.
     """
-    basis = encounters if basis is None else basis
     features = encounter_features(encounters, basis)
-    return with_department_figures(features, department_figures(basis)).select(*MODEL_TABLE_COLUMNS)
+    if basis is not None:
+        features = with_insurer_totals(features, basis)
+    figures = department_figures(encounters if basis is None else basis)
+    return with_department_figures(features, figures).select(*MODEL_TABLE_COLUMNS)
 
 
 def _filled(frame: DataFrame, **fills: float | None) -> DataFrame:

@@ -13,7 +13,7 @@ at most two groups per block have totals to exchange, whatever the size of the d
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -51,16 +51,39 @@ def running_totals(
     whole group. The order is ascending with nulls first and must tell a group's rows apart.
     The frame is scanned several times, so a costly one should be materialized first.
     """
-    blocked = with_blocks(frame, order_by, partition_by)
-    # The broadcast side has at most three rows per block.
-    carried = blocked.join(F.broadcast(_totals_across_blocks(blocked, sums)), _CARRY_KEYS, "left")
+    step = plan_running_totals(frame, order_by=order_by, partition_by=partition_by, sums=sums)
+    return step(frame)
+
+
+def plan_running_totals(
+    stored: DataFrame,
+    *,
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    sums: Mapping[str, Column],
+    row_count: int | None = None,
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`running_totals` as a step for any frame that has the rows of ``stored``.
+
+    Only ``stored`` is scanned for the cuts and block totals, so steps can be chained without
+    computing the earlier ones again. A known ``row_count`` saves one more scan.
+    """
+    cuts = _draw_cuts(stored.select(F.struct(*partition_by, *order_by).alias("_key")), row_count)
+    across = _totals_across_blocks(_cut_up(stored, cuts, order_by, partition_by), sums)
     earlier, every = _frames(Window.partitionBy(*partition_by, "_block").orderBy(*order_by))
     totals = {}
     for name, value in sums.items():
         before_block = _or_zero(F.col(f"_before_{name}"))
         totals[f"prior_{name}"] = before_block + _or_zero(F.sum(value).over(earlier))
         totals[f"total_{name}"] = F.coalesce(f"_overall_{name}", F.sum(value).over(every))
-    return carried.select(*frame.columns, *named(totals))
+
+    def add_totals(frame: DataFrame) -> DataFrame:
+        blocked = _cut_up(frame, cuts, order_by, partition_by)
+        # The broadcast side has at most three rows per block.
+        carried = blocked.join(F.broadcast(across), _CARRY_KEYS, "left")
+        return carried.select(*frame.columns, *named(totals))
+
+    return add_totals
 
 
 def with_rank(
@@ -81,10 +104,22 @@ def tile(rank: Column, total_rows: Column, tiles: int) -> Column:
     return F.ceil(place).cast("int")
 
 
-def _draw_cuts(keys: DataFrame) -> list[str]:
+def with_blocks(frame: DataFrame, order_by: Sequence[str], block_rows: int) -> DataFrame:
+    """Add ``_block``, which rises with the order and cuts it into a bounded number of parts.
+
+    ``block_rows`` is how many of these rows are worth a block of their own.
+    """
+    cuts = _draw_cuts(frame.select(F.struct(*order_by).alias("_key")), None, block_rows)
+    return _cut_up(frame, cuts, order_by, ()).drop("_cut_group")
+
+
+def _draw_cuts(
+    keys: DataFrame, row_count: int | None, block_rows: int = WORTHWHILE_BLOCK_ROWS
+) -> list[str]:
     """Evenly spaced values of ``_key`` in order, as JSON; about ``MAX_BLOCKS`` at most."""
-    rows, tasks = keys.count(), shuffle_partitions(keys.sparkSession)
-    useful = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * tasks, rows // WORTHWHILE_BLOCK_ROWS)
+    rows = keys.count() if row_count is None else row_count
+    tasks = shuffle_partitions(keys.sparkSession)
+    useful = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * tasks, rows // block_rows)
     stride = 1 + rows // (max(MIN_BLOCKS, useful) * DRAWS_PER_CUT)
     drawn = keys.where(F.shiftrightunsigned(F.xxhash64("_key"), 1) < (2**63 - 1) // stride)
     in_order = F.sort_array(F.collect_set("_key"))
@@ -92,8 +127,8 @@ def _draw_cuts(keys: DataFrame) -> list[str]:
     return drawn.agg(F.transform(cuts, lambda cut: F.to_json(cut, _FULL_PRECISION))).first()[0]
 
 
-def with_blocks(
-    frame: DataFrame, order_by: Sequence[str], partition_by: Sequence[str]
+def _cut_up(
+    frame: DataFrame, cuts: list[str], order_by: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
     """Add ``_block``, and ``_cut_group``: the row's group's number if a cut lies in it, or 0."""
     keyed = frame.withColumns({"_key": F.struct(*partition_by, *order_by), "_block": F.lit(0)})

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from wardlens.functions.arithmetic import half_up, money_ratio, money_total, percent, ratio, total
 from wardlens.functions.outcomes import is_high_risk, is_rejected
 from wardlens.functions.outliers import OUTLIER_CATEGORIES, OUTLIER_FIELDS, Fences, outlier_columns
-from wardlens.operators.quantiles import as_float, exact_percentiles
-from wardlens.operators.reshape import as_rows, melt
+from wardlens.operators.features import Thresholds
+from wardlens.operators.quantiles import Percentiles, as_float, exact_percentiles
+from wardlens.operators.reshape import as_list, as_rows, melt, named
 from wardlens.sources.schemas import CLAIM_LABELS, RISK_LABELS
+from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import literal_table
 from wardlens.tasks import CLAIM, RISK
 
@@ -47,8 +49,27 @@ def _constant(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def whole_table_profiles(table: DataFrame) -> dict[str, DataFrame]:
+    """A model table's profiles that sum over all rows, from one scan after the percentiles."""
+    percentiles = exact_percentiles(table, DESCRIBED_FIELDS, list(DESCRIBED_PERCENTILES.values()))
+    lists = {
+        "missing_values": _missing_values(CRITICAL_FIELDS),
+        "numeric_summary": _description(percentiles),
+        "outlier_summary": _outlier_counts(Thresholds.of(percentiles).fences),
+        "suspicious_patterns": _suspicious_patterns(),
+        "overall": F.array(F.struct(*_overall_figures())),
+    }
+    measured = materialize(table.agg(*named(lists), _null_counts(table).alias("nulls")))
+    profiles = {name: measured.select(F.inline(name)) for name in lists}
+    return profiles | {"columns": _column_catalog(table, measured.select("nulls"))}
+
+
 def missing_values(encounters: DataFrame, fields: Sequence[str] = CRITICAL_FIELDS) -> DataFrame:
     """Null, zero and non-null counts of each field."""
+    return encounters.select(F.inline(_missing_values(fields)))
+
+
+def _missing_values(fields: Sequence[str]) -> Column:
     figures = {
         field: {
             "missing_count": F.count_if(F.isnull(field)),
@@ -58,28 +79,32 @@ def missing_values(encounters: DataFrame, fields: Sequence[str] = CRITICAL_FIELD
         }
         for field in fields
     }
-    return encounters.select(as_rows("field_name", figures))
+    return as_list("field_name", figures)
 
 
 def describe(table: DataFrame, fields: Sequence[str] = DESCRIBED_FIELDS) -> DataFrame:
     """Count, mean, sample deviation, range and exact percentiles of each field, to 4 decimals."""
     percentiles = exact_percentiles(table, fields, list(DESCRIBED_PERCENTILES.values()))
+    return table.select(F.inline(_description(percentiles)))
+
+
+def _description(percentiles: Mapping[str, Percentiles]) -> Column:
     figures = {}
-    for field in fields:
-        value, found = F.col(field).cast("double"), percentiles[field]
-        figures[field] = {
-            "value_count": F.count(value),
-            "missing_count": F.count_if(value.isNull()),
+    for field, found in percentiles.items():
+        value = F.col(field).cast("double")
+        statistics = {
             "mean": F.avg(value),
             "std": F.stddev_samp(value),
             "min": F.min(value),
             **{name: _constant(as_float(found[p])) for name, p in DESCRIBED_PERCENTILES.items()},
             "max": F.max(value),
         }
-    statistics = ("mean", "std", "min", *DESCRIBED_PERCENTILES, "max")
-    return table.select(as_rows("field_name", figures)).withColumns(
-        {name: half_up(name, 4) for name in statistics}
-    )
+        figures[field] = {
+            "value_count": F.count(value),
+            "missing_count": F.count_if(value.isNull()),
+            **{name: half_up(statistic, 4) for name, statistic in statistics.items()},
+        }
+    return as_list("field_name", figures)
 
 
 def segment_profiles(encounters: DataFrame) -> DataFrame:
@@ -116,6 +141,10 @@ def segment_profiles(encounters: DataFrame) -> DataFrame:
 
 def outlier_counts(encounters: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Each field's quartiles and fences, and how many encounters fall in each category."""
+    return encounters.withColumns(outlier_columns(fences)).select(F.inline(_outlier_counts(fences)))
+
+
+def _outlier_counts(fences: Mapping[str, Fences]) -> Column:
     figures = {}
     for field, fence in fences.items():
         category, outliers = F.col(f"{field}_outlier_category"), total(f"{field}_outlier_flag")
@@ -128,7 +157,7 @@ def outlier_counts(encounters: DataFrame, fences: Mapping[str, Fences]) -> DataF
             "outlier_count": outliers,
             "outlier_pct": percent(outliers, F.count("*")),
         }
-    return encounters.withColumns(outlier_columns(fences)).select(as_rows("field_name", figures))
+    return as_list("field_name", figures)
 
 
 def first_outliers(table: DataFrame, size: int = 500) -> DataFrame:
@@ -150,6 +179,10 @@ def first_outliers(table: DataFrame, size: int = 500) -> DataFrame:
 
 def suspicious_patterns(table: DataFrame) -> DataFrame:
     """How often each pattern is flagged, in rows with calendar and financial features."""
+    return table.select(F.inline(_suspicious_patterns()))
+
+
+def _suspicious_patterns() -> Column:
     figures = {
         name: {
             "issue_count": total(f"{name}_flag"),
@@ -157,18 +190,21 @@ def suspicious_patterns(table: DataFrame) -> DataFrame:
         }
         for name in SUSPICIOUS_PATTERNS
     }
-    return table.select(as_rows("quality_check", figures))
+    return as_list("quality_check", figures)
 
 
 def overall_profile(table: DataFrame) -> DataFrame:
     """One row of sizes, label counts, gaps and totals, from the same rows as the patterns."""
+    return table.agg(*_overall_figures())
+
 
+def _overall_figures() -> list[Column]:
     def label_counts(prefix: str, column: str, labels: Sequence[str]) -> list[Column]:
         return [F.count_if(F.col(column) == x).alias(f"{prefix}_{x.lower()}") for x in labels]
 
     anomalies = [name for name in SUSPICIOUS_PATTERNS if name != "same_day_billing"]
     billed, approved = money_total("billed_amount"), money_total("approved_amount")
-    return table.agg(
+    return [
         F.count("*").alias("encounter_rows"),
         *label_counts("risk", "risk_score", RISK_LABELS),
         *label_counts("claim", "claim_status", CLAIM_LABELS),
@@ -179,11 +215,19 @@ def overall_profile(table: DataFrame) -> DataFrame:
         billed.alias("total_billed_amount"),
         approved.alias("total_approved_amount"),
         money_ratio(approved, billed, 6).alias("overall_revenue_realization_ratio"),
-    )
+    ]
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Each column's place, type and null count, and whether each model may use it."""
+    return _column_catalog(table, table.agg(_null_counts(table)))
+
+
+def _null_counts(table: DataFrame) -> Column:
+    return F.array(*[F.count("*") - F.count(name) for name in table.columns])
+
+
+def _column_catalog(table: DataFrame, nulls: DataFrame) -> DataFrame:
     catalog = literal_table(
         table.sparkSession,
         (
@@ -201,7 +245,6 @@ def column_profile(table: DataFrame) -> DataFrame:
         "column_name string, column_no int, data_type string, missing_count bigint, "
         "risk_input boolean, claim_input boolean, leaks_risk boolean, leaks_claim boolean",
     )
-    nulls = table.agg(F.array(*[F.count_if(F.isnull(name)) for name in table.columns]))
     return catalog.withColumn("missing_count", F.element_at(nulls.scalar(), F.col("column_no")))
 
 

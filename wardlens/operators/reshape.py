@@ -18,8 +18,13 @@ def as_rows(label: str, entries: Mapping[str, Mapping[str, Column]]) -> Column:
     Given aggregates, it makes a report with a fixed set of rows from a single pass, and every row
     is there even when the input is empty.
     """
+    return F.inline(as_list(label, entries))
+
+
+def as_list(label: str, entries: Mapping[str, Mapping[str, Column]]) -> Column:
+    """The rows of :func:`as_rows` as one array, so that a pass can make several reports."""
     rows = [F.struct(F.lit(name).alias(label), *named(cells)) for name, cells in entries.items()]
-    return F.inline(F.array(*rows))
+    return F.array(*rows)
 
 
 def melt(

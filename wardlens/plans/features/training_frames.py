@@ -7,15 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.arithmetic import ratio
 from wardlens.functions.dates import visit_calendar
-from wardlens.models.frames import label_distribution, labelled_rows, training_frame
-from wardlens.operators.features import encounter_features, patient_features
+from wardlens.models.frames import TRAIN, label_distribution, labelled_rows, rows_of, training_frame
+from wardlens.operators.features import (
+    encounter_features,
+    patient_features,
+    with_department_figures,
+    with_insurer_totals,
+)
 from wardlens.operators.ordering import with_rank
 from wardlens.operators.reshape import as_rows, stack
 from wardlens.operators.splits import early_count
-from wardlens.plans.inputs import stored_encounters, stored_patient_visits
+from wardlens.plans.inputs import stored_claims, stored_encounters, stored_patient_visits
 from wardlens.session import run_together
-from wardlens.tasks import CLAIM, RISK, TASKS, Task
+from wardlens.tasks import CLAIM, RISK, TASKS, UNKNOWN_CATEGORY, Task
 
 _ORDER_COLUMNS = (*RISK.order_by, *CLAIM.order_by)
 
@@ -31,6 +37,33 @@ def claim_training_frame(spark: SparkSession, data_dir: str, task: Task = CLAIM)
     return training_frame(encounter_features(stored_encounters(spark, data_dir)), task)
 
 
+def claim_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim against its insurer's rejection record and its department's means.
+
+    All of those are learnt from train rows, so no test row has a say in any other row.
+    """
+    measures = {"billed": "billed_amount", "stay": "length_of_stay_hours"}
+    described = ["visit_id", "insurance_provider", "department", *measures.values()]
+    stored = stored_claims(spark, data_dir, [*CLAIM.order_by, CLAIM.target, *described])
+    claims = (
+        labelled_rows(stored, CLAIM)
+        .fillna(UNKNOWN_CATEGORY, "insurance_provider")
+        .withColumn("billed_amount", F.col("billed_amount").cast("double"))
+    )
+    train = rows_of(claims, TRAIN)
+    means = train.groupBy("department").agg(*[F.avg(f).alias(name) for name, f in measures.items()])
+    at_risk = F.col("billed_amount") * F.col("provider_rejection_rate")
+    return with_department_figures(with_insurer_totals(claims, train), means).select(
+        "bill_id",
+        "split",
+        "provider_total_claims",
+        "provider_rejected_claims",
+        "provider_rejection_rate",
+        at_risk.alias("expected_rejected_amount"),
+        *[ratio(f, name).alias(f"{name}_to_department_ratio") for name, f in measures.items()],
+    )
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's encounters ranked by time and cut into fit, validation and test rows.
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from wardlens.models.classifier import Classifier
 from wardlens.operators import drift
 from wardlens.operators.reshape import as_rows, stack
-from wardlens.operators.validation import run_checks
+from wardlens.operators.validation import new_categories, run_checks
 from wardlens.plans.features.table import ensure_model_table
 from wardlens.plans.scoring.audit import publish_log_summary
 from wardlens.plans.scoring.service import serving_models, serving_workspace
 from wardlens.session import run_together
 from wardlens.sources import files
 from wardlens.sources.tables import literal_table, read_table, table_path, to_records
-from wardlens.sources.text_files import read_log_lines, write_csv_document
+from wardlens.sources.text_files import read_log_lines, write_csv, write_csv_document
 from wardlens.sources.workspace import Workspace
 from wardlens.tasks import CLAIM, RISK
 
@@ -31,10 +31,10 @@ def monitoring_run(
 ) -> DataFrame:
     """Compare the latest fifth of the model table with the rest, and summarize the log.
 
-    The model table and models are made first if there are none. A missing log is reported as
-    unavailable; :func:`find_log` says where it is looked for.
+    The model table is brought up to date, and models are fitted if there are none. A missing log is
+    reported as unavailable; :func:`find_log` says where it is looked for.
 
-    Writes the four reports and ``summary.json``, and returns their headline figures as one row.
+    Writes the five reports and ``summary.json``, and returns their headline figures as one row.
     """
     classifiers = serving_models(spark, data_dir, output_dir)
     table = ensure_model_table(spark, data_dir, serving_workspace(spark, data_dir, output_dir))
@@ -58,26 +58,22 @@ def monitor(
     """Monitor a model table with the risk and claim classifiers. See :func:`monitoring_run`."""
     spark = table.sparkSession
     tasks = {classifier.task.name: classifier.task for classifier in classifiers}
-    flagged = run_together(
-        spark, (partial(drift.with_reference_flag, table, task) for task in tasks.values())
-    )
-    windowed = dict(zip(tasks, flagged))
-
-    def feature_drift() -> list[dict[str, Any]]:
-        plans = (partial(drift.feature_drift, windowed[name], task) for name, task in tasks.items())
-        return to_records(drift.worst_first(stack(run_together(spark, plans))))
+    windows = drift.reference_windows(table, list(tasks.values()))
+    windowed = {t.name: table.withColumn("is_reference", window) for t, window in windows.items()}
+    claims, folder = windowed[CLAIM.name], workspace.monitoring
+    unseen = new_categories(claims, tasks[CLAIM.name].categorical).sort("field", "category_value")
 
-    checks, features, predictions, periods, audit = run_together(
+    _, checks, features, predictions, periods, audit = run_together(
         spark,
         [
-            lambda: to_records(run_checks(windowed[CLAIM.name], tasks[CLAIM.name])),
-            feature_drift,
+            partial(write_csv, unseen, f"{folder}/unseen_categories.csv"),
+            lambda: to_records(run_checks(claims, tasks[CLAIM.name])),
+            lambda: to_records(drift.feature_drift(table, windows)),
             partial(_prediction_drift, classifiers, windowed),
             lambda: {name: _periods(windowed[name], t.date_column) for name, t in tasks.items()},
             lambda: to_records(publish_log_summary(spark, log, workspace))[0],
         ],
     )
-    folder = workspace.monitoring
     write_csv_document(spark, f"{folder}/validation_report.csv", checks)
     write_csv_document(spark, f"{folder}/feature_drift_report.csv", features)
     write_csv_document(spark, f"{folder}/prediction_drift_report.csv", predictions)

@@ -10,7 +10,7 @@ from wardlens.functions.outliers import OUTLIER_FIELDS, outlier_columns
 from wardlens.operators import profiles
 from wardlens.operators.features import Thresholds, encounter_features, high_bill_threshold
 from wardlens.plans.inputs import read_encounters, read_patient_visits, stored_encounters
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import distilled, materialize
 
 ESTIMATED_FIELDS = (
     "age", "length_of_stay_hours", "billed_amount", "approved_amount", "payment_days",
@@ -24,6 +24,7 @@ def missing_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.missing_values(read_encounters(spark, data_dir))
 
 
+@distilled
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact percentiles of eleven numeric model table columns."""
     features = encounter_features(stored_encounters(spark, data_dir))
@@ -35,12 +36,14 @@ def segment_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.segment_profiles(read_encounters(spark, data_dir))
 
 
+@distilled
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, outlier fences and category counts of billed amount, payment days and stay."""
     rows = stored_encounters(spark, data_dir, OUTLIER_FIELDS)
     return profiles.outlier_counts(rows, Thresholds.fit(rows).fences)
 
 
+@distilled
 def outlier_records_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 500 encounters with an outlying bill, payment delay or stay, to inspect by hand."""
     shown = ["visit_id", "patient_id", "department", "insurance_provider"]
@@ -48,11 +51,13 @@ def outlier_records_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.first_outliers(rows.withColumns(outlier_columns(Thresholds.fit(rows).fences)))
 
 
+@distilled
 def temporal_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many encounters have dates out of order, a same-day bill, or a large unapproved bill."""
     return profiles.suspicious_patterns(_flagged_encounters(spark, data_dir))
 
 
+@distilled
 def encounter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters in one row: size, label counts, missing values, anomalies and revenue."""
     return profiles.overall_profile(_flagged_encounters(spark, data_dir))
