@@ -11,7 +11,7 @@ from tests.awkward_data import awkward_tables, log_entry
 from tests.support import add_rows, assert_same_rows, log_records, records, stated
 from wardlens.catalog import QUERIES
 from wardlens.plans.scoring.service import request_scoring
-from wardlens.streaming import sinks
+from wardlens.streaming import lookups, sinks
 from wardlens.streaming.audit import audit_activity_stream
 
 STREAMED_TABLES = {
@@ -28,6 +28,7 @@ def run_with_mishaps(spark, name: str, table: str, data_dir, output_dir, monkeyp
     rows = tables.pop(table)
     random.Random(5).shuffle(rows)
     add_rows(data_dir, **tables)
+    monkeypatch.setattr(lookups, "RANGE_ROWS", 25)
     write_table = sinks.write_table
 
     def run(part: list[dict]):
@@ -83,3 +84,27 @@ def test_a_file_that_turns_up_years_late_is_still_read(spark, tmp_path):
         os.utime(log_dir / name, (written_at, written_at))
         (day,) = records(audit_activity_stream(spark, "", tmp_path, str(log_dir)))
     assert (day["record_count"], day["duplicate_request_id_count"]) == (2, 1)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_ranged_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "RANGE_ROWS", 500)
+    stored = spark.range(10_000).selectExpr("id * id * 90000000000 - 7 AS visit_id", "id AS place")
+    table = lookups.RangedTable(str(tmp_path / "table"), "visit_id")
+    table.refresh(spark, "first state", lambda: stored)
+    table.refresh(spark, "first state", lambda: pytest.fail("the same state was written again"))
+
+    batch = stored.where("place IN (0, 9998, 9999)").selectExpr("visit_id", "place AS bill_id")
+    assert table.near(batch).count() < 2_000
+    attached = table.attach(batch, spread_by="bill_id")
+    assert sorted(row.place for row in attached.collect()) == [0, 9_998, 9_999]
+
+
+def test_a_batch_reads_only_the_seen_rows_of_its_own_days(spark, tmp_path):
+    rows = spark.range(300).selectExpr("id", "DATE'2025-01-01' + int(id % 30) AS visit_date")
+    seen = sinks.SeenRows(str(tmp_path / "seen"), "visit_date")
+    seen.remember(rows.where("id < 200"), batch_id=0)
+
+    batch = rows.where("id IN (7, 277)")
+    assert len(seen.on_days_of(batch, batch_id=1).inputFiles()) == 1
+    assert [row.id for row in seen.unseen(batch, batch_id=1).collect()] == [277]
+    assert seen.unseen(batch, batch_id=0).count() == 2

@@ -11,7 +11,7 @@ from wardlens.operators.audit import UNKNOWN, parse_log
 from wardlens.sources.scratch import cached
 from wardlens.sources.workspace import Workspace
 from wardlens.streaming.runner import arriving_log_lines, arriving_rows, run_stream
-from wardlens.streaming.sinks import AppendedTable, SummaryTable
+from wardlens.streaming.sinks import SeenRows, SummaryTable
 from wardlens.tasks import BUSINESS_CLASSES
 
 _KEYS = ["log_date", "model_name", "model_version"]
@@ -31,7 +31,7 @@ def audit_activity_stream(
     lines are passed over, and a late record revises its own day.
     """
     folder = f"{Workspace.for_run(spark, output_dir, 'audit-stream').streams}/audit_activity"
-    request_ids = AppendedTable(f"{folder}/request_ids", f"{_KEY_SCHEMA}, request_id string")
+    request_ids = SeenRows(f"{folder}/seen_request_ids", "log_date")
     table = SummaryTable(
         f"{folder}/daily",
         f"{_KEY_SCHEMA}, record_count bigint, business_class_count bigint, "
@@ -44,9 +44,9 @@ def audit_activity_stream(
             return
         with cached(_dated_records(lines)) as records:
             identified = records.select(*_KEYS, "request_id").dropna()
-            unseen = request_ids.unseen(identified, batch_id, "log_date")
-            first_uses = request_ids.append(unseen, batch_id)
-            table.replace(_added(table.read(lines.sparkSession), records, first_uses), batch_id)
+            with cached(request_ids.unseen(identified, batch_id)) as first_uses:
+                request_ids.remember(first_uses, batch_id)
+                table.replace(_added(table.read(lines.sparkSession), records, first_uses), batch_id)
 
     if log_dir:
         run_stream(arriving_log_lines(spark, log_dir), write_batch, folder, every)

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.arithmetic import ratio
+from wardlens.functions.arithmetic import flag, ratio
 from wardlens.functions.outcomes import is_rejected
 from wardlens.operators.constraints import is_valid, raw_record, type_rows
-from wardlens.operators.joins import lookup
+from wardlens.operators.reshape import named
 from wardlens.plans.inputs import read_patient_visits
 from wardlens.sources.schemas import VISITS, schema_of
-from wardlens.sources.scratch import cached, materialize, releases_scratch
-from wardlens.sources.tables import read_table
+from wardlens.sources.scratch import cached
+from wardlens.sources.tables import read_table, tables_fingerprint
 from wardlens.sources.workspace import Workspace
+from wardlens.streaming.lookups import RangedTable
 from wardlens.streaming.runner import arriving_rows, run_stream
-from wardlens.streaming.sinks import AppendedTable, SummaryTable
+from wardlens.streaming.sinks import AppendedTable, SeenRows, SummaryTable
 
 
 def visit_intake_stream(
@@ -34,27 +37,33 @@ def visit_intake_stream(
     quarantine = AppendedTable(
         f"{folder}/quarantine", "visit_id bigint, failed_fields string, raw_record string"
     )
+    seen = SeenRows(f"{folder}/seen", "visit_date")
+    patients = RangedTable(f"{folder}/patients", "patient_id")
 
     def write_batch(raw: DataFrame, batch_id: int) -> None:
-        patients = read_table(raw.sparkSession, data_dir, "patients")
+        as_stored = tables_fingerprint(spark, data_dir, ["patients"])
+        patients.refresh(spark, as_stored, partial(_known_patients, spark, data_dir))
         with cached(type_rows(raw, VISITS)) as typed:
             quarantine.append(typed.where(~is_valid()).select("*", raw_record()), batch_id)
             valid = typed.where(is_valid()).select(VISITS.columns)
-            with cached(accepted.unseen(valid, batch_id, "visit_date")) as visits:
-                accepted.append(_with_patient(visits, patients), batch_id)
+            with cached(seen.unseen(valid, batch_id)) as visits:
+                told_apart = visits.withColumn("row_hash", F.xxhash64(*visits.columns))
+                attached = patients.attach(told_apart, spread_by="row_hash", how="left")
+                accepted.append(attached.fillna(False, "patient_known"), batch_id)
+                seen.remember(visits, batch_id)
 
     run_stream(arriving_rows(spark, data_dir, VISITS.raw_name), write_batch, folder, every)
     return accepted.read(spark)
 
 
-@releases_scratch
 def insurer_history_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each insurer's claim and rejection history by day, as claim requests need it.
 
-    A late bill revises its own day and the running figures of all later ones. The stream's state
-    is one row per insurer and day, and the running figures are a window over just those rows.
+    A late bill revises its own day and the running figures of all later ones. Only one row per
+    insurer and day is kept, and the running figures are a window over just those rows. Each visit's
+    insurer is that of the store when the stream starts.
     """
     folder = f"{Workspace.for_run(spark, output_dir, 'history').streams}/insurer_history"
     table = SummaryTable(
@@ -63,28 +72,34 @@ def insurer_history_stream(
         "prior_claim_count bigint, prior_rejected_count bigint, prior_rejection_rate double",
         keys=["insurance_provider", "billing_date"],
     )
-    insurers = read_patient_visits(spark, data_dir).select("visit_id", "insurance_provider")
-    daily = (
-        arriving_rows(spark, data_dir, "billing")
-        .join(materialize(insurers), "visit_id")
-        .groupBy(table.keys)
-        .agg(F.count("*").alias("day_claims"), F.count_if(is_rejected()).alias("day_rejected"))
+    insurers = RangedTable(f"{folder}/visit_insurers", "visit_id")
+    insurers.refresh(
+        spark,
+        tables_fingerprint(spark, data_dir, ["patients", "visits"]),
+        lambda: read_patient_visits(spark, data_dir).select("visit_id", "insurance_provider"),
     )
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        table.replace(_with_earlier_days(table.upserted(changed)), batch_id)
-
-    run_stream(daily, write_batch, folder, every)
+    counted = {"day_claims": F.lit(1), "day_rejected": flag(is_rejected())}
+
+    def write_batch(bills: DataFrame, batch_id: int) -> None:
+        if table.has_batch(spark, batch_id):
+            return
+        with cached(bills.select("bill_id", "visit_id", "billing_date", *named(counted))) as claims:
+            days = (
+                insurers.attach(claims, spread_by="bill_id")
+                .unionByName(table.read(bills.sparkSession), allowMissingColumns=True)
+                .groupBy(table.keys)
+                .agg(*[F.sum(name).alias(name) for name in counted])
+            )
+            table.replace(_with_earlier_days(days), batch_id)
+
+    run_stream(arriving_rows(spark, data_dir, "billing"), write_batch, folder, every)
     return table.read(spark)
 
 
-def _with_patient(visits: DataFrame, patients: DataFrame) -> DataFrame:
-    known = patients.select(
+def _known_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "patients").select(
         "patient_id", F.lit(True).alias("patient_known"), "city", "insurance_provider"
     )
-    told_apart = visits.withColumn("row_hash", F.xxhash64(*visits.columns))
-    attached = lookup(told_apart, known, "patient_id", spread_by="row_hash", how="left")
-    return attached.fillna(False, "patient_known")
 
 
 def _with_earlier_days(days: DataFrame) -> DataFrame:

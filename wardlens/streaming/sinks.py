@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.operators.sizing import fits_broadcast
 from wardlens.sources import files
-from wardlens.sources.tables import literal_table, write_table
+from wardlens.sources.tables import literal_table, read_folders, write_table
 
 
 @dataclass(frozen=True)
@@ -20,12 +20,8 @@ class AppendedTable:
     path: str
     schema: str
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
-        if not files.exists(spark, self.path):
-            return literal_table(spark, [], self.schema)
-        rows = spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_folders(spark, [self.path], self.schema).drop("batch")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return it as stored."""
@@ -34,15 +30,32 @@ class AppendedTable:
             return spark.read.schema(self.schema).parquet(folder)
         return write_table(rows.select(StructType.fromDDL(self.schema).names), folder)
 
-    def unseen(self, rows: DataFrame, batch_id: int, day: str) -> DataFrame:
-        """One copy of each null-free row that no earlier batch stored. Pass cached rows.
 
-        A copy has the same ``day`` as its original, and the result is sorted by day. Once it is
-        appended, Parquet's statistics let later batches skip the days that they don't touch.
-        """
-        days = rows.agg(F.collect_set(day)).first()[0]
-        history = self.read(rows.sparkSession, before=batch_id).select(rows.columns)
-        seen = history.where(F.col(day).isin(days))
+@dataclass(frozen=True)
+class SeenRows:
+    """The rows that a stream has met, in one folder per value of their ``day`` column.
+
+    A copy has the same day as its original, so a batch lists and reads only the days it touches.
+    A batch that is delivered again is remembered twice, which changes nothing.
+    """
+
+    path: str
+    day: str
+
+    def remember(self, rows: DataFrame, batch_id: int) -> None:
+        marked = rows.withColumns({"batch": F.lit(batch_id).cast("long"), "day": self._day_number})
+        marked.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
+
+    def on_days_of(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches remembered on the days of these rows."""
+        days = rows.agg(F.collect_set(self._day_number)).first()[0]
+        schema = f"{rows.schema.toNullable().toDDL()}, batch bigint"
+        history = read_folders(rows.sparkSession, (f"{self.path}/day={n}" for n in days), schema)
+        return history.where(F.col("batch") < batch_id).drop("batch")
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """One copy of each null-free row that no earlier batch remembered. Pass cached rows."""
+        seen = self.on_days_of(rows, batch_id)
         if fits_broadcast(rows):
             seen = seen.join(F.broadcast(rows), rows.columns, "left_semi")
         # Grouping, unlike an anti join, merges the copies of a row before they are shuffled.
@@ -53,9 +66,12 @@ class AppendedTable:
             .agg(F.every("is_new").alias("is_new"))
             .where("is_new")
             .drop("is_new")
-            .sortWithinPartitions(day)
         )
 
+    @property
+    def _day_number(self) -> Column:
+        return F.unix_date(self.day)
+
 
 @dataclass(frozen=True)
 class SummaryTable:
