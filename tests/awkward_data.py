@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-from tests.support import add_rows, as_text, bill, patient, visit
+from tests.support import add_rows, as_text, bill, patient, release, signoff, visit
 from wardlens.sources.schemas import CLAIM_LABELS, GENDERS, RISK_LABELS, VISIT_TYPES
 
 CITIES = ["Northby", "northby", "S\xf6rn", "So\N{COMBINING DIAERESIS}rn", 'A, "B"', "\U0001f3e5"]
@@ -116,6 +116,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "scoring_requests": _calls(draw, billing),
         "audit_log": _log(draw),
         "past_predictions": _predictions(draw, visits, billing),
+        **_governance(draw),
     }
 
 
@@ -236,3 +237,29 @@ def _predictions(draw: random.Random, visits: list[dict], billing: list[dict]) -
         }
         for number, (task, algorithm, labels) in enumerate(models * 150 + oddities)
     ]
+
+
+def _governance(draw: random.Random) -> dict[str, list[dict]]:
+    subjects = ["data_science", "finance", "Finance", "governance", "new_categories"]
+    return {
+        "model_releases": [
+            release(1, "risk", baseline_recall=1.0),
+            release(2, "risk", baseline_recall=None),
+            release(3, "claim", model_version="claim-v1", selected_at=None),
+            release(4, "claim", model_version="Claim-v1 "),
+        ],
+        "prediction_releases": [
+            {"prediction_id": -number, "release_id": _hot(draw, 1, draw.randrange(6))}
+            for number in range(20, 620)
+        ],
+        "promotion_signoffs": [
+            signoff(
+                number,
+                draw.randrange(5),
+                draw.choice(subjects),
+                approved=draw.choice([True, True, False, None]),
+                signed_at=datetime(2025, 6, draw.randint(1, 2)),
+            )
+            for number in range(80)
+        ],
+    }
