@@ -84,3 +84,25 @@ def test_psi_of_known_distributions(spark):
         "marked": (0.149347, "watch"),
         "disjoint": (27.630993, "drift"),
     }
+
+
+def test_equally_served_segments_go_by_size_and_then_by_name(spark):
+    segments = [("a", 5, 0.2), ("b", 9, 0.2), ("d", 7, 0.9), ("c", 7, 0.9), ("e", 99, None)]
+    fairness = spark.createDataFrame(
+        [("city", *segment) for segment in segments],
+        "segment_column string, segment_value string, row_count bigint, business_recall double",
+    )
+    assert tuple(metrics.recall_gaps(fairness, []).first()) == ("city", "b", 0.2, "c", 0.9, 0.7, 4)
+
+
+def test_two_drifting_runs_in_a_row_call_for_review(spark):
+    runs = {None: (50, 50), 1: (9, 1), 2: (5, 5), 3: (1, 9), 5: (4, 0)}
+    counts = spark.createDataFrame(
+        [("x", run, b, rows) for run, both in runs.items() for b, rows in zip("ab", both) if rows],
+        "feature string, run int, bucket string, rows bigint",
+    )
+    rows = drift.stability_by_run(counts, ["feature"], "run").collect()
+    # 0.4 ln 1.8 - 0.4 ln 0.2, and 0.5 ln 2 - 0.499999 ln 0.000002 where a bucket is empty.
+    assert {row.run: (row.psi, row.retraining_review) for row in rows} == {
+        1: (0.87889, False), 2: (0.0, False), 3: (0.87889, False), 5: (6.907742, True),
+    }

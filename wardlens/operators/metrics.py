@@ -6,7 +6,8 @@ arithmetic on those cells, so scoring is never repeated for another metric.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ DIGITS = 6
 
 # The forest must lead by more than this in macro F1 to outweigh a worse business recall.
 CLOSE_MACRO_F1 = 0.01
+CHOICE_RULE = (
+    "The higher test macro F1 wins, the forest on a tie. But a forest that leads by at most "
+    f"{CLOSE_MACRO_F1} loses to a logistic model that finds more of the business class."
+)
 
 # Labels are handled by their place in the task's list; the last is the business class.
 _LABELS = range(3)
@@ -188,6 +193,21 @@ def choose_algorithm(metrics: DataFrame) -> DataFrame:
     )
 
 
+def explain_choice(choice: Mapping[str, Any]) -> str:
+    """Which part of the rule decided a row of :func:`choose_algorithm`, with the figures."""
+
+    def compared(metric: str) -> str:
+        return f"{choice[f'forest_{metric}']} against {choice[f'logistic_{metric}']}"
+
+    scores = f"The forest's macro F1 is {compared('macro_f1')}"
+    if choice["selected_algorithm"] == FOREST:
+        return f"{scores}, and its business-class recall {compared('business_recall')}, so it wins."
+    if choice["forest_macro_f1"] < choice["logistic_macro_f1"]:
+        return f"{scores}, so the logistic model wins."
+    recalls = compared("business_recall")
+    return f"{scores}, too close to outweigh a business-class recall of {recalls}."
+
+
 def _keys(counts: DataFrame) -> list[str]:
     return [name for name in counts.columns if name not in _CELLS.values()]
 
