@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from wardlens.plans import rebuild
 from wardlens.plans.delivery import checks, load, merge
 from wardlens.plans.features import groups, table, training_frames
+from wardlens.plans.governance import incidents, releases
 from wardlens.plans.modeling import evaluation, holdout, promotion, training
 from wardlens.plans.monitoring import drift, run, validation
 from wardlens.plans.performance import past_models
 from wardlens.plans.profiling import summaries
 from wardlens.plans.reports import export, financial, operational, quality
-from wardlens.plans.scoring import audit, requests, service
+from wardlens.plans.scoring import audit, deliveries, requests, service
 from wardlens.streaming import audit as audit_streams
 from wardlens.streaming import intake as intake_streams
 from wardlens.streaming import scoring as scoring_streams
@@ -69,6 +70,7 @@ _ENTRIES = (
     table.feature_schema_profile,
     training_frames.risk_training_frame,
     training_frames.claim_training_frame,
+    training_frames.claim_interaction_features,
     training_frames.time_split,
     training_frames.class_balance,
     # Profiles
@@ -109,7 +111,9 @@ _ENTRIES = (
     # Scoring and monitoring with saved models
     service.request_scoring,
     service.batch_call_scoring,
+    deliveries.delivery_scoring,
     run.monitoring_run,
+    incidents.incident_review,
     # Streams
     scoring_streams.request_scoring_stream,
     scoring_streams.daily_request_validation_stream,
@@ -125,6 +129,8 @@ _ENTRIES = (
     holdout.claim_review_queue,
     evaluation.model_evaluation_run,
     evaluation.model_card,
+    releases.version_recall_alarm,
+    releases.promotion_gates,
     promotion.retrain_and_promote,
     training.risk_model_training,
     training.claim_model_training,
