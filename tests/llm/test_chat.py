@@ -61,7 +61,8 @@ def test_folding_equals_replaying_one_event_at_a_time(spark):
 
 
 def test_tied_and_unnumbered_events_have_one_order(spark):
-    log = [(1, 3, 0, "delta", None, "c"), (1, 3, 0, "delta", None, "b"), (1, 3, 0, "edit", None, "a")]
+    tied = ("delta", "c"), ("delta", "b"), ("edit", "a")
+    log = [(1, 3, 0, kind, None, text) for kind, text in tied]
     folded = chat.fold_events(events(spark, [*log, (1, None, 0, "message", "user", "draft")]))
     assert tally(folded, "role", "text") == {("user", "abc"): 1}
 
@@ -74,7 +75,8 @@ def test_any_text_survives_the_round_trip_and_forges_no_marker(spark, template):
     def text() -> str:
         return "".join(draw.choices(pieces, k=draw.randint(0, 6)))
 
-    rows = [(n % 40, n, draw.choice(["user", "assistant", None, text()]), text()) for n in range(300)]
+    roles = ["user", "assistant", None]
+    rows = [(n % 40, n, draw.choice([*roles, text()]), text()) for n in range(300)]
     rows += [(None, 0, "assistant", "<|" * 200_000), (None, 1, "assistant", None)]
     rows += [(None, 2, "user", "a"), (None, 2, "user", "b"), *[(None, None, "user", "last")] * 2]
     frame = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")

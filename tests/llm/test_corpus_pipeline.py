@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-import corpus_pipeline
+from corpus_pipeline import STAGES, run
 from tests.llm.corpus import documents, prose, tally, words_of
 from tests.support import records
 
@@ -14,8 +14,8 @@ def run_on(spark, folder, rows):
     docs.write.parquet(f"{folder}/documents.parquet")
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
-    result = corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    *filtered, _ = (spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES)
+    result = run(spark, str(folder), f"{folder}/out")
+    filtered = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in STAGES[:-1]]
     assert all(stage.columns == docs.columns for stage in filtered)
     assert result.columns == [*docs.columns, "shard"]
     return *filtered, result
@@ -30,8 +30,8 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
     copies = [clean[0], (201, clean[1][1], "b"), (202, clean[2][1] + " Indeed.", "c")]
     leaks = [(300, f"{prose(100, 300)} {ITEM}", "a")]
 
-    good, distinct, unleaked, mixed, sharded = run_on(spark, tmp_path, clean + junk + copies + leaks)
-    for stage, kept in ((good, clean + copies + leaks), (distinct, clean + leaks), (unleaked, clean)):
+    *filtered, mixed, sharded = run_on(spark, tmp_path, clean + junk + copies + leaks)
+    for stage, kept in zip(filtered, (clean + copies + leaks, clean + leaks, clean), strict=True):
         assert tally(stage, "doc_id", "text", "source") == Counter(kept)
     taken = tally(mixed, "doc_id", "text", "source")
     assert set(taken) <= set(clean) and max(taken.values()) == 3

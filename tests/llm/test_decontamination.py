@@ -67,7 +67,8 @@ def test_overlaps_equal_every_alignment_even_through_a_full_filter(spark, monkey
 def test_awkward_rows(spark):
     words, unnamed = invented_words(20, 0), " ".join(invented_words(8, 1))
     item = " ".join(words)
-    items = benchmark(spark, [(1, item), (1, item), (2, item), (None, unnamed), (3, None), (4, "of")])
+    odd_items = [(None, unnamed), (3, None), (4, "of")]
+    items = benchmark(spark, [(1, item), (1, item), (2, item), *odd_items])
     leaks = [
         (1, "“" + "”, — ".join(words).upper()),
         *[(2, f"{prose(200_000, 2)} {item}")] * 2,

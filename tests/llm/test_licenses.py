@@ -22,7 +22,8 @@ def test_every_template_is_found_however_it_is_laid_out(spark):
         return textwrap.indent(textwrap.fill(wording.upper(), 40), "    // ")
 
     planted = [(t.license, layout(t.wording)) for t in TEMPLATES for layout in (str, as_comment)]
-    rows = [(n, f"{prose(n, n)}\n{text}\n{prose(n % 70, 0)}") for n, (_, text) in enumerate(planted)]
+    texts = (f"{prose(n, n)}\n{text}\n{prose(n % 70, 0)}" for n, (_, text) in enumerate(planted))
+    rows = list(enumerate(texts))
     notices = by_key(find_notices(documents(spark, rows)), "doc_id")
     assert {n: (row["license"], row["differences"]) for n, row in notices.items()} == {
         n: (name, []) for n, (name, _) in enumerate(planted)

@@ -53,7 +53,8 @@ def test_capped_sources_pass_their_excess_on_until_none_is_above(spark):
 
 def test_awkward_rows_are_taken_as_planned_in_any_layout(spark):
     draw = random.Random(0)
-    rows = [(n, "word " * draw.choice([7, 7, 7, n]), draw.choice(["", "x", None])) for n in range(200)]
+    sources = ["", "x", None]
+    rows = [(n, "word " * draw.choice([7, 7, 7, n]), draw.choice(sources)) for n in range(200)]
     rows += [rows[5], rows[5], (None, "no id", "x"), (300, None, "x"), (301, "", "wordless")]
     rows += [(302, "unlisted source", "null"), (303, "long " * 100_000, "books")]
     docs = documents(spark, rows)
@@ -70,7 +71,8 @@ def test_awkward_rows_are_taken_as_planned_in_any_layout(spark):
     with configured(spark, NO_BROADCASTS):
         mixed = apply_mix(docs.repartition(5), mix)
     assert mixed.columns == docs.columns
-    assert tally(mixed, "doc_id") == Counter((r["doc_id"],) for r in plan for _ in range(r["copies"]))
+    planned = Counter((row["doc_id"],) for row in plan for _ in range(row["copies"]))
+    assert tally(mixed, "doc_id") == planned
 
 
 def test_the_seed_decides_between_documents_of_one_length(spark):

@@ -8,7 +8,8 @@ from tests.support import by_key, records, table_rows
 from wardlens.llm.label_model import fit_label_model
 from wardlens.llm.logistic import SparseRows, fit_weights, sigmoid
 from wardlens.llm.quality import drop_low_quality, score_quality, train_quality_model
-from wardlens.llm.queries import document_quality, read_corpus_table
+from wardlens.llm.queries import document_quality
+from wardlens.llm.rows import read_corpus_table
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,8 @@ def test_verdicts_agree_with_labels_that_training_never_saw(spark, medium_data):
 
 def test_a_bounded_sample_gives_one_model_however_the_rows_are_laid_out(spark, medium_data, model):
     docs = read_corpus_table(spark, medium_data, "documents")
-    first, second = (train_quality_model(docs.repartition(n), max_training_docs=300) for n in (1, 5))
+    layouts = docs.repartition(1), docs.repartition(5)
+    first, second = (train_quality_model(layout, max_training_docs=300) for layout in layouts)
     assert np.array_equal(first.weights, second.weights)
     assert np.count_nonzero(first.weights) < np.count_nonzero(model.weights)
     assert first.label_model.good_share == model.label_model.good_share

@@ -70,5 +70,6 @@ def test_too_many_shards_are_refused(spark, monkeypatch):
 
 
 def test_query_places_every_document(spark, small_data):
-    expected = Counter((r["doc_id"], len(r["text"].encode())) for r in table_rows(small_data, "documents"))
+    given = table_rows(small_data, "documents")
+    expected = Counter((row["doc_id"], len(row["text"].encode())) for row in given)
     assert tally(document_shards(spark, small_data), "doc_id", "n_bytes") == expected

@@ -8,7 +8,15 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from tests.llm.corpus import NO_BROADCASTS, documents, invented_words, prose, replaced, tally, words_of
+from tests.llm.corpus import (
+    NO_BROADCASTS,
+    documents,
+    invented_words,
+    prose,
+    replaced,
+    tally,
+    words_of,
+)
 from tests.support import configured, physical_plan, records
 from wardlens.llm import simhash
 
@@ -27,13 +35,14 @@ def plain_vote(text: str | None) -> int:
     for term, times in terms.items():
         hashed = reduce(lambda seed, word: xxhash.xxh64_intdigest(word, seed), term, 42)
         weight = times * min(sum(map(len, term)), simhash.MAX_TERM_WEIGHT)
-        votes = [vote + (weight if hashed >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
+        for bit in range(64):
+            votes[bit] += weight if hashed >> bit & 1 else -weight
     return signed(sum(2**bit for bit, vote in enumerate(votes) if vote > 0))
 
 
 def test_fingerprints_equal_a_plain_vote(spark):
-    texts = [prose(300, 0), "Two Words", "two\twords", "a b c d e f", prose(70, 1) * 3_000, "", None]
-    rows = [*enumerate(texts), (0, texts[0]), (0, "same id"), (None, "no id")]
+    texts = [prose(300, 0), "Two Words", "two\twords", "a b c d e f", prose(70, 1) * 3_000, ""]
+    rows = [*enumerate(texts), (0, texts[0]), (0, "same id"), (9, None), (None, "no id")]
     fingerprints = simhash.fingerprint_texts(documents(spark, rows))
     expected = {(doc_id, plain_vote(text)) for doc_id, text in rows}
     assert tally(fingerprints, "doc_id", "fingerprint") == Counter(expected)

@@ -49,7 +49,9 @@ def test_ties_and_unsound_rules(spark):
     urls = ["http://a.b.c/xyz", "http://both", "http://z/", "http://zz", None]
     judged = judge_urls(pages(spark, enumerate(urls)), rule_table(spark, rules), default=BLOCK)
     assert set(tally(judged, "page_id", "rule", "verdict")) == {
-        (0, "a.b.c/", ALLOW), (1, "both", BLOCK), (2, None, BLOCK), (3, None, BLOCK), (4, None, BLOCK)
+        (0, "a.b.c/", ALLOW),
+        (1, "both", BLOCK),
+        *((page_id, None, BLOCK) for page_id in (2, 3, 4)),
     }
 
 

@@ -12,7 +12,7 @@ from wardlens.llm import rows
 from wardlens.llm.components import component_roots
 from wardlens.llm.words import split_words
 
-PIECES = st.sampled_from(["a", "A", "b", "É", "é", "\0", "\u00a0", " ", "\n", "\v", "x" * 7, "y" * 31])
+PIECES = st.sampled_from([*"aAbÉé\0\u00a0 \n\v", "x" * 7, "y" * 31])
 
 
 @settings(max_examples=200)
@@ -26,7 +26,8 @@ def test_hashes_are_equal_exactly_for_equal_words(texts):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_facts_attach_alike_with_and_without_a_broadcast(spark, monkeypatch, how):
-    texts = rows.keyed_texts(documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (2, None)]))
+    docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (2, None)])
+    texts = rows.keyed_texts(docs)
     facts = texts.where("text = 'a'").select("key", F.lit(7).alias("fact")).distinct()
     expected = texts.join(facts, "key", how)
     for limit in (2, 1):
@@ -39,4 +40,5 @@ def test_long_paths_and_wide_stars_find_their_smallest_node(spark):
     path = random.Random(3).sample(range(300), 300)
     edges = [*zip(path, path[1:]), *((2000, leaf) for leaf in range(1000, 1500)), (-5, -5)]
     roots = dict(component_roots(spark.createDataFrame(edges, "a long, b long")).collect())
-    assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1500), 2000], 1000)
+    star = [*range(1001, 1500), 2000]
+    assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys(star, 1000)

@@ -52,8 +52,8 @@ def _stretch_segments(text: bytes, offset: int, window: int) -> Segments:
     changes = np.flatnonzero(lowest[1:] != lowest[:-1]) + 1
     bounds = np.concatenate([[0], changes, [len(lowest)]])
     anchors = (lowest[bounds[:-1]] & np.uint64(2**32 - 1)).view(np.int64)
-    starts, ends = bounds[:-1], bounds[1:] + (window - 1)
-    return Segments(hashes[anchors].view(np.int64), starts + offset, anchors + offset, ends + offset)
+    starts, ends = offset + bounds[:-1], offset + bounds[1:] + (window - 1)
+    return Segments(hashes[anchors].view(np.int64), starts, offset + anchors, ends)
 
 
 def _substring_hashes(text: bytes, length: int) -> np.ndarray:

@@ -77,8 +77,8 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     Each message is folded apart, so a very long conversation is spread over many tasks.
     """
-    kind = F.col("kind")
-    event = F.struct("seq", (kind == DELTA).alias("appends"), kind, text_or_empty().alias("text"), "role")
+    kind, text = F.col("kind"), text_or_empty().alias("text")
+    event = F.struct("seq", (kind == DELTA).alias("appends"), kind, text, "role")
     logs = (
         events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
         .groupBy("conv_id", "turn")
@@ -92,7 +92,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     return (
         logs.withColumn("in_force", in_force)
         .where(F.col("in_force")[0]["kind"] != DELETE)
-        .select("conv_id", "turn", role.alias("role"), F.array_join("in_force.text", "").alias("text"))
+        .withColumns({"role": role, "text": F.array_join("in_force.text", "")})
+        .select("conv_id", "turn", "role", "text")
     )
 
 
@@ -148,7 +149,9 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
     return F.transform(F.transform(turns, lambda turn: F.split(turn, middle, 2)), restored)
 
 
-def masked_texts(formatted: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+def masked_texts(
+    formatted: Column, spans: Column, template: ChatTemplate = ChatTemplate()
+) -> Column:
     """The unescaped text under each span of a loss mask."""
 
     def under_spans(encoded: Column) -> Column:

@@ -34,13 +34,8 @@ def _are_stars(pointers: DataFrame) -> bool:
 
 def _shorten(pointers: DataFrame) -> DataFrame:
     parents = materialize(pointers.groupBy("node").agg(F.min("target").alias("parent")))
-    hooks = (
-        lookup(pointers, parents, "node", spread_by="target")
-        .select(F.col("target").alias("node"), F.col("parent").alias("target"))
-    )
+    hooks = lookup(pointers, parents, "node", spread_by="target").select("target", "parent")
     grandparents = parents.toDF("parent", "grandparent")
-    jumps = (
-        lookup(parents, grandparents, "parent", spread_by="node", how="left")
-        .select("node", F.coalesce("grandparent", "parent").alias("target"))
-    )
-    return jumps.unionByName(hooks)
+    lineages = lookup(parents, grandparents, "parent", spread_by="node", how="left")
+    jumps = lineages.select("node", F.coalesce("grandparent", "parent"))
+    return jumps.union(hooks).toDF("node", "target")

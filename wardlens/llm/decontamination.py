@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.rows import attach, keyed_rows, row_key, settle, text_or_empty
+from wardlens.llm.rows import attach, keyed_rows, keyed_texts, row_key, settle, text_or_empty
 from wardlens.llm.words import Words, chunks, split_words
 from wardlens.operators.joins import lookup
 from wardlens.operators.sizing import spread
@@ -146,9 +146,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
 
 def _windows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """The windows around seed hits that meet the rule, each as often as it has hits."""
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    item_seeds = materialize(_seeds(benchmark.select("item_id", text).distinct(), rule, None))
-    texts = spread(docs.select(row_key().alias("key"), "doc_id", text))
+    items = benchmark.select("item_id", F.make_valid_utf8(text_or_empty()).alias("text"))
+    item_seeds = materialize(_seeds(items.distinct(), rule, None))
+    texts = spread(keyed_texts(docs, decodable=True))
     doc_seeds = materialize(_seeds(texts, rule, _broadcast_filter(item_seeds)))
     item_seeds = item_seeds.toDF("item_id", "seed", "item_at", "item_words", "item_context")
     hits = lookup(doc_seeds, item_seeds, "seed", spread_by="key")

@@ -58,8 +58,8 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     A null or wordless text has no shingles and no links. A repeated row is a copy like any other.
     A row without ``doc_id`` is linked as usual but never names a component. No rows give none.
     """
-    build = partial(_link, docs, shingle_words, threshold)
-    return settle(docs.sparkSession, build).select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = settle(docs.sparkSession, partial(_link, docs, shingle_words, threshold))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -191,8 +191,9 @@ def _order_by_rarity(
 
     sets = sets.where("may_link")
     leaders = attach(texts, sets.select("leader.key", "set_id")).dropDuplicates(["key"])
-    shingled = leaders.select("set_id", "text").mapInArrow(shingle, "set_id long, shingles array<long>")
-    postings = materialize(shingled).select("set_id", F.explode("shingles").alias("shingle"))
+    schema = "set_id long, shingles array<long>"
+    shingled = materialize(leaders.select("set_id", "text").mapInArrow(shingle, schema))
+    postings = shingled.select("set_id", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
     shared = materialize(holders.where(F.col("holders") > 1))
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))

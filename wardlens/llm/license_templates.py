@@ -44,13 +44,15 @@ prior written permission."""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
-_GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name} as
-published by the Free Software Foundation, either version {version} of the License"""
+_GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name}
+as published by the Free Software Foundation, either version {version} of the License"""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 # The conditions of the Creative Commons licenses, by their abbreviations.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike",
+}
 
 
 def _wordings(license: str, category: str, *wordings: str) -> list[Template]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.license_templates import CATEGORIES, TEMPLATES, Template
-from wardlens.llm.rows import attach, row_key, settle, text_or_empty
+from wardlens.llm.rows import attach, keyed_texts, row_key, settle
 from wardlens.operators.joins import lookup
 from wardlens.operators.sizing import spread
 from wardlens.session import shuffle_partitions
@@ -104,8 +104,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 def _notices(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    texts = spread(docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), text))
+    texts = spread(keyed_texts(docs, decodable=True))
     blocks = materialize(
         texts.mapInArrow(
             partial(_candidate_blocks, *_cue_reach(templates)),
@@ -128,7 +127,7 @@ def _notices(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
 
 
 def _cue_reach(templates: Sequence[Template]) -> tuple[int, int]:
-    """How far a notice can reach beyond its outer cues, and how far apart two of its cues can be."""
+    """How far a notice can reach beyond its outer cues, and how far apart its cues can be."""
     margin = gap = 0
     for template in templates:
         cues = [cue.span() for cue in re.finditer(CUES, template.wording, re.IGNORECASE)]
@@ -167,7 +166,8 @@ def _match_blocks(
     matcher = NoticeMatcher(templates)
     for batch in batches:
         findings = [matcher.find(block) for block in batch["block"].to_pylist()]
-        yield batch.drop_columns("block").append_column("findings", pa.array(findings, _FINDINGS_TYPE))
+        found = pa.array(findings, _FINDINGS_TYPE)
+        yield pa.record_batch({"digest": batch["digest"], "findings": found})
 
 
 class _Alignment(NamedTuple):
@@ -214,7 +214,8 @@ class NoticeMatcher:
                 found, template, saved = winner
                 first, end = start + found.first, start + found.end
                 place = spans[first][0], spans[end - 1][1]
-                findings.append((*place, template.license, template.category, saved, found.differences))
+                named = template.license, template.category
+                findings.append((*place, *named, saved, found.differences))
                 pending += [(start, first), (end, stop)]
         return sorted(findings)
 

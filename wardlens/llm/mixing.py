@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.knapsack import fit_budget
-from wardlens.llm.rows import attach, keyed_rows, row_key, settle, text_or_empty
-from wardlens.llm.words import WORD_PATTERN
+from wardlens.llm.rows import WORD_PATTERN, attach, keyed_rows, row_key, settle, text_or_empty
 from wardlens.operators.joins import lookup
 from wardlens.operators.ordering import with_rank
 from wardlens.operators.sizing import spread
@@ -81,7 +80,7 @@ def _plan(docs: DataFrame, mix: Mix, tokens: Column | None) -> DataFrame:
     sized = materialize(
         spread(docs).select(
             row_key("source").alias("key"),
-            "doc_id",
+            F.col("doc_id").cast("long"),
             F.col("source").cast("string"),
             F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         )

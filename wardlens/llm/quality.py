@@ -1,9 +1,9 @@
 """A quality classifier that is trained without hand-made labels.
 
 Heuristic labellers (:mod:`wardlens.llm.labellers`) vote on every document, and a label model
-(:mod:`wardlens.llm.label_model`) turns the votes into a probability of being good. Those soft labels
-train a logistic scorer on hashed word features, which also judges the texts that the labellers
-abstain or disagree on. Only counts of vote patterns and a bounded sample leave the executors.
+(:mod:`wardlens.llm.label_model`) turns the votes into a probability of being good. Those soft
+labels train a logistic scorer on hashed word features, which also judges the texts that the
+labellers abstain or disagree on. Only counts of votes and a bounded sample leave the executors.
 """
 
 from __future__ import annotations
@@ -120,8 +120,8 @@ def _features(traits: WordTraits) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence of a hashed feature: the text that it is in, and the feature's number.
 
     A word's features are the word itself, each of its traits, and all its traits together. The
-    single traits carry over to kinds of junk that training never saw. A feature's value in a text is
-    the smoothed share of the words that have it.
+    single traits carry over to kinds of junk that training never saw. A feature's value in a text
+    is the smoothed share of the words that have it.
     """
     flags, of_word = traits.flags(), traits.words.owners
     together = sum(flag.astype(np.uint16) << bit for bit, flag in enumerate(flags))

@@ -15,11 +15,10 @@ from wardlens.llm.licenses import scan_licenses
 from wardlens.llm.mixing import Mix, plan_mix
 from wardlens.llm.quality import score_quality
 from wardlens.llm.repeats import remove_repeats
-from wardlens.llm.rows import text_or_empty
+from wardlens.llm.rows import read_corpus_table, text_or_empty
 from wardlens.llm.sharding import write_shards
 from wardlens.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 from wardlens.sources.scratch import scratch_table_path
-from wardlens.sources.tables import require_tables, table_path
 
 STANDARD_MIX = Mix(weights=(5, 2, 1), budget_share=1.0, max_repeats=3)
 
@@ -31,11 +30,6 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    require_tables(spark, data_dir, [name])
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and whether to keep it, by a model learnt from weak labels."""
     return score_quality(read_corpus_table(spark, data_dir, "documents"))

@@ -242,8 +242,9 @@ def _sort_groups(
 ) -> Iterator[pa.RecordBatch]:
     for slab in _slabs(batches):
         _, keys, starts, leads, contents = zip(*slab)
+        anchors = [start + lead for start, lead in zip(starts, leads)]
         found = [
-            (keys[index], starts[index] + leads[index] - before, starts[index] + leads[index] + after)
+            (keys[index], anchors[index] - before, anchors[index] + after)
             for index, before, after in _reaches(contents, leads, window, anchor)
         ]
         if found:

@@ -1,4 +1,4 @@
-"""Referring to documents by a short key, so that texts stay out of shuffles."""
+"""Reading documents, and referring to them by a short key so that texts stay out of shuffles."""
 
 from __future__ import annotations
 
@@ -9,13 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.sources.scratch import distill
+from wardlens.sources.tables import require_tables, table_path
 
-# At eight bytes a key, plus the hash table around them, this is under 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+
+# Spark's hash table of this many eight-byte keys takes about 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    require_tables(spark, data_dir, [name])
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
@@ -34,10 +42,10 @@ def row_key(*more: str) -> Column:
     return F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), content.cast("string"))))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``key``, ``doc_id`` and ``text`` as bytes."""
-    doc_id = F.col("doc_id").cast("long")
-    return docs.select(row_key().alias("key"), doc_id, text_bytes().alias("text"))
+def keyed_texts(docs: DataFrame, decodable: bool = False) -> DataFrame:
+    """``key``, ``doc_id`` and ``text``: as bytes, or as a string with any broken UTF-8 replaced."""
+    text = F.make_valid_utf8(text_or_empty()) if decodable else text_bytes()
+    return docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), text.alias("text"))
 
 
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:

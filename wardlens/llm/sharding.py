@@ -85,7 +85,8 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int
         oversized, depth = [1], 0
         while oversized:
             _check_size(len(settled) + len(oversized))
-            bits = min(max(1, (_CELLS_PER_SCAN // len(oversized)).bit_length() - 1), HASH_BITS - depth)
+            affordable_bits = (_CELLS_PER_SCAN // len(oversized)).bit_length() - 1
+            bits = min(max(1, affordable_bits), HASH_BITS - depth)
             cells = _measure(sizes, oversized, depth, bits)
             oversized, depth = _split(oversized, cells, bits, max_bytes, settled), depth + bits
 
@@ -106,7 +107,7 @@ def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
     earlier ``shard`` is replaced.
     """
     spark, buckets = docs.sparkSession, directory.buckets
-    rows = docs.drop("shard").select(F.struct("*").alias("row"), _hash(directory.seed).alias("hash"))
+    rows = docs.drop("shard").select(F.struct("*"), _hash(directory.seed)).toDF("row", "hash")
     entries = spark.createDataFrame(
         pa.table({
             "code": pa.array([bucket.code for bucket in buckets], pa.int64()),
@@ -181,7 +182,7 @@ def _measure(sizes: DataFrame, codes: list[int], depth: int, bits: int) -> dict[
 def _split(
     codes: list[int], cells: dict[int, Load], bits: int, max_bytes: int, settled: dict[int, Load]
 ) -> list[int]:
-    """Split buckets bit by bit, as far as the cells tell. Returns those that are still too large."""
+    """Split buckets bit by bit, as far as the cells tell. Returns those still too large."""
     levels = [cells]
     for _ in range(bits):
         halves = defaultdict(list)

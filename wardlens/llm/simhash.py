@@ -1,9 +1,9 @@
 """SimHash fingerprints, and finding all that lie within a Hamming radius of each other.
 
 Each term's hash votes, with the term's weight, for a 1 or a 0 in every bit, and the fingerprint has
-the bits that win (Charikar, 2002). The search follows Manku, Jain and Das Sarma (2007): fingerprints
-that differ in r bits agree on all but r of their blocks. So there is a table for every choice of the
-agreeing blocks, and only the fingerprints in one bucket of one table are compared.
+the bits that win (Charikar, 2002). The search follows Manku, Jain and Das Sarma (2007):
+fingerprints that differ in r bits agree on all but r of their blocks. So there is a table for every
+choice of agreeing blocks, and only the fingerprints in one bucket of one table are compared.
 
 Everything here is a DataFrame expression.
 """
@@ -18,8 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.rows import text_or_empty
-from wardlens.llm.words import WORD_PATTERN
+from wardlens.llm.rows import WORD_PATTERN, text_or_empty
 from wardlens.operators.joins import lookup
 from wardlens.sources.scratch import materialize
 
@@ -49,12 +48,13 @@ def fingerprint_texts(
     text has the fingerprint 0. Repeated rows give one row, ids may be null, and no rows give none.
     """
     text, labels = text_or_empty(), [f"id_{place}" for place in range(len(ids))]
-    texts = docs.select(*ids, F.xxhash64(text), F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0))
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
     last_start = F.greatest(F.size("words") - term_words, F.lit(0))
     term = [F.get("words", F.col("start") + offset) for offset in range(term_words)]
     term_bytes = reduce(add, (F.coalesce(F.octet_length(word), F.lit(0)) for word in term))
     terms = (
-        texts.toDF(*labels, "content", "words")
+        docs.select(*ids, F.xxhash64(text), words)
+        .toDF(*labels, "content", "words")
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .withColumn("hash", F.xxhash64(*term))
         .withColumn("weight", F.least(term_bytes, F.lit(MAX_TERM_WEIGHT)).cast("long"))

@@ -50,7 +50,7 @@ def url_path(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """One row per row of ``page_id`` and ``url``: the id, ``host``, ``path``, ``rule``, ``verdict``.
+    """For each row of ``page_id`` and ``url``: the id, ``host``, ``path``, ``rule``, ``verdict``.
 
     ``rules`` has the columns of :class:`Rule` and may be of any size. Of the rules that fit a URL,
     the longest wins; on a tie the one with the longer host, and then a block. ``rule`` is its host
@@ -90,9 +90,9 @@ def _hash_prefix(digest: str) -> Column:
 
 def _index_rules(rules: DataFrame) -> DataFrame:
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
-    is_sound = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK)
+    is_sound = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
     return (
-        rules.where(is_sound)
+        rules.where(is_sound & F.col("verdict").isin(ALLOW, BLOCK))
         .select(
             F.concat(host, path).alias("rule"),
             "verdict",
@@ -124,8 +124,8 @@ def _winning_rules(parsed: DataFrame, rules: DataFrame) -> DataFrame:
         parsed.withColumn("parts", F.split("host", r"\."))
         .withColumn("suffix", F.explode(suffixes))
         .withColumn("length", F.explode(lengths))
-        .select("page_id", "key", _digest(F.concat("suffix", F.left("path", "length"))).alias("digest"))
-        .withColumn("prefix", _hash_prefix("digest"))
+        .withColumn("digest", _digest(F.concat("suffix", F.left("path", "length"))))
+        .select("page_id", "key", "digest", _hash_prefix("digest").alias("prefix"))
     )
     precedence = F.struct(F.length("rule"), "labels", F.col("verdict") == BLOCK, "rule", "verdict")
     return (

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = b" \t\n\v\f\r"
 
 # Texts are handled about this many bytes at a time, which keeps the working arrays in cache.
