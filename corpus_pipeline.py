@@ -13,7 +13,8 @@ from wardlens.llm.decontamination import drop_contaminated
 from wardlens.llm.jaccard import drop_near_duplicates
 from wardlens.llm.mixing import apply_mix
 from wardlens.llm.quality import drop_low_quality
-from wardlens.llm.queries import STANDARD_MIX, read_corpus_table
+from wardlens.llm.queries import STANDARD_MIX
+from wardlens.llm.rows import read_corpus_table
 from wardlens.llm.sharding import assign_shards, build_directory
 from wardlens.sources.scratch import scratch_scope, scratch_table_path
 
