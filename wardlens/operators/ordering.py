@@ -132,7 +132,6 @@ def _cut_up(
 ) -> DataFrame:
     """Add ``_block``, and ``_cut_group``: the row's group's number if a cut lies in it, or 0."""
     keyed = frame.withColumns({"_key": F.struct(*partition_by, *order_by), "_block": F.lit(0)})
-    cuts = _draw_cuts(keyed.select("_key"))
     key, block = F.col("_key"), F.col("_block")
     key_type = keyed.schema["_key"].dataType
 
