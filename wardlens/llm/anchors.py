@@ -33,13 +33,10 @@ def anchor_length(window: int) -> int:
     return max(8, 2 ** ((window // 3).bit_length() - 1))
 
 
-def find_segments(text: bytes, window: int) -> Segments:
-    """The segments of a text of at least ``window`` bytes."""
-    stretches = [
-        _stretch_segments(text[start : start + _STRETCH + window - 1], start, window)
-        for start in range(0, len(text) - window + 1, _STRETCH)
-    ]
-    return Segments(*map(np.concatenate, zip(*stretches)))
+def find_segments(text: bytes, window: int) -> Iterator[Segments]:
+    """The segments of a text, for one stretch of its windows after another."""
+    for start in range(0, len(text) - window + 1, _STRETCH):
+        yield _stretch_segments(text[start : start + _STRETCH + window - 1], start, window)
 
 
 def _stretch_segments(text: bytes, offset: int, window: int) -> Segments:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -188,6 +188,8 @@ class NoticeMatcher:
         self._alone = _compressor(None)
         self._primed = [_compressor(words) for words in self._words]
         self._stride = _SLACK * max(map(len, self._words), default=1)
+        # A notice that is repeated many times in a row poses the same question each time.
+        self._confirm = lru_cache(maxsize=256)(self._confirm)
 
     def rank(self, words: Sequence[str]) -> list[tuple[int, int]]:
         """The bytes that each helpful template saves, and its number; the most first."""
@@ -233,8 +235,8 @@ class NoticeMatcher:
         return found, self._templates[number], saved
 
 
-def _normal_words(text: str) -> list[str]:
-    return [word.lower().replace("licence", "license") for word in _WORD.findall(text)]
+def _normal_words(text: str) -> tuple[str, ...]:
+    return tuple(word.lower().replace("licence", "license") for word in _WORD.findall(text))
 
 
 def _joined(words: Sequence[str]) -> bytes:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -98,14 +98,15 @@ def _find_spans(texts: DataFrame, window: int) -> DataFrame:
 
 def _sample_texts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        digests, lengths, spans, segments = [], [], [], []
+        digests, lengths, spans, segments, offsets = [], [], [], [], [0]
         for text in (text.as_py() for text in batch["text"]):
-            distinct, repeated = _collapse_in_text(text, find_segments(text, window))
+            stretches = map(partial(_collapse_in_text, text), find_segments(text, window))
+            distinct, repeated = zip(*stretches)
             digests.append(xxhash.xxh3_128_digest(text))
             lengths.append(len(text))
-            spans.append(repeated)
-            segments.append(distinct)
-        offsets = np.cumsum([0, *(len(each.hashes) for each in segments)], dtype=np.int32)
+            spans.append(merge_spans(chain(*repeated)))
+            segments += distinct
+            offsets.append(offsets[-1] + sum(len(each.hashes) for each in distinct))
         kinds = _SEGMENT_TYPES.values()
         fields = [np.concatenate(parts).astype(kind) for parts, kind in zip(zip(*segments), kinds)]
         flat = pa.StructArray.from_arrays(fields, names=list(_SEGMENT_TYPES))
@@ -119,7 +120,7 @@ def _sample_texts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _collapse_in_text(text: bytes, segments: Segments) -> tuple[Segments, list[Span]]:
-    """A text's distinct segments, and the spans of those that it has more than once.
+    """The distinct ones of some segments of a text, and the spans of those that repeat.
 
     A periodic run has a segment for every period. This keeps them out of the shuffle.
     """
