@@ -32,8 +32,11 @@ def test_expectation_maximisation_recovers_the_accuracies():
 
 def test_soft_labels_give_back_the_weights_that_made_them():
     dense, weights = np.random.default_rng(0).random((300, 3)), np.array([2.0, -3.0, 0.5])
-    rows = SparseRows(np.full(300, 3), np.tile(np.arange(3), 300), dense.ravel(), width=3)
-    fitted = fit_weights(rows, sigmoid(dense @ weights + 1), offset=1, penalty=1e-9)
+    blocks = [
+        SparseRows(sigmoid(part @ weights + 1), np.full(100, 3), np.arange(300) % 3, part.ravel())
+        for part in np.split(dense, 3)
+    ]
+    fitted = fit_weights(blocks, width=3, offset=1, penalty=1e-9)
     assert fitted == pytest.approx(weights, abs=1e-3)
 
 

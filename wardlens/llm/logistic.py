@@ -6,8 +6,9 @@ leaves the penalised problem too ill-conditioned to converge, so the fit is done
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -21,31 +22,44 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix of ``width`` columns whose row ``i`` has the next ``lengths[i]`` entries, one at least."""
+    """Rows with their labels. Row ``i`` has the next ``lengths[i]`` entries, one at least."""
 
+    labels: np.ndarray
     lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
-    width: int
 
     def times(self, by_column: np.ndarray) -> np.ndarray:
         row_starts = np.cumsum(self.lengths) - self.lengths
-        return np.add.reduceat(self.values * by_column[self.columns], row_starts)
+        return np.add.reduceat(self.values * by_column.take(self.columns), row_starts)
 
-    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * np.repeat(by_row, self.lengths), self.width)
+    def transposed_times(self, by_row: np.ndarray, width: int) -> np.ndarray:
+        return np.bincount(self.columns, self.values * np.repeat(by_row, self.lengths), width)
 
 
-def fit_weights(rows: SparseRows, labels: np.ndarray, offset: float, penalty: float) -> np.ndarray:
-    """Minimise the mean cross-entropy plus ``penalty / 2`` times the squared weights, by Newton."""
-    weights, count = np.zeros(rows.width), max(len(labels), 1)
+def fit_weights(
+    blocks: Sequence[SparseRows], width: int, offset: float, penalty: float
+) -> np.ndarray:
+    """Minimise the mean cross-entropy plus ``penalty / 2`` times the squared weights, by Newton.
+
+    The rows come in blocks, so that no working array is as large as the sample.
+    """
+    weights, count = np.zeros(width), max(1, sum(len(block.labels) for block in blocks))
+
+    def curvature(chances: list[np.ndarray], direction: np.ndarray) -> np.ndarray:
+        bends = ((b, p * (1 - p) * b.times(direction)) for b, p in zip(blocks, chances))
+        return mean_by_column(bends) + penalty * direction
+
+    def mean_by_column(by_row: Iterable[tuple[SparseRows, np.ndarray]]) -> np.ndarray:
+        return sum(block.transposed_times(values, width) for block, values in by_row) / count
+
     for _ in range(_NEWTON_STEPS):
-        chances = sigmoid(rows.times(weights) + offset)
-        gradient = rows.transposed_times((chances - labels) / count) + penalty * weights
+        chances = [sigmoid(block.times(weights) + offset) for block in blocks]
+        errors = ((block, p - block.labels) for block, p in zip(blocks, chances))
+        gradient = mean_by_column(errors) + penalty * weights
         if np.linalg.norm(gradient) < _GRADIENT_TOLERANCE:
             break
-        slopes = chances * (1 - chances) / count
-        weights -= _solve(lambda v: rows.transposed_times(slopes * rows.times(v)) + penalty * v, gradient)
+        weights -= _solve(partial(curvature, chances), gradient)
     return weights
 
 

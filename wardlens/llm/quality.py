@@ -24,6 +24,7 @@ from wardlens.llm.logistic import SparseRows, fit_weights, sigmoid
 from wardlens.llm.rows import text_bytes
 from wardlens.llm.words import chunks, scramble
 from wardlens.operators.sizing import spread
+from wardlens.sources.scratch import materialize, scratch_scope
 
 FEATURE_BITS = 16
 MAX_TRAINING_DOCS = 20_000
@@ -33,6 +34,7 @@ _SMOOTHING_WORDS = 20
 
 _PENALTY = 1e-5
 _DRAWS = 2**40
+_SAMPLE_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,8 @@ def train_quality_model(
             "draw long, posterior double, features array<int>, shares array<float>",
         )
     )
-    return QualityModel(label_model, _fit_scorer(examples.toArrow().sort_by("draw"), label_model))
+    with scratch_scope(docs.sparkSession):
+        return QualityModel(label_model, _fit_scorer(materialize(examples), label_model))
 
 
 def score_quality(
@@ -167,12 +170,18 @@ def _examples(
             done += len(counts)
 
 
-def _fit_scorer(examples: pa.Table, label_model: LabelModel) -> np.ndarray:
-    rows = SparseRows(
-        lengths=pc.list_value_length(examples["features"]).to_numpy(),
-        columns=pc.list_flatten(examples["features"]).to_numpy().astype(np.intp),
-        values=pc.list_flatten(examples["shares"]).to_numpy(),
-        width=2**FEATURE_BITS,
-    )
-    labels = examples["posterior"].to_numpy()
-    return fit_weights(rows, labels, label_model.prior_log_odds, _PENALTY).astype(np.float32)
+def _fit_scorer(examples: DataFrame, label_model: LabelModel) -> np.ndarray:
+    """Fetch the stored sample in blocks whose rows and order don't depend on its layout."""
+
+    def fetch(number: int) -> SparseRows:
+        block = examples.where(F.col("draw") % _SAMPLE_BLOCKS == number).toArrow().sort_by("draw")
+        return SparseRows(
+            labels=block["posterior"].to_numpy(),
+            lengths=pc.list_value_length(block["features"]).to_numpy(),
+            columns=pc.list_flatten(block["features"]).to_numpy(),
+            values=pc.list_flatten(block["shares"]).to_numpy(),
+        )
+
+    blocks = [fetch(number) for number in range(_SAMPLE_BLOCKS)]
+    weights = fit_weights(blocks, 2**FEATURE_BITS, label_model.prior_log_odds, _PENALTY)
+    return weights.astype(np.float32)
