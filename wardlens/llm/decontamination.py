@@ -103,7 +103,7 @@ def flag_contaminated(
 
     rows = docs.select(row_key().alias("key"), "doc_id")
     item_ids = F.coalesce("item_ids", F.array())
-    return attach(rows, settle(docs.sparkSession, summaries), "left").select(
+    return rows.join(settle(docs.sparkSession, summaries), "key", "left").select(
         "doc_id",
         F.col("longest").isNotNull().alias("contaminated"),
         F.size(item_ids).alias("n_items"),

@@ -70,13 +70,16 @@ def drop_near_duplicates(
     All columns are kept. Rows without words are linked with nothing, so they all stay.
     """
 
-    def linked_rows() -> DataFrame:
+    def surplus_keys() -> DataFrame:
         linked = _link(docs, shingle_words, threshold).where(F.col("n_links") > 0)
-        return linked.select("key", "leads").distinct()
-
-    linked, rows = settle(docs.sparkSession, linked_rows), keyed_rows(docs)
-    leaders = attach(rows, linked.where("leads").select("key")).dropDuplicates(["key"])
-    return attach(rows, linked, "left_anti").unionByName(leaders).select("row.*")
+        return linked.groupBy("key", "leads").count().where("count > 1 OR NOT leads")
+
+    surplus, rows = settle(docs.sparkSession, surplus_keys), keyed_rows(docs)
+    kept = attach(rows, surplus, "left_anti")
+    repeated_leaders = surplus.where("leads").select("key")
+    if not repeated_leaders.isEmpty():
+        kept = kept.unionByName(attach(rows, repeated_leaders).dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.license_templates import CATEGORIES, TEMPLATES, Template
-from wardlens.llm.rows import attach, keyed_texts, row_key, settle
+from wardlens.llm.rows import keyed_texts, row_key, settle
 from wardlens.operators.joins import lookup
 from wardlens.operators.sizing import spread
 from wardlens.session import shuffle_partitions
@@ -93,7 +93,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         )
 
     rows = docs.select(row_key().alias("key"), "doc_id")
-    return attach(rows, settle(docs.sparkSession, summaries), "left").select(
+    return rows.join(settle(docs.sparkSession, summaries), "key", "left").select(
         "doc_id",
         "strictest.license",
         "strictest.category",

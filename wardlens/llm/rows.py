@@ -13,7 +13,7 @@ from wardlens.sources.tables import require_tables, table_path
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# Spark's hash table of this many eight-byte keys takes about 100 MB.
+# Spark's hash table of this many keys takes about 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,13 +61,12 @@ def attach(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
     """
     if facts.count() > MAX_BROADCAST_KEYS:
         return rows.join(facts, "key", how)
-    concerned = F.broadcast(facts.select(F.xxhash64("key").alias("concerned")))
-    is_concerned = F.xxhash64("key") == F.col("concerned")
-    joined = rows.join(concerned, is_concerned, "left_semi").join(facts, "key", how)
-    if how == "inner":
-        return joined
-    others = rows.join(concerned, is_concerned, "left_anti")
-    return joined.unionByName(others, allowMissingColumns=True)
+    keys = F.broadcast(facts.select("key"))
+    others = rows.join(keys, "key", "left_anti")
+    if how == "left_anti":
+        return others
+    joined = rows.join(keys, "key", "left_semi").join(facts, "key")
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
