@@ -16,7 +16,11 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Spark's hash table of this many keys takes about 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times outside the heap, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,15 +79,18 @@ def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     The stored table outlives any executor. Tables materialized on the way go at the end, and each
     shuffle's files as soon as the table that it feeds is written.
     """
-    with _freeing_shuffles(spark):
+    with _frugal_session(spark):
         return distill(spark, build)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _frugal_session(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    changed = [name for name, value in _FRUGAL_SETTINGS.items() if before[name] != value]
     try:
+        for name in changed:
+            spark.conf.set(name, _FRUGAL_SETTINGS[name])
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in changed:
+            spark.conf.set(name, before[name])
