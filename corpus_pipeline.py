@@ -7,6 +7,8 @@ column may be null, texts may be of any length, and no rows in give no rows out.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.llm.decontamination import drop_contaminated
@@ -16,6 +18,7 @@ from wardlens.llm.quality import drop_low_quality
 from wardlens.llm.queries import STANDARD_MIX
 from wardlens.llm.rows import read_corpus_table
 from wardlens.llm.sharding import assign_shards, build_directory
+from wardlens.session import build_session
 from wardlens.sources.scratch import scratch_scope, scratch_table_path
 
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to training shards.")
+    parser.add_argument("data_dir", help="the folder with the documents and benchmark tables")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    sharded = run(build_session("corpus pipeline"), options.data_dir, options.output_dir)
+    print(f"{sharded.count()} rows in {options.output_dir}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()
