@@ -42,6 +42,9 @@ ROWS_TO_FILL_A_CORE = 50_000
 MAX_FOREST_ROWS = 1_000_000
 FOREST_TASK_MEGABYTES = 64
 
+# With its 32 bins, Spark ML ranks the values of a category that has at least this many.
+ORDERED_ARITY = 6
+
 # Weights are multiples of this, so their sums are exact in whatever order tasks finish.
 WEIGHT_STEP = 2**-24
 _DRAWS = 2**40
@@ -169,7 +172,7 @@ class Forest:
             **_COLUMNS,
         )
         with data.at_most(self.max_rows) as bounded:
-            return data.classifier(FOREST, estimator.fit(bounded.rows))
+            return data.classifier(FOREST, estimator.fit(_with_ordered_indicators(bounded)))
 
 
 Recipe = Logistic | Forest
@@ -236,6 +239,20 @@ def _encode(labelled: DataFrame, task: Task, encoder: Encoder, sizes: Sequence[i
     )
 
 
+def _with_ordered_indicators(data: TrainingSet) -> DataFrame:
+    """The rows with every indicator declared as a category that has some unused values.
+
+    As a number, an indicator would take its split from a sample, which misses rare ones. As a
+    category of two values it is always split, but by slow code that tries subsets. Unused values
+    make Spark rank them instead, and 0 against 1 is still the only split there is.
+    """
+    arity = min(ORDERED_ARITY, data.row_count)
+    places = range(len(data.encoder.scalings), len(data.encoder.names))
+    nominal = [{"idx": place, "num_vals": arity} for place in places if arity > 1]
+    declared = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(data.encoder.names)}}
+    return data.rows.withMetadata(FEATURES, declared)
+
+
 def _rotated_back(model: LogisticRegressionModel, axes: np.ndarray) -> LogisticRegressionModel:
     """The same model in terms of the encoded inputs. Only its JVM class takes coefficients."""
     weights = model.coefficientMatrix.toArray() @ axes.T

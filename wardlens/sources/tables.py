@@ -32,15 +32,15 @@ def require_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
 
 def is_complete(spark: SparkSession, data_dir: str) -> bool:
     """False while a job rewrites the folder's tables, and after one that stopped halfway."""
-    return files.read_json(spark, f"{data_dir}/state.json").get("complete", True)
+    return files.read_json(spark, f"{data_dir}/_state.json").get("complete", True)
 
 
 @contextmanager
 def rewriting(spark: SparkSession, data_dir: str) -> Iterator[None]:
     """Keep readers off a data folder until the block has replaced all of its tables."""
-    files.write_json(spark, f"{data_dir}/state.json", {"complete": False})
+    files.write_json(spark, f"{data_dir}/_state.json", {"complete": False})
     yield
-    files.write_json(spark, f"{data_dir}/state.json", {"complete": True})
+    files.write_json(spark, f"{data_dir}/_state.json", {"complete": True})
 
 
 def tables_fingerprint(
