@@ -19,6 +19,7 @@ def test_a_bucket_is_split_only_if_it_was_too_large(spark, monkeypatch):
     directory = sharding.build_directory(docs, max_bytes=400)
     buckets = directory.buckets
     assert sum(bucket.rows for bucket in buckets) == len(ROWS)
+    assert sum(0.5 ** len(bucket.prefix) for bucket in buckets) == 1
     assert len({len(bucket.prefix) for bucket in buckets}) > 3
     for bucket in buckets:
         under_parent = [b.n_bytes for b in buckets if b.prefix.startswith(bucket.prefix[:-1])]
@@ -53,8 +54,9 @@ def test_awkward_rows_come_back_from_one_file_per_shard(spark, tmp_path):
     for row in records(written):
         sizes[row["shard"]].append(len((row["text"] or "").encode()))
     assert all(sum(of_shard) <= 3_000 or of_shard == [500_000] for of_shard in sizes.values())
-    listed = sum(bucket["shards"] for bucket in document(path / "_directory.json")["buckets"])
-    assert sorted(sizes) == list(range(listed)) and len(list(path.rglob("*.parquet"))) == listed
+    buckets = document(path / "_directory.json")["buckets"]
+    listed = [b["first_shard"] + n for b in buckets if b["rows"] for n in range(b["shards"])]
+    assert sorted(sizes) == listed and len(list(path.rglob("*.parquet"))) == len(listed)
     with pytest.raises(AnalysisException, match="already exists"):
         sharding.write_shards(docs, str(path))
 

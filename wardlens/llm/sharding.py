@@ -37,10 +37,10 @@ _CELLS_PER_SCAN = 2**12
 class Load(NamedTuple):
     """What a bucket holds."""
 
-    rows: int
-    n_bytes: int
-    lowest_hash: int
-    highest_hash: int
+    rows: int = 0
+    n_bytes: int = 0
+    lowest_hash: int = 0
+    highest_hash: int = 0
 
 
 class Bucket(NamedTuple):
@@ -59,7 +59,7 @@ class Bucket(NamedTuple):
 
 @dataclass(frozen=True)
 class Directory:
-    """The buckets that have rows, in the order of their prefixes."""
+    """The buckets in the order of their prefixes. Every hash begins with exactly one of those."""
 
     buckets: tuple[Bucket, ...]
     max_bytes: int
@@ -75,7 +75,7 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int
 
     Repeated rows have one hash, which no bit can split. If they exceed the limit together, their
     bucket gets a chain of shards. A text that exceeds it alone is kept whole in a shard of its own.
-    A null text has no bytes, ``doc_id`` may be null, and no rows give no buckets.
+    A null text has no bytes, ``doc_id`` may be null, and no rows give one empty bucket.
     """
     if max_bytes < 1:
         raise ValueError("a shard must hold at least one byte")
@@ -93,15 +93,15 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, seed: int
     buckets, next_shard = [], 0
     for code in sorted(settled, key=_prefix):
         rows, n_bytes, _, _ = settled[code]
-        rows_per_shard = max(1, max_bytes * rows // n_bytes) if n_bytes > max_bytes else rows
-        buckets.append(Bucket(code, rows, n_bytes, next_shard, -(-rows // rows_per_shard)))
-        next_shard += buckets[-1].shards
+        shards = 1 if n_bytes <= max_bytes else -(-rows // max(1, max_bytes * rows // n_bytes))
+        buckets.append(Bucket(code, rows, n_bytes, next_shard, shards))
+        next_shard += shards
     _check_size(next_shard)
     return Directory(tuple(buckets), max_bytes, seed)
 
 
 def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
-    """The rows that a directory was built from, with their ``shard``, in one partition per shard.
+    """The rows with the ``shard`` that the directory gives them, in one partition per shard.
 
     Inside a shard, rows come in the order of their hashes. All columns are kept, except that an
     earlier ``shard`` is replaced.
@@ -117,14 +117,14 @@ def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
     )
 
     # Of a hash's prefixes at the depths in use, exactly one is a bucket.
-    depths = sorted({len(bucket.prefix) for bucket in buckets}) or [0]
+    depths = sorted({len(bucket.prefix) for bucket in buckets})
     prefixes = F.explode(F.array([_code(depth) for depth in depths]))
     placed = rows.withColumn("code", prefixes).join(F.broadcast(entries), "code")
     if directory.shards > len(buckets):
         is_chained = F.col("shards") > 1
         placed = placed.where(~is_chained).unionByName(_deal_to_chains(placed.where(is_chained)))
     return (
-        placed.repartitionById(max(1, directory.shards), "shard")
+        placed.repartitionById(directory.shards, "shard")
         .sortWithinPartitions("shard", "hash")
         .select("row.*", "shard")
     )
@@ -135,7 +135,7 @@ def write_shards(
 ) -> DataFrame:
     """Write one Parquet file per shard under ``path``, which must be new, and read them back.
 
-    ``_directory.json`` is written last, so it also marks the output as complete.
+    An empty shard has no file. ``_directory.json`` is written last, and marks the output complete.
     """
     spark, directory = docs.sparkSession, build_directory(docs, max_bytes, seed)
     sharded = assign_shards(docs, directory)
@@ -192,8 +192,8 @@ def _split(
 
     for loads in reversed(levels):
         oversized = []
-        for code in filter(loads.__contains__, codes):
-            load = loads[code]
+        for code in codes:
+            load = loads.get(code, Load())
             if load.n_bytes <= max_bytes or load.lowest_hash == load.highest_hash:
                 settled[code] = load
             else:
