@@ -35,7 +35,7 @@ def test_a_hand_worked_log(spark):
     formatted = chat.format_chats(events(spark, log[::-1]))
     text = r"<|turn|>user<|text|>Héllo<\/s><|end|><|turn|>assistant<|text|>Hi \\o<|end|>"
     assert records(formatted) == [
-        {"conv_id": 1, "formatted": text, "loss_spans": [{"start": 63, "end": 69}]}
+        {"conv_id": 1, "part": 0, "formatted": text, "loss_spans": [{"start": 63, "end": 69}]}
     ]
     assert "Python" not in physical_plan(formatted).replace("applySchemaToPythonRDD", "")
 
@@ -76,7 +76,7 @@ def test_any_text_survives_the_round_trip_and_forges_no_marker(spark, template):
         return "".join(draw.choices(pieces, k=draw.randint(0, 6)))
 
     roles = ["user", "assistant", None]
-    rows = [(n % 40, n, draw.choice([*roles, text()]), text()) for n in range(300)]
+    rows = [(n % 40, 7 * n, draw.choice([*roles, text()]), text()) for n in range(300)]
     rows += [(None, 0, "assistant", "<|" * 200_000), (None, 1, "assistant", None)]
     rows += [(None, 2, "user", "a"), (None, 2, "user", "b"), *[(None, None, "user", "last")] * 2]
     frame = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")
@@ -86,10 +86,13 @@ def test_any_text_survives_the_round_trip_and_forges_no_marker(spark, template):
         "masked": chat.masked_texts(formatted, F.col("loss_spans"), template),
     })
 
-    conversations = by_key(rendered, "conv_id")
-    assert len(conversations) == 41
-    for conv_id, row in conversations.items():
-        given = [{"role": r or "", "text": t or ""} for c, _, r, t in rows if c == conv_id]
+    parts, expected = by_key(rendered, "conv_id", "part"), defaultdict(list)
+    for conv_id, turn, role, said in rows:
+        part = None if turn is None else turn // chat.PART_TURNS
+        expected[conv_id, part].append({"role": role or "", "text": said or ""})
+    assert parts.keys() == expected.keys()
+    for key, given in expected.items():
+        row = parts[key]
         assert row["turns"] == given
         assert row["masked"] == [turn["text"] for turn in given if turn["role"] == "assistant"]
         assert [row["formatted"].count(marker) for marker in template.markers] == [len(given)] * 3

@@ -25,6 +25,9 @@ from wardlens.llm.rows import text_or_empty
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 
+# A conversation is rendered this many turns at a time, so that no row or task has to hold it all.
+PART_TURNS = 1_000
+
 _ESCAPE = "\\"
 
 
@@ -98,34 +101,39 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per ``conv_id``, with its ``formatted`` text and its ``loss_spans``.
+    """One row per ``conv_id`` and ``part``, with its ``formatted`` text and its ``loss_spans``.
+
+    Part 0 has turns 0 to 999, which is the whole of most conversations. The parts of a longer one
+    make its whole text when joined in order. The spans are the half-open UTF-8 byte offsets of the
+    trained roles' texts in their part, without markers.
 
-    The spans are the half-open UTF-8 byte offsets of the trained roles' texts, without markers.
-    Turns come in the order of ``turn``, null last, and on a tie by role and text; a repeated row is
-    another turn. A null role or text is empty. Texts may be of any length, as long as a whole
-    conversation fits one string. No rows give none.
+    Turns come in the order of ``turn``, and on a tie by role and text; a repeated row is another
+    turn. Messages without a turn make up part null, which comes last. A null role or text is empty,
+    texts may be of any length, and no rows give none.
     """
     role, text = text_or_empty("role"), text_or_empty()
     start, middle, end = map(F.lit, template.markers)
     turns = messages.select(
         "conv_id",
+        F.floor(F.col("turn") / PART_TURNS).alias("part"),
         "turn",
         F.concat(start, template.escape(role), middle).alias("header"),
         template.escape(text).alias("body"),
         role.isin(*template.trained_roles).alias("is_trained"),
     )
     piece = F.concat("header", "body", end)
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "header", "body")
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "header", "body")
     so_far = F.sum(F.octet_length(piece)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     body_end = F.col("so_far") - F.octet_length(end)
     span = F.struct((body_end - F.octet_length("body")).alias("start"), body_end.alias("end"))
     turn = F.struct("so_far", piece.alias("piece"), F.when(F.col("is_trained"), span).alias("span"))
     return (
         turns.withColumn("so_far", so_far)
-        .groupBy("conv_id")
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
             "conv_id",
+            "part",
             F.array_join("turns.piece", "").alias("formatted"),
             F.array_compact("turns.span").alias("loss_spans"),
         )
