@@ -17,7 +17,7 @@ from wardlens.functions.dates import billing_calendar, visit_calendar
 from wardlens.functions.outcomes import financial_columns, is_high_risk, is_rejected
 from wardlens.functions.outliers import OUTLIER_FIELDS, Fences, outlier_columns
 from wardlens.operators.joins import lookup
-from wardlens.operators.ordering import plan_running_totals
+from wardlens.operators.ordering import draw_cuts, plan_running_totals
 from wardlens.operators.quantiles import Percentiles, as_float, exact_percentiles
 from wardlens.session import run_together
 from wardlens.sources.scratch import materialize
@@ -29,6 +29,10 @@ THRESHOLD_PERCENTILES = (25, 50, 75, HIGH_BILL_PERCENTILE)
 # The order of an insurer's history. The last three only decide between unbilled encounters.
 CLAIM_ORDER = ("billing_date", "bill_id", "patient_id", "visit_date", "visit_id")
 
+# Each history's group, and then the order inside it.
+_PATIENT_KEY = ("patient_id", "visit_date", "visit_id")
+_INSURER_KEY = ("insurance_provider", "_unbilled", *CLAIM_ORDER)
+
 # The model table's columns, by kind and in their published order.
 IDENTIFIERS = ("visit_id", "patient_id", "bill_id", "doctor_id")
 RECORDED_VALUES = (
@@ -121,17 +125,17 @@ def rejection_rate(encounters: DataFrame) -> float | None:
     return encounters.agg(F.avg(flag(is_rejected()))).first()[0]
 
 
-def plan_patient_history(visits: DataFrame, row_count: int | None = None) -> Step:
+def plan_patient_history(visits: DataFrame, cuts: list[str] | None = None) -> Step:
     """A step that adds each patient's visit count and mean stay: overall, and over earlier visits.
 
     A first visit has no earlier stay to average; it is flagged, and its mean is null.
     """
     add_totals = plan_running_totals(
         visits,
-        partition_by=["patient_id"],
-        order_by=["visit_date", "visit_id"],
+        partition_by=_PATIENT_KEY[:1],
+        order_by=_PATIENT_KEY[1:],
         sums={"visits": F.lit(1), "hours": F.col("length_of_stay_hours")},
-        row_count=row_count,
+        cuts=cuts,
     )
     return lambda rows: add_totals(rows).select(
         *rows.columns,
@@ -143,21 +147,20 @@ def plan_patient_history(visits: DataFrame, row_count: int | None = None) -> Ste
     )
 
 
-def plan_insurer_history(encounters: DataFrame, row_count: int | None = None) -> Step:
+def plan_insurer_history(encounters: DataFrame, cuts: list[str] | None = None) -> Step:
     """A step that adds each insurer's claim count and rejection rate: overall, and earlier-only.
 
     Claims are in billing order. Unbilled encounters follow them and count as not rejected. An
     insurer's first row is flagged, and its rate is null.
     """
-    unbilled = F.col("bill_id").isNull()
     add_totals = plan_running_totals(
-        encounters.withColumn("_unbilled", unbilled),
-        partition_by=["insurance_provider"],
-        order_by=["_unbilled", *CLAIM_ORDER],
+        _with_unbilled(encounters),
+        partition_by=_INSURER_KEY[:1],
+        order_by=_INSURER_KEY[1:],
         sums={"claims": F.lit(1), "rejected": flag(is_rejected())},
-        row_count=row_count,
+        cuts=cuts,
     )
-    return lambda rows: add_totals(rows.withColumn("_unbilled", unbilled)).select(
+    return lambda rows: add_totals(_with_unbilled(rows)).select(
         *rows.columns,
         F.col("total_claims").alias("provider_total_claims"),
         F.col("total_rejected").alias("provider_rejected_claims"),
@@ -229,10 +232,10 @@ def encounter_features(encounters: DataFrame, basis: DataFrame | None = None) ->
 
     def rate_and_histories() -> tuple[float | None, DataFrame]:
         rows, rate = fitted_on.agg(F.count("*"), F.avg(flag(is_rejected()))).first()
-        plans = plan_patient_history, plan_insurer_history
-        known = rows if basis is None else None
-        of_patient, of_insurer = run_together(spark, (partial(p, encounters, known) for p in plans))
-        return rate, of_insurer(of_patient(encounters))
+        rows = rows if basis is None else encounters.count()
+        cuts = draw_cuts(_with_unbilled(encounters), [_PATIENT_KEY, _INSURER_KEY], rows)
+        with_patients = plan_patient_history(encounters, cuts[0])(encounters)
+        return rate, plan_insurer_history(encounters, cuts[1])(with_patients)
 
     thresholds, (rate, histories) = run_together(
         spark, [partial(Thresholds.fit, fitted_on), rate_and_histories]
@@ -262,5 +265,9 @@ def build_model_table(encounters: DataFrame, basis: DataFrame | None = None) ->
     return with_department_figures(features, figures).select(*MODEL_TABLE_COLUMNS)
 
 
+def _with_unbilled(encounters: DataFrame) -> DataFrame:
+    return encounters.withColumn("_unbilled", F.isnull("bill_id"))
+
+
 def _filled(frame: DataFrame, **fills: float | None) -> DataFrame:
     return frame.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})

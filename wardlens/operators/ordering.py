@@ -61,14 +61,15 @@ def plan_running_totals(
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     sums: Mapping[str, Column],
-    row_count: int | None = None,
+    cuts: list[str] | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """:func:`running_totals` as a step for any frame that has the rows of ``stored``.
 
     Only ``stored`` is scanned for the cuts and block totals, so steps can be chained without
-    computing the earlier ones again. A known ``row_count`` saves one more scan.
+    computing the earlier ones again. ``cuts`` are those of :func:`draw_cuts`, if known already.
     """
-    cuts = _draw_cuts(stored.select(F.struct(*partition_by, *order_by).alias("_key")), row_count)
+    if cuts is None:
+        (cuts,) = draw_cuts(stored, [[*partition_by, *order_by]], stored.count())
     across = _totals_across_blocks(_cut_up(stored, cuts, order_by, partition_by), sums)
     earlier, every = _frames(Window.partitionBy(*partition_by, "_block").orderBy(*order_by))
     totals = {}
@@ -109,22 +110,28 @@ def with_blocks(frame: DataFrame, order_by: Sequence[str], block_rows: int) -> D
 
     ``block_rows`` is how many of these rows are worth a block of their own.
     """
-    cuts = _draw_cuts(frame.select(F.struct(*order_by).alias("_key")), None, block_rows)
+    (cuts,) = draw_cuts(frame, [order_by], frame.count(), block_rows)
     return _cut_up(frame, cuts, order_by, ()).drop("_cut_group")
 
 
-def _draw_cuts(
-    keys: DataFrame, row_count: int | None, block_rows: int = WORTHWHILE_BLOCK_ROWS
-) -> list[str]:
-    """Evenly spaced values of ``_key`` in order, as JSON; about ``MAX_BLOCKS`` at most."""
-    rows = keys.count() if row_count is None else row_count
-    tasks = shuffle_partitions(keys.sparkSession)
+def draw_cuts(
+    frame: DataFrame,
+    sort_keys: Sequence[Sequence[str]],
+    rows: int,
+    block_rows: int = WORTHWHILE_BLOCK_ROWS,
+) -> list[list[str]]:
+    """Evenly spaced values of each sort key as JSON, about ``MAX_BLOCKS`` at most, in one scan."""
+    tasks = shuffle_partitions(frame.sparkSession)
     useful = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * tasks, rows // block_rows)
     stride = 1 + rows // (max(MIN_BLOCKS, useful) * DRAWS_PER_CUT)
-    drawn = keys.where(F.shiftrightunsigned(F.xxhash64("_key"), 1) < (2**63 - 1) // stride)
-    in_order = F.sort_array(F.collect_set("_key"))
-    cuts = F.filter(in_order, lambda _, place: (place + 1) % DRAWS_PER_CUT == 0)
-    return drawn.agg(F.transform(cuts, lambda cut: F.to_json(cut, _FULL_PRECISION))).first()[0]
+
+    def cuts_of(key: Column) -> Column:
+        is_drawn = F.shiftrightunsigned(F.xxhash64(key), 1) < (2**63 - 1) // stride
+        in_order = F.sort_array(F.collect_set(F.when(is_drawn, key)))
+        cuts = F.filter(in_order, lambda _, place: (place + 1) % DRAWS_PER_CUT == 0)
+        return F.transform(cuts, lambda cut: F.to_json(cut, _FULL_PRECISION))
+
+    return list(frame.agg(*[cuts_of(F.struct(*columns)) for columns in sort_keys]).first())
 
 
 def _cut_up(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from wardlens.functions.outliers import OUTLIER_CATEGORIES, OUTLIER_FIELDS, Fenc
 from wardlens.operators.features import Thresholds
 from wardlens.operators.quantiles import Percentiles, as_float, exact_percentiles
 from wardlens.operators.reshape import as_list, as_rows, melt, named
+from wardlens.session import run_together
 from wardlens.sources.schemas import CLAIM_LABELS, RISK_LABELS
 from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import literal_table
+from wardlens.sources.tables import literal, literal_table
 from wardlens.tasks import CLAIM, RISK
 
 # The fields that reporting depends on most.
@@ -45,23 +47,35 @@ PERCENTILE_ACCURACY = 5_000
 SKETCH_BITS = 14
 
 
-def _constant(value: float | None) -> Column:
-    return F.lit(value).cast("double")
-
-
 def whole_table_profiles(table: DataFrame) -> dict[str, DataFrame]:
-    """A model table's profiles that sum over all rows, from one scan after the percentiles."""
-    percentiles = exact_percentiles(table, DESCRIBED_FIELDS, list(DESCRIBED_PERCENTILES.values()))
+    """A model table's profiles that sum over all rows: one scan, beside one percentile search."""
     lists = {
         "missing_values": _missing_values(CRITICAL_FIELDS),
-        "numeric_summary": _description(percentiles),
-        "outlier_summary": _outlier_counts(Thresholds.of(percentiles).fences),
+        "numeric_summary": _moments(DESCRIBED_FIELDS),
+        "outlier_summary": _outlier_counts(OUTLIER_FIELDS),
         "suspicious_patterns": _suspicious_patterns(),
         "overall": F.array(F.struct(*_overall_figures())),
     }
-    measured = materialize(table.agg(*named(lists), _null_counts(table).alias("nulls")))
-    profiles = {name: measured.select(F.inline(name)) for name in lists}
-    return profiles | {"columns": _column_catalog(table, measured.select("nulls"))}
+    sums = table.agg(*named(lists), _null_counts(table).alias("nulls"))
+    steps = partial(materialize, sums), partial(_described_percentiles, table, DESCRIBED_FIELDS)
+    measured, percentiles = run_together(table.sparkSession, steps)
+    found = {name: measured.select(F.inline(name)) for name in lists}
+    fences = Thresholds.of(percentiles).fences
+    return found | {
+        "numeric_summary": _with_percentiles(found["numeric_summary"], percentiles),
+        "outlier_summary": _with_fences(found["outlier_summary"], fences),
+        "columns": _column_catalog(table, measured.select("nulls")),
+    }
+
+
+def _with_constants(
+    report: DataFrame, after: str, by_field: Mapping[str, Mapping[str, float | None]], digits: int
+) -> DataFrame:
+    """Insert known figures of each ``field_name``, rounded, after one of a report's columns."""
+    known = literal(by_field, "map<string, map<string, double>>")[F.col("field_name")]
+    figures = [half_up(known[name], digits).alias(name) for name in next(iter(by_field.values()))]
+    place = report.columns.index(after) + 1
+    return report.select(*report.columns[:place], *figures, *report.columns[place:])
 
 
 def missing_values(encounters: DataFrame, fields: Sequence[str] = CRITICAL_FIELDS) -> DataFrame:
@@ -84,29 +98,35 @@ def _missing_values(fields: Sequence[str]) -> Column:
 
 def describe(table: DataFrame, fields: Sequence[str] = DESCRIBED_FIELDS) -> DataFrame:
     """Count, mean, sample deviation, range and exact percentiles of each field, to 4 decimals."""
-    percentiles = exact_percentiles(table, fields, list(DESCRIBED_PERCENTILES.values()))
-    return table.select(F.inline(_description(percentiles)))
+    moments = table.select(F.inline(_moments(fields)))
+    return _with_percentiles(moments, _described_percentiles(table, fields))
+
+
+def _described_percentiles(table: DataFrame, fields: Sequence[str]) -> dict[str, Percentiles]:
+    return exact_percentiles(table, fields, list(DESCRIBED_PERCENTILES.values()))
 
 
-def _description(percentiles: Mapping[str, Percentiles]) -> Column:
+def _moments(fields: Sequence[str]) -> Column:
+    statistics = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
     figures = {}
-    for field, found in percentiles.items():
+    for field in fields:
         value = F.col(field).cast("double")
-        statistics = {
-            "mean": F.avg(value),
-            "std": F.stddev_samp(value),
-            "min": F.min(value),
-            **{name: _constant(as_float(found[p])) for name, p in DESCRIBED_PERCENTILES.items()},
-            "max": F.max(value),
-        }
         figures[field] = {
-            "value_count": F.count(value),
-            "missing_count": F.count_if(value.isNull()),
-            **{name: half_up(statistic, 4) for name, statistic in statistics.items()},
+            "value_count": F.count(field),
+            "missing_count": F.count("*") - F.count(field),
+            **{name: half_up(statistic(value), 4) for name, statistic in statistics.items()},
         }
     return as_list("field_name", figures)
 
 
+def _with_percentiles(moments: DataFrame, percentiles: Mapping[str, Percentiles]) -> DataFrame:
+    by_field = {
+        field: {name: as_float(found[p]) for name, p in DESCRIBED_PERCENTILES.items()}
+        for field, found in percentiles.items()
+    }
+    return _with_constants(moments, "min", by_field, 4)
+
+
 def segment_profiles(encounters: DataFrame) -> DataFrame:
     """Volume, risk, rejections, delay and revenue of every segment, largest first."""
     measured = [
@@ -141,15 +161,19 @@ def segment_profiles(encounters: DataFrame) -> DataFrame:
 
 def outlier_counts(encounters: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Each field's quartiles and fences, and how many encounters fall in each category."""
-    return encounters.withColumns(outlier_columns(fences)).select(F.inline(_outlier_counts(fences)))
+    classified = encounters.withColumns(outlier_columns(fences))
+    return _with_fences(classified.select(F.inline(_outlier_counts(list(fences)))), fences)
+
+
+def _with_fences(counts: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
+    return _with_constants(counts, "field_name", {f: asdict(fences[f]) for f in fences}, 6)
 
 
-def _outlier_counts(fences: Mapping[str, Fences]) -> Column:
+def _outlier_counts(fields: Sequence[str]) -> Column:
     figures = {}
-    for field, fence in fences.items():
+    for field in fields:
         category, outliers = F.col(f"{field}_outlier_category"), total(f"{field}_outlier_flag")
         figures[field] = {
-            **{name: half_up(_constant(bound), 6) for name, bound in asdict(fence).items()},
             **{
                 f"{name}_count": F.count_if(category == name)
                 for name in ("normal", "missing", *OUTLIER_CATEGORIES)

@@ -7,12 +7,14 @@ table itself is neither sorted nor shuffled, and the comparison reaches the Parq
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType
+from pyspark.sql.types import DateType, DecimalType
 
-from wardlens.operators.selection import runs_at
+from wardlens.operators.selection import Run, runs_at
+from wardlens.session import run_together
 
 EARLY_SHARE = 0.8
 
@@ -38,37 +40,53 @@ def is_among_first(
     The order is by dates, amounts or ids, ascending with nulls last, and must tell rows apart. The
     condition compares them with constants, so it applies to any frame with the same rows.
     """
-    boundary = _row_at(frame.select(*order_by), count)
-    if boundary is None:
-        return F.lit(True)
+    return are_among_first(frame, [order_by], count)[0]
+
+
+def are_among_first(
+    frame: DataFrame, orders: Sequence[Sequence[str]], count: Callable[[Column], Column]
+) -> list[Column]:
+    """:func:`is_among_first` for several orders, which share their first and widest scan."""
+    leading = [_as_number(frame, order_by[0]) for order_by in orders]
+    runs = {run.column: run for run in _runs_at(frame, leading, count)}
+    if not runs:
+        return [F.lit(True) for _ in orders]
+    searches = (partial(_row_at, frame.select(*by), runs[place]) for place, by in enumerate(orders))
+    return list(map(_precedes, run_together(frame.sparkSession, searches)))
+
+
+def _precedes(boundary: Row) -> Column:
     condition = F.lit(False)
-    for name in reversed(order_by):
-        column, value = F.col(name), boundary[name]
+    for name, value in reversed(boundary.asDict().items()):
+        column = F.col(name)
         precedes = column.isNotNull() if value is None else column.isNotNull() & (column < value)
         condition = precedes | (column.eqNullSafe(value) & condition)
     return condition
 
 
-def _row_at(keys: DataFrame, position: Callable[[Column], Column], column: int = 0) -> Row | None:
-    """Narrow the candidates by one order column, and by the next while too many of them tie."""
-    field = keys.schema[column]
-    number = _as_number(F.col(field.name), field.dataType)
-    runs = runs_at(
-        keys, [number], lambda n: F.array(position(n)), skip_nulls=False, few_rows=FEW_ROWS
+def _runs_at(
+    frame: DataFrame, numbers: Sequence[Column], position: Callable[[Column], Column]
+) -> list[Run]:
+    return runs_at(
+        frame, numbers, lambda n: F.array(position(n)), skip_nulls=False, few_rows=FEW_ROWS
     )
-    if not runs:
-        return None
-    (run,) = runs
-    offset = run.positions[0] - run.start
+
+
+def _row_at(keys: DataFrame, run: Run, column: int = 0) -> Row:
+    """The wanted row in a run of one order column, narrowed by the next while too many tie."""
+    number, offset = _as_number(keys, keys.columns[column]), run.positions[0] - run.start
     is_in_run = number.isNull() if run.low is None else number.between(run.low, run.high)
     candidates = keys.where(is_in_run)
     if run.rows > FEW_ROWS:
-        return _row_at(candidates, lambda _: F.lit(offset), column + 1)
+        following = _as_number(keys, keys.columns[column + 1])
+        (narrower,) = _runs_at(candidates, [following], lambda _: F.lit(offset))
+        return _row_at(candidates, narrower, column + 1)
     return candidates.orderBy(*map(F.asc_nulls_last, keys.columns)).offset(offset).first()
 
 
-def _as_number(column: Column, data_type: DataType) -> Column:
+def _as_number(frame: DataFrame, name: str) -> Column:
     """A whole number in the same order as a date, an amount or an id."""
+    column, data_type = F.col(name), frame.schema[name].dataType
     if isinstance(data_type, DateType):
         return F.unix_date(column)
     if isinstance(data_type, DecimalType):
