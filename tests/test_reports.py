@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import (
     add_rows,
+    bill,
     by_key,
     configured,
     csv_rows,
@@ -116,3 +117,23 @@ def test_fixed_rows_are_there_without_data(spark, empty_data, name):
     rows = records(QUERIES[name](spark, empty_data))
     assert len(rows) == ROWS_WITHOUT_DATA[name]
     assert all(value == 0 for row in rows for key, value in row.items() if key.endswith("_count"))
+
+
+def test_ties_go_by_size_then_by_code_point_and_never_add_a_row(spark, tmp_path):
+    names = ["é", "b", "a", "Z", "", "z", "z"]
+    data_dir = add_rows(
+        tmp_path,
+        patients=[patient(n, insurance_provider=name or None) for n, name in enumerate(names)],
+        visits=[
+            visit(n, n, department=name, length_of_stay_hours=4.004 if name == "é" else 4.0)
+            for n, name in enumerate(names)
+        ],
+        billing=[bill(n, n, claim_status="Rejected") for n in range(len(names))],
+    )
+
+    def leading_column(name: str) -> list:
+        return [row[0] for row in QUERIES[name](spark, data_dir).collect()]
+
+    assert leading_column("top_departments_by_volume") == ["z", "", "Z", "a", "b", "é"]
+    assert leading_column("top_departments_by_stay") == ["z", "", "Z", "a", "b"]
+    assert leading_column("top_insurers_by_rejection") == ["z", None, "Z", "a", "b"]
