@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.knapsack import fit_budget
-from wardlens.llm.rows import WORD_PATTERN, attach, keyed_rows, row_key, settle, text_or_empty
+from wardlens.llm.rows import WORD_PATTERN, keyed_rows, row_key, settle, text_or_empty
 from wardlens.operators.joins import lookup
 from wardlens.operators.ordering import with_rank
 from wardlens.operators.sizing import spread
@@ -71,7 +71,7 @@ def apply_mix(docs: DataFrame, mix: Mix, tokens: Column | None = None) -> DataFr
         return plan.select("key", "copies")
 
     taken = settle(docs.sparkSession, taken_rows)
-    rows = attach(keyed_rows(docs, "source").dropDuplicates(["key"]), taken)
+    rows = keyed_rows(docs, "source").dropDuplicates(["key"]).join(taken, "key")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
