@@ -76,6 +76,34 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert tally(kept, "doc_id") == Counter([(3,), (1,), (2,), (4,), (None,)])
 
 
+@pytest.mark.parametrize(("size", "threshold"), [(5, "0.8"), (2, "0.6")])
+def test_circles_lose_no_component(spark, monkeypatch, size, threshold):
+    monkeypatch.setattr(jaccard, "BLOCK_CLASSES", 7)
+    monkeypatch.setattr(jaccard, "CROWD_SETS", 2)
+    rows = list(enumerate(text for _, text in awkward_corpus()))
+    with configured(spark, NO_BROADCASTS if size == 5 else {}):
+        kept = jaccard.drop_near_duplicates(documents(spark, rows), size, float(threshold))
+    leaders = {(leader,) for _, _, leader, _ in all_pairs(rows, size, Fraction(threshold))}
+    assert tally(kept, "doc_id") == Counter(leaders)
+
+
+def test_dropping_a_large_group_joins_few_of_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_CLASSES", 4)
+    monkeypatch.setattr(jaccard, "CROWD_SETS", 20)
+    block_pairs, joined = jaccard._block_pairs, []
+
+    def counted(*arguments):
+        pairs = block_pairs(*arguments)
+        joined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_block_pairs", counted)
+    draw, words = random.Random(2), invented_words(300, 0)
+    rows = [(n, replaced(words, draw.sample(range(300), 2), n)) for n in range(400)]
+    assert tally(jaccard.drop_near_duplicates(documents(spark, rows)), "doc_id") == {(0,): 1}
+    assert sum(joined) < len(rows)
+
+
 def test_no_rows_give_none(spark):
     assert records(jaccard.link_documents(documents(spark, []))) == []
 

@@ -12,6 +12,10 @@ No step lists the pairs inside a group of copies, and none loses a link:
    :mod:`wardlens.llm.skip_join`. Such a *tile* returns link counts and a spanning forest.
 6. The forests are merged into connected components.
 
+Dropping duplicates needs the components but no link counts. There, the classes of a huge group are
+first tried against a few *hubs*. Those that hubs connect form a *circle*, and are joined with all
+other classes but not with each other, so the work grows with the group and not with its square.
+
 Shingles are compared by 64-bit hashes.
 """
 
@@ -45,6 +49,11 @@ SIEVE_MARGIN = Fraction(1, 20)
 BLOCK_CLASSES = 256
 BLOCK_SHINGLES = 2**17
 
+# A shingle in the prefixes of more sets than this gets hubs. The result is the same for any value.
+CROWD_SETS = 2_048
+
+_NO_CIRCLE = 0
+
 
 def link_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -58,8 +67,8 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     A null or wordless text has no shingles and no links. A repeated row is a copy like any other.
     A row without ``doc_id`` is linked as usual but never names a component. No rows give none.
     """
-    linked = settle(docs.sparkSession, partial(_link, docs, shingle_words, threshold))
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    link = partial(_link, docs, shingle_words, threshold, all_links=True)
+    return settle(docs.sparkSession, link).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -71,7 +80,7 @@ def drop_near_duplicates(
     """
 
     def surplus_keys() -> DataFrame:
-        linked = _link(docs, shingle_words, threshold).where(F.col("n_links") > 0)
+        linked = _link(docs, shingle_words, threshold, all_links=False).where(F.col("n_links") > 0)
         return linked.groupBy("key", "leads").count().where("count > 1 OR NOT leads")
 
     surplus, rows = settle(docs.sparkSession, surplus_keys), keyed_rows(docs)
@@ -96,8 +105,11 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
                 yield np.array([whole] if end > first else [], np.uint64)
 
 
-def _link(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The rows of :func:`link_documents` with their ``key``, and whether that ``leads``."""
+def _link(docs: DataFrame, shingle_words: int, similarity: float, all_links: bool) -> DataFrame:
+    """The rows of :func:`link_documents` with their ``key``, and whether that ``leads``.
+
+    Without ``all_links`` the components are the same, but ``n_links`` only tells some from none.
+    """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be in (0, 1]")
     spark, texts = docs.sparkSession, keyed_texts(docs)
@@ -106,7 +118,7 @@ def _link(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     members = materialize(_sketch(spread(texts), shingle_words, threshold))
     sets = materialize(_sieve(members, threshold))
     ordered = settle(spark, partial(_order_by_rarity, texts, sets, shingle_words, threshold))
-    found = settle(spark, partial(_join_classes, ordered, threshold))
+    found = settle(spark, partial(_join_classes, ordered, threshold, all_links))
     results = materialize(_results_by_set(sets, ordered, found, threshold))
 
     leader = F.coalesce("leader", _precedence())
@@ -130,6 +142,17 @@ def _ceil_share(amount: Column, share: Fraction) -> Column:
     return F.call_function("div", rounded_up, F.lit(share.denominator))
 
 
+def _needed_overlap(total_size: Column, threshold: Fraction) -> Column:
+    """The smallest intersection that links two sets whose sizes add up to ``total_size``."""
+    return _ceil_share(total_size, threshold / (1 + threshold))
+
+
+def _prefix(threshold: Fraction) -> Column:
+    """The rarest ``shared`` shingles, of which any similar set has one in its own prefix."""
+    length = F.size("shared") - _ceil_share(F.col("size"), threshold) + 1
+    return F.slice("shared", 1, length.cast("int"))
+
+
 def _sketch(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Each row's set by its ``digest``, its ``size`` and its ``lowest`` hashes."""
 
@@ -204,21 +227,28 @@ def _order_by_rarity(
         lookup(postings, shared, "shingle", spread_by="set_id")
         .repartition("set_id")
         .groupBy("set_id")
-        .agg(by_rarity["shingle"].alias("shared"))
+        .agg(by_rarity["shingle"].alias("shared"), F.sum("holders").alias("holders"))
         .join(sets.select("set_id", "size", "copies"), "set_id")
         .where(F.size("shared") >= _ceil_share(F.col("size"), threshold))
         .withColumns({"class_id": F.xxhash64("size", "shared"), "n_shared": F.size("shared")})
     )
 
 
-def _join_classes(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+def _join_classes(ordered: DataFrame, threshold: Fraction, all_links: bool) -> DataFrame:
     """Per tile and linked class: the ``root`` of its tree there, and the rows it ``links`` with."""
+    circles = None if all_links else _find_circles(ordered, threshold)
+    if circles is None:
+        ordered = ordered.withColumn("circle", F.lit(_NO_CIRCLE).cast("long"))
+    else:
+        ordered = lookup(ordered, circles, "class_id", spread_by="set_id", how="left")
+        ordered = ordered.fillna(_NO_CIRCLE, "circle")
     blocks = materialize(_pack_blocks(ordered))
-    right_blocks = blocks.toDF("right_block", "right")
+    right_blocks = blocks.select("block", "classes").toDF("right_block", "right")
     across = lookup(
         materialize(_block_pairs(blocks, threshold)), blocks, "block", spread_by="right_block"
     ).join(right_blocks, "right_block")
-    tiles = blocks.where(F.size("classes") > 1).unionByName(across, allowMissingColumns=True)
+    within = blocks.where((F.size("classes") > 1) & (F.col("circle") == _NO_CIRCLE))
+    tiles = within.unionByName(across, allowMissingColumns=True)
     return (
         tiles.repartition(shuffle_partitions(ordered.sparkSession), "block", "right_block")
         .select("classes", "right")
@@ -226,9 +256,45 @@ def _join_classes(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _find_circles(ordered: DataFrame, threshold: Fraction) -> DataFrame | None:
+    """``class_id`` and ``circle`` of the classes that hubs connect; ``None`` without any crowd.
+
+    A class tries two hubs among those that share a crowded shingle with it: the one whose shingles
+    are most common, and one drawn by hash. Hubs stay outside the circles, so that the join itself
+    finds the links that hold each circle together.
+    """
+    typicality = F.col("holders") / F.col("size")
+    bids = {"typical": F.struct(typicality, "set_id"), "drawn": F.struct("class_id", "set_id")}
+    winners = [F.max(name).alias(name) for name in bids]
+    postings = ordered.withColumns(bids).withColumn("shingle", F.explode(_prefix(threshold)))
+    by_shingle = postings.groupBy("shingle").agg(F.count("*").alias("sets"), *winners)
+    crowded = materialize(by_shingle.where(F.col("sets") > CROWD_SETS))
+    if crowded.isEmpty():
+        return None
+
+    postings = postings.select("set_id", "class_id", "shingle")
+    hub_sets = F.array_distinct(F.array([f"{name}.set_id" for name in bids]))
+    trials = materialize(
+        lookup(postings, crowded, "shingle", spread_by="set_id")
+        .groupBy("class_id")
+        .agg(F.min("set_id").alias("set_id"), *winners)
+        .select("set_id", F.explode(hub_sets).alias("hub_set"))
+    )
+    sets = ordered.select("set_id", "class_id", "size", "shared")
+    as_hubs = sets.toDF("hub_set", "hub", "hub_size", "hub_shared")
+    hubs = materialize(as_hubs.join(trials.select("hub_set").distinct(), "hub_set"))
+    overlap = F.size(F.array_intersect("shared", "hub_shared"))
+    spokes = lookup(sets.join(trials, "set_id"), hubs, "hub_set", spread_by="set_id").where(
+        overlap >= _needed_overlap(F.col("size") + F.col("hub_size"), threshold)
+    )
+    circles = component_roots(spokes.select("class_id", "hub")).toDF("class_id", "circle")
+    return materialize(circles.join(hubs, F.col("class_id") == F.col("hub"), "left_anti"))
+
+
 def _pack_blocks(ordered: DataFrame) -> DataFrame:
-    """``block`` and its ``classes``, each with the number of rows that it stands for."""
-    ordered = ordered.withColumn("family", F.array_min("shared"))
+    """``block``, its ``circle`` and its ``classes``, each with the number of rows it stands for."""
+    circle = F.nullif("circle", F.lit(_NO_CIRCLE))
+    ordered = ordered.withColumn("family", F.coalesce(circle, F.array_min("shared")))
     fullness = F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shared") / BLOCK_SHINGLES)
     large_families = materialize(
         ordered.select("family", "class_id", "n_shared")
@@ -237,32 +303,38 @@ def _pack_blocks(ordered: DataFrame) -> DataFrame:
         .agg(F.ceil(fullness).alias("parts"))
         .where(F.col("parts") > 1)
     )
-    classes = ordered.groupBy("family", "class_id", "size").agg(
+    classes = ordered.groupBy("family", "circle", "class_id", "size").agg(
         F.sum("copies").alias("rows"), F.first("shared").alias("shared")
     )
     part = F.pmod("class_id", F.coalesce("parts", F.lit(1)))
     return (
         lookup(classes, large_families, "family", spread_by="class_id", how="left")
-        .groupBy(F.xxhash64("family", part).alias("block"))
+        .groupBy(F.xxhash64("family", part).alias("block"), "circle")
         .agg(F.collect_list(F.struct("class_id", "size", "rows", "shared")).alias("classes"))
     )
 
 
 def _block_pairs(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different blocks that pass the prefix, size and position filters."""
-    classes = blocks.select("block", F.inline("classes"))
-    prefix_length = F.size("shared") - _ceil_share(F.col("size"), threshold) + 1
-    prefix = F.slice("shared", 1, prefix_length.cast("int"))
+    """The pairs of blocks, not of one circle, that pass the prefix, size and position filters."""
     entries = materialize(
-        classes.select("block", "size", F.size("shared").alias("length"), prefix.alias("prefix"))
-        .select("block", "size", "length", F.posexplode("prefix").alias("place", "shingle"))
-        .groupBy("shingle", "block")
+        blocks.select("block", "circle", F.inline("classes"))
+        .withColumn("length", F.size("shared"))
+        .select("*", F.posexplode(_prefix(threshold)).alias("place", "shingle"))
+        .groupBy("shingle", "circle", "block")
         .agg(F.min("size").alias("size"), F.max(F.col("length") - F.col("place")).alias("rest"))
     )
-    others = entries.toDF("shingle", "right_block", "right_size", "right_rest")
-    needed = _ceil_share(F.col("size") + F.col("right_size"), threshold / (1 + threshold))
+    others = entries.toDF("shingle", "right_circle", "right_block", "right_size", "right_rest")
+    target = ["shingle", "right_circle"]
+
+    # An entry names each circle that it probes, so it never meets the entries of its own.
+    probes = entries.withColumn("right_circle", F.lit(_NO_CIRCLE).cast("long"))
+    encircled = others.where(F.col("right_circle") != _NO_CIRCLE).select(target)
+    if not encircled.isEmpty():
+        met = lookup(entries, materialize(encircled.distinct()), "shingle", spread_by="block")
+        probes = probes.unionByName(met.where(F.col("circle") != F.col("right_circle")))
+    needed = _needed_overlap(F.col("size") + F.col("right_size"), threshold)
     return (
-        lookup(entries, others, "shingle", spread_by="block")
+        lookup(probes, others, target, spread_by="block")
         .where((F.col("block") < F.col("right_block")) & (F.least("rest", "right_rest") >= needed))
         .select("block", "right_block")
         .distinct()
@@ -305,7 +377,7 @@ def _results_by_set(
     Two sets of one class overlap in exactly their shared shingles, which may or may not link them.
     """
     roots = component_roots(found.select("class_id", "root")).toDF("class_id", "root")
-    is_clique = F.col("n_shared") >= _ceil_share(2 * F.col("size"), threshold / (1 + threshold))
+    is_clique = F.col("n_shared") >= _needed_overlap(2 * F.col("size"), threshold)
     classes = materialize(
         ordered.groupBy("class_id")
         .agg(F.sum("copies").alias("rows"), F.bool_or(is_clique).alias("is_clique"))
