@@ -30,7 +30,9 @@ def benchmark(spark, items):
     return with_clashing_columns(spark.createDataFrame(list(items), "item_id long, text string"))
 
 
-def test_any_two_words_may_be_replaced_but_no_three(spark):
+@pytest.mark.parametrize("crowd", [decontamination.CROWD_PLACES, 0])
+def test_any_two_words_may_be_replaced_but_no_three(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "CROWD_PLACES", crowd)
     item = invented_words(13, 0)
     changes = [places for count in range(4) for places in combinations(range(13), count)]
     rows = [(n, f"So {replaced(item, places, n)} then") for n, places in enumerate(changes)]
@@ -39,7 +41,9 @@ def test_any_two_words_may_be_replaced_but_no_three(spark):
     assert tally(flagged, "doc_id", "contaminated") == expected
 
 
-def test_overlaps_equal_every_alignment_even_through_a_full_filter(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [decontamination.CROWD_PLACES, 2])
+def test_overlaps_equal_every_alignment_even_through_a_full_filter(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "CROWD_PLACES", crowd)
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 64)
     draw = random.Random(0)
     docs, items = ([draw.choices("ab", k=draw.randint(0, 30)) for _ in range(n)] for n in (40, 15))
@@ -85,6 +89,16 @@ def test_awkward_rows(spark):
     assert tally(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_a_phrase_that_opens_every_item_is_no_leak_by_itself(spark):
+    opening = invented_words(10, 0)
+    items = [opening + invented_words(3, n) for n in range(1, 2 * decontamination.CROWD_PLACES)]
+    leaks = [(1, replaced(items[5], [11, 12], 1)), (None, replaced(items[9], [0, 10], 2))]
+    clean = [(n, " ".join(opening + ["and", "so", "on"])) for n in range(3, 9)]
+    questions = benchmark(spark, enumerate(map(" ".join, items)))
+    kept = drop_contaminated(documents(spark, leaks + clean), questions)
+    assert tally(kept, "doc_id", "text") == Counter(clean)
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(30, 0))]
     assert records(flag_contaminated(documents(spark, []), benchmark(spark, rows))) == []

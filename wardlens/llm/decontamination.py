@@ -4,6 +4,10 @@ A *spaced seed* hashes the words under the 1s of a mask and ignores those under
 documents are joined with those of the benchmark, and the words around each hit are compared.
 Documents' seeds first pass a bit filter of bounded size, so only likely hits are shuffled. Each
 carries its own surroundings, so the texts aren't read again.
+
+A seed that many items share, such as the opening of a question template, would pair each of them
+with every document that has the phrase. Around such a *crowded* seed, whole windows are hashed
+instead, under every mask that ignores the allowed number of words, so that only true leaks meet.
 """
 
 from __future__ import annotations
@@ -30,6 +34,9 @@ from wardlens.sources.scratch import materialize
 # The filter has this many bits per benchmark seed, up to 32 MB. A fuller one only passes more.
 _FILTER_BITS_PER_SEED, _MAX_FILTER_BITS = 512, 2**28
 
+# A seed in more places of the benchmark is crowded. The result is the same for any value.
+CROWD_PLACES = 256
+
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TYPOGRAPHIC_PUNCTUATION = "[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003]"
 
@@ -116,8 +123,11 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_overlaps` finds nothing."""
-    spark = docs.sparkSession
-    leaking = settle(spark, lambda: _windows(docs, benchmark, rule).select("key").distinct())
+
+    def leaking_keys() -> DataFrame:
+        return _windows(docs, benchmark, rule, all_items=False).select("key").distinct()
+
+    leaking = settle(docs.sparkSession, leaking_keys)
     return attach(keyed_rows(docs), leaking, "left_anti").select("row.*")
 
 
@@ -127,7 +137,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     in_order = Window.partitionBy(alignment).orderBy("start")
     opens = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
     return (
-        _windows(docs, benchmark, rule)
+        _windows(docs, benchmark, rule, all_items=True)
         .distinct()
         .withColumn("opens", opens.cast("int"))
         .withColumn("passage", F.sum("opens").over(in_order))
@@ -144,14 +154,33 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     )
 
 
-def _windows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The windows around seed hits that meet the rule, each as often as it has hits."""
+def _windows(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, all_items: bool
+) -> DataFrame:
+    """The windows around seed hits that meet the rule, some of them several times.
+
+    Without ``all_items``, a window comes with at least one of the items that it leaks.
+    """
     items = benchmark.select("item_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     item_seeds = materialize(_seeds(items.distinct(), rule, None))
     texts = spread(keyed_texts(docs, decodable=True))
     doc_seeds = materialize(_seeds(texts, rule, _broadcast_filter(item_seeds)))
-    item_seeds = item_seeds.toDF("item_id", "seed", "item_at", "item_words", "item_context")
-    hits = lookup(doc_seeds, item_seeds, "seed", spread_by="key")
+    crowded = item_seeds.groupBy("seed").count().where(F.col("count") > CROWD_PLACES)
+    if crowded.isEmpty():
+        return _compare_hits(doc_seeds, item_seeds, rule)
+
+    crowded = materialize(crowded)
+    item_seeds = lookup(item_seeds, crowded, "seed", spread_by="item_id", how="left")
+    crowded_hits = lookup(doc_seeds, crowded, "seed", spread_by="key")
+    return _compare_hits(doc_seeds, item_seeds.where(F.isnull("count")), rule).unionByName(
+        _join_windows(crowded_hits, item_seeds.where(F.isnotnull("count")), rule, all_items)
+    )
+
+
+def _compare_hits(doc_seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Compare the words around each seed of a document with those around it in each item."""
+    of_item = {name: f"item_{name}" for name in ("at", "words", "context")}
+    hits = lookup(doc_seeds, item_seeds.withColumnsRenamed(of_item), "seed", spread_by="key")
 
     def agreement_bit(place: int) -> Column:
         agrees = F.col("context")[place] == F.col("item_context")[place]
@@ -168,14 +197,66 @@ def _windows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFr
         .where(start.between(0, F.col("words") - length))
         .where(item_start.between(0, F.col("item_words") - length))
         .where(length - F.bit_count(in_window) <= allowed)
-        .select(
-            "key",
-            "doc_id",
-            "item_id",
-            (start - item_start).alias("shift"),
-            start.alias("start"),
-            (start + length).alias("end"),
-        )
+        .select(_window_columns(start, item_start, length))
+    )
+
+
+def _window_columns(start: Column, item_start: Column, length: Column) -> list[Column | str]:
+    shift, end = (start - item_start).alias("shift"), (start + length).alias("end")
+    return ["key", "doc_id", "item_id", shift, start.alias("start"), end]
+
+
+def _join_windows(
+    doc_seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule, all_items: bool
+) -> DataFrame:
+    """What :func:`_compare_hits` finds, by joins whose work follows the number of leaks."""
+    item_length = F.least("words", F.lit(rule.window))
+    item_windows = _cut_windows(item_seeds.withColumn("length", item_length), ["item_id"], rule)
+    lengths = F.lit(item_windows.agg(F.collect_set("length")).first()[0])
+    doc_seeds = doc_seeds.withColumn("length", F.explode(lengths))
+    doc_windows = _cut_windows(doc_seeds, ["key", "doc_id"], rule)
+
+    item_hashes = _masked_hashes(item_windows, rule).toDF("item_wording", "masked")
+    places = item_windows.selectExpr("item_id", "start AS item_start", "wording AS item_wording")
+    if not all_items:
+        item_hashes = item_hashes.dropDuplicates(["masked"])
+        places = places.dropDuplicates(["item_wording"])
+    doc_hashes = _masked_hashes(doc_windows, rule)
+    alike = lookup(doc_hashes, materialize(item_hashes), "masked", spread_by="wording")
+    alike = materialize(alike.select("wording", "item_wording").distinct())
+    leaks = lookup(doc_windows.drop("context"), alike, "wording", spread_by="key")
+    return lookup(leaks, places, "item_wording", spread_by="key").select(
+        _window_columns(F.col("start"), F.col("item_start"), F.col("length"))
+    )
+
+
+def _cut_windows(seeds: DataFrame, labels: list[str], rule: OverlapRule) -> DataFrame:
+    """The distinct windows of ``length`` words around seeds; ``wording`` hashes their words."""
+    back, length = F.col("back"), F.col("length")
+    words = F.slice("context", rule.reach - back + 1, length)
+    return materialize(
+        seeds.withColumn("back", F.explode(F.lit(list(range(rule.reach + 1)))))
+        .withColumns({"start": F.col("at") - back, "context": words})
+        .where(F.col("start").between(0, F.col("words") - length))
+        .select(*labels, "start", "length", "context", F.xxhash64("context").alias("wording"))
+        .distinct()
+    )
+
+
+def _masked_hashes(windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each ``wording``, ``masked`` for every choice of replaced words; a short one as it is."""
+    choices = combinations(range(rule.window), rule.substitutions)
+    masks = F.lit([sum(2**place for place in choice) for choice in choices])
+    ignored = F.when(F.col("length") == rule.window, masks).otherwise(F.lit([0]))
+    seen = [
+        F.when(F.col("ignored").bitwiseAND(2**place) == 0, F.get("context", place))
+        for place in range(rule.window)
+    ]
+    return (
+        windows.select("wording", "length", "context")
+        .distinct()
+        .withColumn("ignored", F.explode(ignored))
+        .select("wording", F.xxhash64("ignored", *seen).alias("masked"))
     )
 
 
