@@ -78,26 +78,26 @@ def fold_events(events: DataFrame) -> DataFrame:
     empty, and a message has the last role that any of its events names, or none. Null is a
     conversation and a turn like any other. No rows give none.
 
-    Each message is folded apart, so a very long conversation is spread over many tasks.
+    Each message is folded apart, so a very long conversation is spread over many tasks. Of its
+    edits and regenerations, however many, each task passes on only the latest.
     """
     kind, text = F.col("kind"), text_or_empty().alias("text")
     event = F.struct("seq", (kind == DELTA).alias("appends"), kind, text, "role")
     logs = (
         events.where(kind.isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
         .groupBy("conv_id", "turn")
-        .agg(F.sort_array(F.collect_set(event)).alias("log"))
+        .agg(
+            F.max(F.when(kind != DELTA, event)).alias("restart"),
+            F.sort_array(F.collect_set(F.when(kind == DELTA, event))).alias("deltas"),
+            F.max(F.when(F.isnotnull("role"), event))["role"].alias("role"),
+        )
     )
 
     # Only the last event that isn't a delta, and the deltas after it, leave a trace.
-    from_end = F.array_position(F.reverse("log.appends"), False).cast("int")
-    in_force = F.when(from_end > 0, F.slice("log", -from_end, from_end)).otherwise(F.col("log"))
-    role = F.try_element_at(F.array_compact("log.role"), F.lit(-1))
-    return (
-        logs.withColumn("in_force", in_force)
-        .where(F.col("in_force")[0]["kind"] != DELETE)
-        .withColumns({"role": role, "text": F.array_join("in_force.text", "")})
-        .select("conv_id", "turn", "role", "text")
-    )
+    restart = F.col("restart")
+    in_force = F.filter("deltas", lambda delta: restart.isNull() | (delta > restart))
+    final = F.concat_ws("", restart["text"], in_force["text"]).alias("text")
+    return logs.where(~restart["kind"].eqNullSafe(DELETE)).select("conv_id", "turn", "role", final)
 
 
 def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
