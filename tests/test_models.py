@@ -164,6 +164,18 @@ def toy_rows(spark, count: int, label: str, ward: str = "'common'"):
     return rows.toDF("id", "label", "ward", "hours", "fixed")
 
 
+def test_a_logistic_fit_stores_no_copy_of_its_rows(spark):
+    def stored() -> set[int]:
+        return {info.id() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    frame = toy_rows(spark, 3_000, "if(id % 3 = 0, 'High', 'Low')", "string(nullif(id % 6, 5))")
+    before = stored()
+    with fitting.training_set(frame, TOY) as data:
+        classifier = BASELINE.fit(data)
+        assert stored() <= before
+    assert classifier.predict(frame).where("prediction != label").isEmpty()
+
+
 def test_the_standard_forests_and_their_seed(spark):
     assert fitting.FOREST_CANDIDATES == (Forest(120, 10, 5), Forest(160, 14, 3), Forest(200, 20, 5))
     classifier = fit(toy_rows(spark, 20, "'Low'"), TOY, fitting.STANDARD_FOREST)
