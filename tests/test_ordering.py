@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import by_key, configured, largest_task_share, records
+from wardlens.operators import ordering
 from wardlens.operators.ordering import running_totals, tile, with_rank
 from wardlens.sources.tables import literal_table
 
@@ -49,6 +50,17 @@ def test_one_group_on_one_day_is_ranked_by_many_tasks(spark, partitions):
         assert largest_task_share(right) < 0.25
 
 
+def test_many_rows_are_sorted_by_more_tasks_than_the_session_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "FULL_TASK_ROWS", 1_600)
+    rows = spark.range(20_000)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        (cuts,) = ordering.draw_cuts(rows, [["id"]], 20_000, block_rows=100)
+        step = ordering.plan_running_totals(rows, order_by=["id"], sums={"n": F.lit(1)}, cuts=cuts)
+        right = step(rows).where("prior_n = id AND total_n = 20000")
+        assert right.count() == 20_000
+        assert largest_task_share(right) < 0.25
+
+
 def test_tiles_give_the_remainder_to_the_first_buckets(spark):
     places = spark.range(1, 70).selectExpr("id AS n", "explode(sequence(1, id)) AS rank")
     for row in records(places.withColumn("tile", tile(F.col("rank"), F.col("n"), 20))):

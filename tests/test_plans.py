@@ -2,14 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import physical_plan
 from wardlens.catalog import QUERIES
-from wardlens.operators.features import encounter_features
+from wardlens.operators.features import build_model_table, encounter_features
 from wardlens.operators.splits import is_early
 from wardlens.plans.inputs import stored_encounters
-from wardlens.sources.tables import read_table
+from wardlens.sources.tables import read_table, write_table
 from wardlens.tasks import RISK
 
 
@@ -44,3 +45,17 @@ def test_ranks_need_no_single_partition_no_pairing_and_no_python(spark, small_da
 def test_reading_plain_columns_of_a_feature_frame_skips_its_windows(spark, small_data):
     features = encounter_features(stored_encounters(spark, small_data))
     assert not re.search("Window|Join|Exchange", physical_plan(features.select(*RISK.order_by)))
+
+
+def test_segment_sums_are_not_kept_per_patient(spark, small_data):
+    plan = physical_plan(QUERIES["segment_distributions"](spark, small_data))
+    per_patient = re.findall(r"Keys .*patient_id.*\nFunctions.*: \[(.*)\]", plan)
+    assert per_patient and not any(per_patient)
+
+
+def test_the_model_table_is_written_by_year_in_time_order(spark, small_data, tmp_path):
+    table = build_model_table(stored_encounters(spark, small_data), in_time_order=True)
+    write_table(table, str(tmp_path / "table"), partition_by=["visit_year"])
+    parts = [pq.read_table(path, columns=[*RISK.order_by]) for path in tmp_path.rglob("*.parquet")]
+    ascending = [(name, "ascending") for name in RISK.order_by]
+    assert parts and all(part.equals(part.sort_by(ascending)) for part in parts)
