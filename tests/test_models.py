@@ -1,5 +1,6 @@
 """Fitted models against an exact optimum and against held-out rows."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -182,6 +183,16 @@ def test_the_standard_forests_and_their_seed(spark):
     assert (recipe_of(classifier), classifier.model.getSeed()) == (Forest(160, 14, 3), 42)
 
 
+def test_a_saved_forest_scores_in_batches_exactly_as_spark_ml_does(spark, tmp_path):
+    label = "elt(1 + pmod(int(id) % 9 + hash(id, 1) % 2, 3), 'Low', 'Medium', 'High')"
+    frame = toy_rows(spark, 2_000, label, "string(nullif(id % 9, 8))")
+    fitted = fit(frame.where("id % 9 != 4"), TOY, Forest(7, 8, 2))
+    registry = ModelRegistry(spark, str(tmp_path))
+    scored = registry.load(TOY.name, registry.save(fitted).version).predict(frame)
+    assert len(re.findall(r"\) ArrowEvalPython", physical_plan(scored))) == 1
+    assert records(scored) == records(fitted.predict(frame))
+
+
 def test_a_forest_is_the_same_in_any_session(spark, monkeypatch):
     frame = toy_rows(spark, 13_000, "if(hash(id, 1) % 3 = 0, 'High', 'Low')", "string(id % 9)")
 
