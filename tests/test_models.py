@@ -87,6 +87,11 @@ def test_forest_beats_chance_on_later_claims(spark, small_data):
     assert balanced_accuracy(rows) > 0.42
 
 
+def test_later_claims_are_scored_by_the_forest_in_batches(spark, small_data):
+    scored = holdout.claim_forest_predictions(spark, small_data, Forest(2, 2, 1))
+    assert len(re.findall(r"\) ArrowEvalPython", physical_plan(scored))) == 1
+
+
 def test_forest_importance_finds_the_amount_and_the_insurer(spark, small_data):
     rows = records(holdout.claim_forest_importance(spark, small_data))
     shares = [row["importance"] for row in rows]
