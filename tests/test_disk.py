@@ -2,15 +2,30 @@
 
 import os
 import time
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import configured
+from wardlens.plans.scoring import deliveries
 from wardlens.session import SHUFFLE_CLEANUP, releasing_shuffles
 from wardlens.sources import scratch
 from wardlens.sources.tables import write_table
 
 
+@pytest.fixture
+def scratch_columns(monkeypatch):
+    """A function that lists the columns of each of the test's scratch tables that still exists."""
+    tables, write = {}, scratch._write
+
+    def noting(frame, path):
+        tables[urlparse(path).path] = frame.columns
+        return write(frame, path)
+
+    monkeypatch.setattr(scratch, "_write", noting)
+    return lambda: [columns for path, columns in tables.items() if os.path.exists(path)]
+
+
 def shuffle_files(spark) -> set[str]:
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
     names = (name for folder in folders for *_, names in os.walk(str(folder)) for name in names)
@@ -35,3 +50,18 @@ def test_shuffle_cleanup_leaves_the_session_as_it_was(spark):
     assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
     with configured(spark, {SHUFFLE_CLEANUP: "false"}), releasing_shuffles(spark):
         assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_a_delivery_is_scored_from_its_model_inputs_alone(
+    spark, small_data, workspace_with_models, scratch_columns, monkeypatch
+):
+    held = []
+
+    def noting(frame, path):
+        held.extend(scratch_columns())
+        return write_table(frame, path)
+
+    monkeypatch.setattr(deliveries, "write_table", noting)
+    assert not deliveries.delivery_scoring(spark, small_data, workspace_with_models).isEmpty()
+    (columns,) = held
+    assert "billed_amount" in columns and "approved_amount" not in columns
