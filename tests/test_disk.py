@@ -4,6 +4,7 @@ import os
 import time
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import configured
@@ -26,6 +27,10 @@ def scratch_columns(monkeypatch):
     return lambda: [columns for path, columns in tables.items() if os.path.exists(path)]
 
 
+def codecs(parts) -> set[str]:
+    return {pq.read_metadata(part).row_group(0).column(0).compression for part in parts}
+
+
 def shuffle_files(spark) -> set[str]:
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
     names = (name for folder in folders for *_, names in os.walk(str(folder)) for name in names)
@@ -65,3 +70,7 @@ def test_a_delivery_is_scored_from_its_model_inputs_alone(
     assert not deliveries.delivery_scoring(spark, small_data, workspace_with_models).isEmpty()
     (columns,) = held
     assert "billed_amount" in columns and "approved_amount" not in columns
+
+
+def test_the_model_table_is_packed_densely(baseline_workspace):
+    assert codecs((baseline_workspace / "features").rglob("part-*.parquet")) == {"ZSTD"}
