@@ -74,3 +74,8 @@ def test_a_delivery_is_scored_from_its_model_inputs_alone(
 
 def test_the_model_table_is_packed_densely(baseline_workspace):
     assert codecs((baseline_workspace / "features").rglob("part-*.parquet")) == {"ZSTD"}
+
+
+def test_scratch_tables_are_packed_densely(spark):
+    parts = scratch.materialize(spark.range(1_000)).inputFiles()
+    assert codecs(urlparse(part).path for part in parts) == {"ZSTD"}
