@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import configured
+from wardlens.plans.modeling import promotion
 from wardlens.plans.scoring import deliveries
 from wardlens.session import SHUFFLE_CLEANUP, releasing_shuffles
 from wardlens.sources import scratch
@@ -79,3 +80,9 @@ def test_the_model_table_is_packed_densely(baseline_workspace):
 def test_scratch_tables_are_packed_densely(spark):
     parts = scratch.materialize(spark.range(1_000)).inputFiles()
     assert codecs(urlparse(part).path for part in parts) == {"ZSTD"}
+
+
+def test_the_checks_before_retraining_keep_no_tables(spark, small_data, scratch_columns):
+    assert any(promotion.retraining_reasons(spark, small_data).values())
+    promotion.promotion_obstacles(spark, small_data)
+    assert not scratch_columns()
