@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import balanced_accuracy, by_key, configured, physical_plan, records, stated
-from wardlens.models import fitting
+from wardlens.models import fitting, newton
 from wardlens.models.encoding import FEATURES, fit_encoder
 from wardlens.models.fitting import BASELINE, Forest, fit, recipe_of
 from wardlens.models.registry import ModelRegistry
@@ -182,6 +182,24 @@ def test_a_logistic_fit_stores_no_copy_of_its_rows(spark):
     assert classifier.predict(frame).where("prediction != label").isEmpty()
 
 
+def test_small_categories_share_their_passes_over_a_batch(monkeypatch):
+    draw, sizes, rows = np.random.default_rng(0), [2, 20, 15, 100, 5], 500
+    numbers = draw.normal(size=(20, rows))
+    indexes = [draw.integers(size + 1, size=rows) for size in sizes]
+    indicators = [np.arange(size)[:, None] == index for size, index in zip(sizes, indexes)]
+    x = np.vstack([np.ones(rows), numbers, *indicators])
+    label, weight = draw.integers(3, size=rows), draw.random(rows)
+    passes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args: passes.append(1) or bincount(*args))
+
+    gradient, products = np.zeros((3, len(x))), np.zeros((3, len(x), len(x)))
+    columns = [*numbers, *indexes, label, weight]
+    newton._add_batch(columns, sizes, gradient.copy(), np.zeros(1), gradient, products)
+    assert np.allclose(gradient, (1 / 3 - np.eye(3)[:, label]) * weight @ x.T)
+    assert np.allclose(np.triu(products), np.triu(x * weight / 9 @ x.T))
+    assert len(passes) == 2 * (3 + 3 * 21) + 3 * 10
+
+
 def test_the_standard_forests_and_their_seed(spark):
     assert fitting.FOREST_CANDIDATES == (Forest(120, 10, 5), Forest(160, 14, 3), Forest(200, 20, 5))
     classifier = fit(toy_rows(spark, 20, "'Low'"), TOY, fitting.STANDARD_FOREST)
