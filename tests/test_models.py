@@ -200,6 +200,20 @@ def test_small_categories_share_their_passes_over_a_batch(monkeypatch):
     assert len(passes) == 2 * (3 + 3 * 21) + 3 * 10
 
 
+def test_a_logistic_pass_calls_no_function_per_row(spark, monkeypatch):
+    plans = []
+
+    def noting(rows, *settings):
+        plans.append(physical_plan(rows))
+        return newton.minimize_log_loss(rows, *settings)
+
+    monkeypatch.setattr(fitting, "minimize_log_loss", noting)
+    ward = "elt(1 + int(id) % 4, 'a=b', 'a', '', null)"
+    frame = toy_rows(spark, 400, "if(id % 4 = 0, 'High', 'Low')", ward)
+    assert fit(frame, TOY, BASELINE).predict(frame).where("prediction != label").isEmpty()
+    assert "UDF(" not in plans[0]
+
+
 def test_the_standard_forests_and_their_seed(spark):
     assert fitting.FOREST_CANDIDATES == (Forest(120, 10, 5), Forest(160, 14, 3), Forest(200, 20, 5))
     classifier = fit(toy_rows(spark, 20, "'Low'"), TOY, fitting.STANDARD_FOREST)
