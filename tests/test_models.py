@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import balanced_accuracy, by_key, configured, physical_plan, records, stated
-from wardlens.models import fitting, newton
+from wardlens.models import fitting, flat_forest, newton
 from wardlens.models.encoding import FEATURES, fit_encoder
 from wardlens.models.fitting import BASELINE, Forest, fit, recipe_of
 from wardlens.models.registry import ModelRegistry
@@ -230,6 +230,19 @@ def test_a_saved_forest_scores_in_batches_exactly_as_spark_ml_does(spark, tmp_pa
     assert records(scored) == records(fitted.predict(frame))
 
 
+def test_a_split_that_many_nodes_share_is_tested_once_in_any_slab(spark, tmp_path, monkeypatch):
+    frame = toy_rows(spark, 2_000, "if(hash(id, 1) % 3 = 0, 'High', 'Low')", "string(id % 9)")
+    nodes = ModelRegistry(spark, str(tmp_path)).save(fit(frame, TOY, Forest(7, 8, 2))).nodes
+    values = np.stack([np.linspace(-2, 2, 2_500), np.arange(2_500) % 10])
+    tests, *arrays = flat_forest._as_arrays(nodes, 2, [9])
+    assert len(set(tests)) == len(tests) < nodes.count() / 4
+
+    whole = flat_forest._votes(values[[0, 0, 1]], 8, tests, *arrays)
+    monkeypatch.setattr(flat_forest, "SLAB_OUTCOMES", 0)
+    in_slabs = flat_forest._votes(values[[0, 0, 1]], 8, *flat_forest._as_arrays(nodes, 2, [9]))
+    assert np.array_equal(in_slabs, whole) and np.allclose(whole.sum(axis=1), 7)
+
+
 def test_a_forest_is_the_same_in_any_session(spark, monkeypatch):
     frame = toy_rows(spark, 13_000, "if(hash(id, 1) % 3 = 0, 'High', 'Low')", "string(id % 9)")
 
