@@ -15,7 +15,7 @@ from wardlens.models.encoding import FEATURES, fit_encoder
 from wardlens.models.fitting import BASELINE, Forest, fit, recipe_of
 from wardlens.models.registry import ModelRegistry
 from wardlens.operators.metrics import confusion_counts
-from wardlens.plans.modeling import holdout
+from wardlens.plans.modeling import holdout, training
 from wardlens.sources.tables import literal_table
 from wardlens.tasks import CLAIM, RISK, Task
 
@@ -243,6 +243,20 @@ def test_a_split_that_many_nodes_share_is_tested_once_in_any_slab(spark, tmp_pat
     assert np.array_equal(in_slabs, whole) and np.allclose(whole.sum(axis=1), 7)
 
 
+def test_forest_candidates_are_scored_in_batches(spark, monkeypatch):
+    plans = []
+
+    def noting(cases, keys):
+        plans.append(physical_plan(cases))
+        return confusion_counts(cases, keys)
+
+    monkeypatch.setattr(training.metrics, "confusion_counts", noting)
+    frame = toy_rows(spark, 200, "if(id % 2 = 0, 'High', 'Low')", "string(id % 2)")
+    best, counts = training._tune_forest(frame, TOY, [Forest(5, 2, 1)])
+    assert best == Forest(5, 2, 1) and not counts.isEmpty()
+    assert ["ArrowEvalPython" in plan for plan in plans] == [True]
+
+
 def test_a_forest_is_the_same_in_any_session(spark, monkeypatch):
     frame = toy_rows(spark, 13_000, "if(hash(id, 1) % 3 = 0, 'High', 'Low')", "string(id % 9)")
 
