@@ -128,6 +128,20 @@ def test_encoding_fills_scales_and_ignores_new_categories(spark):
     assert np.allclose(vectors, [[-0.5, 1, 0, 0], [2, 0, 1, 0]])
 
 
+def test_the_moments_of_many_inputs_are_taken_in_generated_code(spark, monkeypatch, capsys):
+    numbers = [f"double(id * {n}) AS {name}" for n, name in enumerate(CLAIM.numeric, start=1)]
+    rows = spark.range(3).selectExpr(*numbers, *(f"'a' AS {name}" for name in CLAIM.categorical))
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: frame.explain() or collect(frame))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        scalings = fit_encoder(rows, CLAIM).scalings
+    steps = [line for line in capsys.readouterr().out.splitlines() if "partial_stddev" in line]
+    assert steps and all("*(" in step for step in steps)
+    assert tuple(scalings) == CLAIM.numeric
+    for n, scaling in enumerate(scalings.values(), start=1):
+        assert (scaling.center, scaling.scale) == pytest.approx((n, n * np.std([0, 1, 2])))
+
+
 def test_rotation_does_not_change_the_logistic_model(spark, monkeypatch):
     rows = [
         {"id": n, "label": RISK.labels[n * n % 7 % 3], "ward": "abc"[n % 3], "hours": n % 7}
