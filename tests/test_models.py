@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -128,6 +129,18 @@ def test_encoding_fills_scales_and_ignores_new_categories(spark):
     assert np.allclose(vectors, [[-0.5, 1, 0, 0], [2, 0, 1, 0]])
 
 
+def test_categories_are_indexed_from_their_distinct_values(spark, monkeypatch):
+    sizes, index = [], StringIndexer.fit
+
+    def noting(indexer, rows):
+        sizes.append(rows.count())
+        return index(indexer, rows)
+
+    monkeypatch.setattr(StringIndexer, "fit", noting)
+    encoder = fit_encoder(toy_rows(spark, 500, "'Low'", "string(nullif(id % 3, 1))"), TOY)
+    assert (encoder.names, sizes) == (("hours", "fixed", "ward=0", "ward=2"), [2])
+
+
 def test_the_moments_of_many_inputs_are_taken_in_generated_code(spark, monkeypatch, capsys):
     numbers = [f"double(id * {n}) AS {name}" for n, name in enumerate(CLAIM.numeric, start=1)]
     rows = spark.range(3).selectExpr(*numbers, *(f"'a' AS {name}" for name in CLAIM.categorical))

@@ -10,7 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.support import physical_plan
 from wardlens.functions.outliers import Fences
+from wardlens.operators import selection
 from wardlens.operators.quantiles import exact_percentiles
 from wardlens.operators.splits import FEW_ROWS, is_early
 from wardlens.sources.tables import literal_table
@@ -38,6 +40,21 @@ def test_percentiles_of_any_doubles(spark, values):
     }
 
 
+def test_only_unsettled_columns_are_read_again(spark, tmp_path, monkeypatch):
+    rows = spark.range(101).selectExpr("id % 2 AS settled", f"1 + id / {2**40}D AS crowded")
+    rows.write.parquet(path := str(tmp_path / "rows"))
+    plans, holding = [], selection._holding
+
+    def noting(ranges, positions):
+        plans.append(physical_plan(ranges))
+        return holding(ranges, positions)
+
+    monkeypatch.setattr(selection, "_holding", noting)
+    found = exact_percentiles(spark.read.parquet(path), rows.columns, [50])
+    assert (found["settled"][50], float(found["crowded"][50])) == (0, 1 + 50 / 2**40)
+    assert ["settled#" in plan for plan in plans] == [True, False]
+
+
 def test_percentiles_of_many_values_packed_into_one_range(spark):
     step = 2.0**-50
     value = F.when(F.col("id") == 200_000, 1.0005).otherwise(1 + F.col("id") * step)
