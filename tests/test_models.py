@@ -6,6 +6,8 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -257,6 +259,18 @@ def test_a_saved_forest_scores_in_batches_exactly_as_spark_ml_does(spark, tmp_pa
     assert records(scored) == records(fitted.predict(frame))
 
 
+def test_a_saved_forest_is_used_without_building_its_trees_in_the_jvm(spark, tmp_path, monkeypatch):
+    frame = toy_rows(spark, 500, "if(hash(id, 1) % 3 = 0, 'High', 'Low')", "string(id % 9)")
+    registry = ModelRegistry(spark, str(tmp_path))
+    saved = registry.save(fit(frame, TOY, Forest(5, 4, 2)))
+    for kind in (PipelineModel, RandomForestClassificationModel):
+        monkeypatch.setattr(kind, "load", lambda _: pytest.fail("the trees are built"))
+    loaded = registry.load(TOY.name, saved.version)
+    assert records(loaded.predict(frame)) == records(saved.predict(frame))
+    expected = saved.model.featureImportances.toArray()
+    assert loaded.model.featureImportances.toArray() == pytest.approx(expected, abs=1e-12)
+
+
 def test_a_split_that_many_nodes_share_is_tested_once_in_any_slab(spark, tmp_path, monkeypatch):
     frame = toy_rows(spark, 2_000, "if(hash(id, 1) % 3 = 0, 'High', 'Low')", "string(id % 9)")
     nodes = ModelRegistry(spark, str(tmp_path)).save(fit(frame, TOY, Forest(7, 8, 2))).nodes
