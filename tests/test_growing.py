@@ -8,8 +8,9 @@ from pyspark.sql import Row
 
 from tests.support import records
 from wardlens.models import fitting, growing
-from wardlens.models.fitting import Forest, fit, recipe_of
+from wardlens.models.fitting import Forest, fit, recipe_of, training_set
 from wardlens.models.registry import ModelRegistry
+from wardlens.session import cores
 from wardlens.tasks import RISK, Task
 
 TOY = Task("risk", "", "label", RISK.labels, ("id",), ("id",), ("ward",), ("hours", "fixed"), ())
@@ -93,6 +94,45 @@ def test_every_split_is_the_best_of_its_drawn_inputs_in_any_partitioning(spark,
             nodes = [t for t in children if t.sum() >= 12 and len(set(label[t > 0])) > 1]
 
 
+def noisy_rows(spark, count: int):
+    return spark.range(count).selectExpr(
+        "id",
+        "array('Low', 'Medium', 'High')[pmod(hash(id), 3)] AS label",
+        "string(id % 7) AS ward",
+        "double(id % 50) AS hours",
+        "1D AS fixed",
+    )
+
+
+@pytest.mark.parametrize("count", [25_000, 100_000])
+def test_rows_that_fit_one_block_are_counted_once_for_each_tree(spark, monkeypatch, count):
+    best_splits = growing._best_splits
+
+    def of_one_block(growth, depth, group):
+        if len(group[1]) > 1:
+            raise ValueError("a tree's nodes were counted in several tasks")
+        return best_splits(growth, depth, group)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("too many scans"))
+    monkeypatch.setattr(growing, "_best_splits", of_one_block)
+    trees = 2 * cores(spark)
+    assert fit(noisy_rows(spark, count), TOY, Forest(trees, 2, 3)).model.getNumTrees == trees
+
+
+def test_a_forest_is_the_same_however_rows_and_trees_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_SPARK_ML_FOREST_ROWS", 0)
+    with training_set(noisy_rows(spark, 900), TOY) as data:
+
+        def nodes(available: int, block_rows: int) -> list[Row]:
+            monkeypatch.setattr(growing, "cores", lambda _: available)
+            monkeypatch.setattr(fitting, "MAX_PARTITION_ROWS", block_rows)
+            return Forest(5, 4, 3).fit(data).nodes.sort("treeID", "nodeData.id").collect()
+
+        alone = nodes(1, 900)
+        assert len(alone) > 20
+        assert nodes(7, 450) == nodes(12, 900) == alone
+
+
 def test_cells_of_very_many_categories_are_looked_up():
     cell, times = np.array([0, 5, 5, 7, 2**40, 2**41]), np.arange(1.0, 7)
     wanted = np.array([[4, 5], [2**40, 2**40 + 1]])
